@@ -133,3 +133,31 @@ def run_price_pairs_as_of(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_opportunity_backtest(spark: SparkSession, folder: str) -> DataFrame:
     return opportunity_backtest(open_folder(spark, folder))
+
+
+def analytics_suite(db: Tables) -> DataFrame:
+    """The six analytic queries in one job: each result's row count, by query name.
+
+    The six plans share their scans and reductions through exchange reuse;
+    one action computes all of them.
+    """
+    results = {
+        "market_catalog": state.market_catalog(db),
+        "current_funding_rates": state.current_funding_rates(db),
+        "latest_prices": state.latest_prices(db),
+        "funding_spread_pairs": funding_spread_pairs(db),
+        "price_spread_pairs": price_spread_pairs(db),
+        "ranked_opportunities": ranked_opportunities(db),
+    }
+    parts = [
+        df.agg(F.lit(name).alias("query_name"), F.count(F.lit(1)).cast("bigint").alias("row_count"))
+        for name, df in results.items()
+    ]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
+def run_analytics_suite(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics_suite(open_folder(spark, folder))

@@ -176,3 +176,13 @@ LISTING_LENGTHS = [
     ("token_name", 50),
     ("market_symbol", 20),
 ]
+
+# Rejected feed messages, kept with the job step that rejected them and the
+# first rule they break.
+REJECTED = {
+    f"{feed}_rejected": T.StructType(
+        schema.fields
+        + [T.StructField("step", T.StringType(), True), T.StructField("rule", T.StringType(), True)]
+    )
+    for feed, schema in FEEDS.items()
+}
