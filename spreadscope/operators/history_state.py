@@ -8,8 +8,8 @@ computed in one distributed pass, whatever the number of run times:
 * a rate version is expanded to the run indexes its period covers (a
   version spans few runs; an open one at most K + 1);
 * a price tick is assigned to the first run at or after it, the newest tick
-  per (market, run) is kept with a partial group limit (so a hot market is
-  split across runs and tasks), and each kept tick is carried forward over
+  per (market, run) is kept with a partially aggregated maximum (so a hot
+  market is split across runs and tasks), and each kept tick is carried forward over
   the following runs that have no newer tick.
 
 A single instant is the grid with K = 0.
@@ -74,7 +74,7 @@ def rates_over_runs(db: Tables, grid: RunGrid) -> DataFrame:
     winners = top_per_key(
         covered,
         [RUN, "market_id"],
-        [F.col("effective_from").desc(), F.col("funding_rate_id").desc()],
+        ["effective_from", "funding_rate_id"],
     )
     return winners.select(RUN, "market_id", "rate_value", "effective_from", "funding_rate_id")
 
@@ -84,7 +84,7 @@ def prices_over_runs(db: Tables, grid: RunGrid) -> DataFrame:
     ticks = usable_prices(db).where(F.col("last_update") <= grid.end)
     ticks = ticks.withColumn(RUN, grid.first_run_at_or_after(F.col("last_update")))
     newest = top_per_key(
-        ticks, [RUN, "market_id"], [F.col("last_update").desc(), F.col("price_id").desc()]
+        ticks, [RUN, "market_id"], ["last_update", "price_id"]
     )
     if grid.count == 1:
         return newest.select(RUN, "market_id", "price", "last_update", "price_id")

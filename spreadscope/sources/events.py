@@ -59,7 +59,7 @@ def events_market_state(events: DataFrame) -> DataFrame:
     last = top_per_key(
         listed,
         ["exchange_id", "user_id"],
-        [F.col("ts").desc(), F.col("event_id").desc()],
+        ["ts", "event_id"],
     )
     value = F.round(F.col("value").cast("decimal(20,6)"), 2)
     return last.select(
