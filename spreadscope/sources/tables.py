@@ -34,14 +34,18 @@ def check_schema(name: str, found: T.StructType, declared: T.StructType) -> None
 
 
 def read_table(spark: SparkSession, path: str | list[str], name: str) -> DataFrame:
-    """Read one table with its declared schema after checking the file schema."""
+    """Read one table, failing unless its files carry the declared columns and types.
+
+    The file footers give the schema; when it matches, the same DataFrame is
+    returned, so the check costs no second listing of the files.
+    """
     declared = ALL_TABLES[name]
     paths = [path] if isinstance(path, str) else list(path)
     if not paths:
         return spark.createDataFrame([], declared)
-    found = spark.read.parquet(*paths).schema
-    check_schema(name, found, declared)
-    return spark.read.schema(declared).parquet(*paths)
+    df = spark.read.parquet(*paths)
+    check_schema(name, df.schema, declared)
+    return df
 
 
 class Tables(Mapping):

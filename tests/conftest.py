@@ -75,3 +75,12 @@ def duckdb_rows(folder: str, sql: str, tables: list[str] | None = None) -> Count
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     rows = con.execute(sql).fetchall()
     return Counter(tuple(normalize(v) for v in row) for row in rows)
+
+
+def make_db(spark, **tables):
+    """A table bundle from small row lists; tables not given are empty."""
+    from spreadscope.schema import ALL_TABLES
+    from spreadscope.sources.tables import Tables
+
+    frames = {name: spark.createDataFrame(rows, ALL_TABLES[name]) for name, rows in tables.items()}
+    return Tables(lambda name: spark.createDataFrame([], ALL_TABLES[name]), frames)
