@@ -17,12 +17,6 @@ from pyspark.sql import functions as F
 from spreadscope.session import checkpoint_dir
 
 
-def next_id(df: DataFrame, id_column: str) -> int:
-    """The largest id in ``df`` (0 for an empty table); one aggregate."""
-    value = df.agg(F.max(id_column)).first()[0]
-    return int(value or 0)
-
-
 def assign_ids(df: DataFrame, id_column: str, order: list[Column], start: int) -> DataFrame:
     """Add ``id_column`` = start + 1, start + 2, ... following ``order`` (a total order)."""
     checkpoint_dir(df.sparkSession)

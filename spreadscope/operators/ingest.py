@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spreadscope.functions.conflicts import accept_first
-from spreadscope.functions.ids import assign_ids, next_id
+from spreadscope.functions.ids import assign_ids
 from spreadscope.operators import feeds
 from spreadscope.schema import (
     ASSET_TYPES,
@@ -84,7 +84,7 @@ def load_exchanges(db: Tables, listings: DataFrame) -> Load:
         "api_url",
     )
     accepted = accept_first(candidates, ["listing_id"], [["name"], ["code"]], db.exchanges)
-    start = next_id(db.exchanges, "exchange_id")
+    start = db.max_id("exchanges")
     rows = assign_ids(accepted, "exchange_id", [F.col("listing_id")], start)
     return Load(
         rows.select(*_columns(EXCHANGES), "listing_id"),
@@ -112,7 +112,7 @@ def load_tokens(db: Tables, listings: DataFrame) -> Load:
         "asset_type",
     )
     accepted = accept_first(candidates, ["listing_id"], [["symbol"]], db.tokens)
-    start = next_id(db.tokens, "token_id")
+    start = db.max_id("tokens")
     rows = assign_ids(accepted, "token_id", [F.col("listing_id")], start)
     return Load(
         rows.select(*_columns(TOKENS), "listing_id"),
@@ -184,7 +184,7 @@ def load_listed_markets(
         [["exchange_id", "token_id"], ["exchange_id", "symbol"]],
         db.markets,
     )
-    start = next_id(db.markets, "market_id")
+    start = db.max_id("markets")
     rows = assign_ids(
         accepted, "market_id", [F.col("listing_id"), F.col("exchange_id"), F.col("token_id")], start
     )
@@ -224,7 +224,7 @@ def generate_markets(
         [["exchange_id", "token_id"], ["exchange_id", "symbol"]],
         db.markets,
     )
-    start = next_id(db.markets, "market_id")
+    start = db.max_id("markets")
     rows = assign_ids(accepted, "market_id", [F.col("exchange_id"), F.col("token_id")], start)
     return rows.select(*_columns(MARKETS))
 
@@ -232,6 +232,22 @@ def generate_markets(
 # -- funding rates and prices ------------------------------------------------
 
 
+def stored_in_range(stored: DataFrame, candidates: DataFrame, column: str) -> DataFrame:
+    """Stored rows whose ``column`` lies within the candidates' range of it.
+
+    A key containing ``column`` can only collide inside that range, and the
+    bounds become literals that Parquet statistics use to skip row groups,
+    so a load reads the recent slice of history instead of all of it.
+    """
+    lo, hi = candidates.agg(F.min(F.unix_micros(column)), F.max(F.unix_micros(column))).first()
+    if lo is None:
+        return stored.limit(0)
+    return stored.where(
+        F.col(column).between(F.timestamp_micros(F.lit(lo)), F.timestamp_micros(F.lit(hi)))
+    )
+
+
+
 def load_funding_rates(db: Tables, rate_feed: DataFrame) -> Load:
     """Rate versions as sent, resolved to every matching market; unresolved rows drop silently.
 
@@ -260,10 +276,16 @@ def load_funding_rates(db: Tables, rate_feed: DataFrame) -> Load:
         "is_current",
         F.when(F.col("is_current"), F.col("market_id")).alias("_current_market"),
     )
-    stored = db.funding_rates.select(
-        "market_id",
-        "effective_from",
-        F.when(F.col("is_current") == F.lit(True), F.col("market_id")).alias("_current_market"),
+    candidates = candidates.checkpoint(eager=True)
+    rates = db.funding_rates
+    stored = (
+        stored_in_range(rates, candidates, "effective_from")
+        .unionByName(rates.where(F.col("is_current") == F.lit(True)))
+        .select(
+            "market_id",
+            "effective_from",
+            F.when(F.col("is_current") == F.lit(True), F.col("market_id")).alias("_current_market"),
+        )
     )
     accepted = accept_first(
         candidates,
@@ -271,7 +293,7 @@ def load_funding_rates(db: Tables, rate_feed: DataFrame) -> Load:
         [["market_id", "effective_from"], ["_current_market"]],
         stored,
     )
-    start = next_id(db.funding_rates, "funding_rate_id")
+    start = db.max_id("funding_rates")
     rows = assign_ids(accepted, "funding_rate_id", [F.col("feed_id"), F.col("market_id")], start)
     rejected = _rejected(split.drop("market_id").dropDuplicates(["feed_id"]), "rate_feed", "funding_rate_load")
     return Load(rows.select(*_columns(FUNDING_RATES)), rejected)
@@ -309,13 +331,15 @@ def load_prices(db: Tables, price_feed: DataFrame, start: int | None = None) ->
         F.col("_price").cast("decimal(20,8)").alias("price"),
         F.col("_last_update").alias("last_update"),
     )
+    candidates = candidates.checkpoint(eager=True)
+    stored = stored_in_range(db.market_prices, candidates, "last_update")
     accepted = accept_first(
         candidates,
         ["feed_id", "market_id"],
         [["market_id", "last_update"]],
-        db.market_prices.select("market_id", "last_update"),
+        stored.select("market_id", "last_update"),
     )
-    first = next_id(db.market_prices, "price_id") if start is None else start
+    first = db.max_id("market_prices") if start is None else start
     rows = assign_ids(accepted, "price_id", [F.col("feed_id"), F.col("market_id")], first)
     rejected = _rejected(
         split.drop("market_id", "_last_update", "_price").dropDuplicates(["feed_id"]),
@@ -343,9 +367,11 @@ def strict_price_violations(db: Tables, price_feed: DataFrame) -> DataFrame:
         rows.where(whole_key).groupBy("market_id", "last_update").count()
         .where(F.col("count") > 1).select("market_id", "last_update", F.lit(True).alias("_in_batch"))
     )
+    batch_keys = rows.where(whole_key).select("market_id", "last_update").distinct()
     in_store = (
-        db.market_prices.select("market_id", "last_update")
-        .join(rows.where(whole_key).select("market_id", "last_update").distinct(), ["market_id", "last_update"], "left_semi")
+        stored_in_range(db.market_prices, batch_keys, "last_update")
+        .select("market_id", "last_update")
+        .join(batch_keys, ["market_id", "last_update"], "left_semi")
         .distinct()
         .withColumn("_in_store", F.lit(True))
     )

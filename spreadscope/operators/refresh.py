@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spreadscope.functions.ids import assign_ids, next_id
+from spreadscope.functions.ids import assign_ids
 from spreadscope.functions.instants import instant
 from spreadscope.operators import pairs, state
 from spreadscope.schema import ARBITRAGE_OPPORTUNITIES
@@ -45,7 +45,7 @@ def with_arbitrage_ids(rows: DataFrame, start: int) -> DataFrame:
 def refresh_rows(db: Tables, calculated_at: dt.datetime) -> DataFrame:
     """The rows one refresh run at ``calculated_at`` appends."""
     rows = profitable_rows(state.market_state(db), calculated_at)
-    return with_arbitrage_ids(rows, next_id(db.arbitrage_opportunities, "arbitrage_id"))
+    return with_arbitrage_ids(rows, db.max_id("arbitrage_opportunities"))
 
 
 def reject_repeated_run(db: Tables, rows: DataFrame, calculated_at: dt.datetime) -> None:

@@ -179,7 +179,7 @@ def run_price_strict_append(spark: SparkSession, folder: str) -> DataFrame:
     violations = ingest.strict_price_violations(db, db.price_feed).checkpoint(eager=True)
     if violations.isEmpty():
         with wh.transaction() as tx:
-            start = ingest.next_id(db.market_prices, "price_id")
+            start = db.max_id("market_prices")
             tx.append("market_prices", ingest.strict_price_rows(db, db.price_feed, start))
     return violations
 
@@ -188,7 +188,7 @@ def run_surrogate_id_assignment(spark: SparkSession, folder: str) -> DataFrame:
     configure(spark)
     db = folder_tables(spark, folder)
     messages = feeds.distinct_messages(db.price_feed, "price_feed").select("feed_id", "sent_at")
-    start = ingest.next_id(db.market_prices, "price_id")
+    start = db.max_id("market_prices")
     ids = ingest.assign_ids(messages, "new_id", [F.col("sent_at"), F.col("feed_id")], start)
     return ids.select("feed_id", "new_id")
 
@@ -260,7 +260,7 @@ def scd2_apply_in(tx: Transaction, rate_feed: DataFrame) -> DataFrame:
     """Folds observations into funding_rates; returns the new history of touched markets."""
     db = tx.tables()
     new_history = history.scd2_apply(db, rate_feed).checkpoint(eager=True)
-    tx.replace("funding_rates", history.merged_history(db, new_history))
+    tx.replace("funding_rates", history.merged_history(db, new_history), new_rows=new_history)
     return new_history
 
 

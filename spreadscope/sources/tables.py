@@ -55,9 +55,15 @@ class Tables(Mapping):
     callback decides where the data lives, so operators never see paths.
     """
 
-    def __init__(self, loader: Callable[[str], DataFrame], overrides: dict | None = None):
+    def __init__(
+        self,
+        loader: Callable[[str], DataFrame],
+        overrides: dict | None = None,
+        id_marks: Callable[[str], int | None] | None = None,
+    ):
         self._loader = loader
         self._cache: dict[str, DataFrame] = dict(overrides or {})
+        self._id_marks = id_marks
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._cache:
@@ -85,6 +91,19 @@ class Tables(Mapping):
         merged = {**self._cache, **frames}
         return Tables(self._loader, merged)
 
+    def max_id(self, name: str) -> int:
+        """The largest id stored in ``name`` (0 when empty).
+
+        A warehouse keeps this as a high-water mark updated on every append,
+        so no scan is needed; otherwise the id column is aggregated once.
+        """
+        if self._id_marks is not None and name not in self._cache:
+            mark = self._id_marks(name)
+            if mark is not None:
+                return mark
+        value = self[name].agg(F.max(ID_COLUMN[name])).first()[0]
+        return int(value or 0)
+
 
 def folder_tables(spark: SparkSession, folder: str) -> Tables:
     """The tables stored in ``folder`` as ``<table>.parquet`` datasets."""

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from spreadscope.schema import ALL_TABLES, REJECTED
+from spreadscope.schema import ALL_TABLES, ID_COLUMN, REJECTED
 from spreadscope.sources.tables import Tables, read_table
 
 MANIFEST_SCHEMA = T.StructType(
@@ -121,7 +121,11 @@ class Warehouse:
         return self.spark.read.schema(schema).parquet(*paths)
 
     def tables(self) -> Tables:
-        return Tables(self.read)
+        return Tables(self.read, id_marks=self._id_mark)
+
+    def _id_mark(self, name: str) -> int | None:
+        value = self._markers.get(f"max_id:{name}")
+        return None if value is None else int(value)
 
     def transaction(self) -> "Transaction":
         return Transaction(self)
@@ -169,21 +173,52 @@ class Transaction:
         return self.warehouse.read(name, self._tables.get(name, []))
 
     def tables(self) -> Tables:
-        return Tables(self.read)
+        return Tables(self.read, id_marks=self._id_mark)
+
+    def _id_mark(self, name: str) -> int | None:
+        value = self._markers.get(f"max_id:{name}")
+        return None if value is None else int(value)
+
+    def _raise_mark(self, name: str, written: DataFrame, known_before: bool) -> None:
+        """Keep the id high-water mark: the previous mark or the new rows' largest id."""
+        if name not in ID_COLUMN or not known_before:
+            return
+        new = written.agg(F.max(ID_COLUMN[name])).first()[0]
+        if new is not None:
+            self._markers[f"max_id:{name}"] = str(max(int(new), self._id_mark(name) or 0))
 
     def append(self, name: str, df: DataFrame) -> DataFrame:
         """Write ``df`` as new rows of ``name``; returns the rows as written."""
+        known = self._ensure_mark(name)
         path = self.warehouse._write(name, df)
         self._tables.setdefault(name, []).append(path)
         self.written.setdefault(name, []).append(path)
-        return self.warehouse.read(name, [path])
-
-    def replace(self, name: str, df: DataFrame) -> DataFrame:
-        """Make ``df`` the whole content of ``name``; returns it as written."""
+        written = self.warehouse.read(name, [path])
+        self._raise_mark(name, written, known)
+        return written
+
+    def replace(self, name: str, df: DataFrame, new_rows: DataFrame | None = None) -> DataFrame:
+        """Make ``df`` the whole content of ``name``; returns it as written.
+
+        ``new_rows``, when given, are the rows whose ids are new; the id mark
+        is raised from them alone.  Ids never go below the previous mark, so
+        removed ids are not reused.
+        """
+        known = self._ensure_mark(name)
         path = self.warehouse._write(name, df)
         self._tables[name] = [path]
         self.written.setdefault(name, []).append(path)
-        return self.warehouse.read(name, [path])
+        written = self.warehouse.read(name, [path])
+        self._raise_mark(name, new_rows if new_rows is not None else written, known)
+        return written
+
+    def _ensure_mark(self, name: str) -> bool:
+        """Record the current largest id once (one aggregate) before the first write."""
+        if name not in ID_COLUMN or name not in self._tables:
+            return False
+        if self._id_mark(name) is None:
+            self._markers[f"max_id:{name}"] = str(self.tables().max_id(name))
+        return True
 
     def marker(self, name: str) -> str | None:
         return self._markers.get(name)
