@@ -42,9 +42,14 @@ def with_arbitrage_ids(rows: DataFrame, start: int) -> DataFrame:
     return assign_ids(rows, "arbitrage_id", order, start).select(*STORED_COLUMNS)
 
 
-def refresh_rows(db: Tables, calculated_at: dt.datetime) -> DataFrame:
-    """The rows one refresh run at ``calculated_at`` appends."""
-    rows = profitable_rows(state.market_state(db), calculated_at)
+def refresh_rows(db: Tables, calculated_at: dt.datetime, market_state: DataFrame | None = None) -> DataFrame:
+    """The rows one refresh run at ``calculated_at`` appends.
+
+    ``market_state`` defaults to the state derived from the stored tables;
+    a stream passes the state it maintains instead.
+    """
+    current = state.market_state(db) if market_state is None else market_state
+    rows = profitable_rows(current, calculated_at)
     return with_arbitrage_ids(rows, db.max_id("arbitrage_opportunities"))
 
 

@@ -125,9 +125,30 @@ def latest_prices(db: Tables) -> DataFrame:
 
 def market_state(db: Tables) -> DataFrame:
     """One row per listed market that has both a current rate and a latest price."""
+    return state_from_parts(db, current_rate_rows(db), latest_price_rows(db))
+
+
+def state_from_parts(db: Tables, current_rates: DataFrame, latest_price: DataFrame) -> DataFrame:
+    """Market state from per-market rate and price rows (e.g. maintained state tables)."""
     return (
         listed_markets(db)
-        .join(current_rate_rows(db).select("market_id", "rate_value"), "market_id")
-        .join(latest_price_rows(db).select("market_id", "price"), "market_id")
+        .join(current_rates.select("market_id", "rate_value"), "market_id")
+        .join(latest_price.select("market_id", "price"), "market_id")
         .select(*STATE_COLUMNS)
     )
+
+
+def advance_latest_prices(latest: DataFrame, new_ticks: DataFrame) -> DataFrame:
+    """Per-market newest tick after adding ``new_ticks`` (positive prices only) to ``latest``."""
+    columns = ["market_id", "last_update", "price_id", "price"]
+    fresh = new_ticks.where(F.col("price") > F.lit(0)).select(*columns)
+    return top_per_key(latest.select(*columns).unionByName(fresh), ["market_id"], ["last_update", "price_id"])
+
+
+def advance_current_rates(current: DataFrame, new_history: DataFrame) -> DataFrame:
+    """Per-market current rate after re-chaining the markets in ``new_history``."""
+    columns = ["market_id", "effective_from", "funding_rate_id", "rate_value"]
+    touched = new_history.select("market_id").distinct()
+    kept = current.join(touched, "market_id", "left_anti").select(*columns)
+    latest = new_history.where(F.col("is_current") == F.lit(True)).select(*columns)
+    return kept.unionByName(latest)

@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spreadscope.operators import feeds, history, ingest, quality, refresh
+from spreadscope.operators import feeds, history, ingest, quality, refresh, state
 from spreadscope.schema import ID_COLUMN, STORED
 from spreadscope.session import configure, scratch_dir
 from spreadscope.sources.tables import Tables, folder_tables
@@ -46,8 +46,8 @@ def keep_rejected(tx: Transaction, feed: str, rejected: DataFrame) -> None:
 # -- refresh and report -------------------------------------------------------
 
 
-def refresh_in(tx: Transaction, calculated_at: dt.datetime) -> DataFrame:
-    rows = refresh.refresh_rows(tx.tables(), calculated_at)
+def refresh_in(tx: Transaction, calculated_at: dt.datetime, market_state: DataFrame | None = None) -> DataFrame:
+    rows = refresh.refresh_rows(tx.tables(), calculated_at, market_state)
     refresh.reject_repeated_run(tx.tables(), rows, calculated_at)
     return tx.append("arbitrage_opportunities", rows)
 
@@ -264,6 +264,37 @@ def scd2_apply_in(tx: Transaction, rate_feed: DataFrame) -> DataFrame:
     return new_history
 
 
+def price_load_with_state(tx: Transaction, quotes: DataFrame) -> DataFrame:
+    """price_load, then the per-market newest price advanced by the added ticks."""
+    ensure_market_state(tx)
+    added = price_load_in(tx, quotes)
+    tx.replace("latest_price_state", state.advance_latest_prices(tx.read("latest_price_state"), added))
+    return added
+
+
+def scd2_apply_with_state(tx: Transaction, rate_feed: DataFrame) -> DataFrame:
+    """scd2_apply, then the per-market current rate of the re-chained markets."""
+    ensure_market_state(tx)
+    new_history = scd2_apply_in(tx, rate_feed)
+    tx.replace("current_rate_state", state.advance_current_rates(tx.read("current_rate_state"), new_history))
+    return new_history
+
+
+def ensure_market_state(tx: Transaction) -> None:
+    """Build the per-market state tables from the stored tables, once."""
+    db = tx.tables()
+    if not tx.has("latest_price_state"):
+        tx.replace("latest_price_state", state.latest_price_rows(db))
+    if not tx.has("current_rate_state"):
+        tx.replace("current_rate_state", state.current_rate_rows(db))
+
+
+def maintained_state(tx_or_wh) -> DataFrame:
+    """Market state from the maintained per-market tables."""
+    db = tx_or_wh.tables()
+    return state.state_from_parts(db, tx_or_wh.read("current_rate_state"), tx_or_wh.read("latest_price_state"))
+
+
 def run_scd2_apply(spark: SparkSession, folder: str) -> DataFrame:
     wh = open_warehouse(spark, folder, "scd2-apply")
     with wh.transaction() as tx:

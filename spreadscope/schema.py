@@ -186,3 +186,22 @@ REJECTED = {
     )
     for feed, schema in FEEDS.items()
 }
+
+# Per-market state the streams keep up to date, one row per market, so a
+# micro-batch never rescans all price history.
+LATEST_PRICE_STATE = _schema(
+    ("market_id", T.LongType()),
+    ("last_update", T.TimestampType()),
+    ("price_id", T.LongType()),
+    ("price", PRICE),
+)
+CURRENT_RATE_STATE = _schema(
+    ("market_id", T.LongType()),
+    ("effective_from", T.TimestampType()),
+    ("funding_rate_id", T.LongType()),
+    ("rate_value", RATE),
+)
+MARKET_STATE_TABLES = {
+    "latest_price_state": LATEST_PRICE_STATE,
+    "current_rate_state": CURRENT_RATE_STATE,
+}

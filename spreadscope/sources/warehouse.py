@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from spreadscope.schema import ALL_TABLES, ID_COLUMN, REJECTED
+from spreadscope.schema import ALL_TABLES, ID_COLUMN, MARKET_STATE_TABLES, REJECTED
 from spreadscope.sources.tables import Tables, read_table
 
 MANIFEST_SCHEMA = T.StructType(
@@ -46,7 +46,7 @@ WRITE_ORDER = {
     "arbitrage_opportunities": ["calculated_at", "market1_id"],
 }
 
-KNOWN_SCHEMAS = {**ALL_TABLES, **REJECTED}
+KNOWN_SCHEMAS = {**ALL_TABLES, **REJECTED, **MARKET_STATE_TABLES}
 
 
 class CommitConflict(RuntimeError):
@@ -107,6 +107,9 @@ class Warehouse:
     def paths(self, name: str) -> list[str]:
         return list(self._tables.get(name, []))
 
+    def has(self, name: str) -> bool:
+        return name in self._tables
+
     # -- reading ------------------------------------------------------------
 
     def read(self, name: str, paths: Iterable[str] | None = None) -> DataFrame:
@@ -172,6 +175,9 @@ class Transaction:
         """The table as this transaction would publish it."""
         return self.warehouse.read(name, self._tables.get(name, []))
 
+    def has(self, name: str) -> bool:
+        return name in self._tables
+
     def tables(self) -> Tables:
         return Tables(self.read, id_marks=self._id_mark)
 

@@ -169,3 +169,18 @@ def test_cascade_leaves_no_new_orphans(spark, sf001):
     after = {(r.table_name, r.rule, r.row_key) for r in quality.check_foreign_keys(after_db).collect()}
     assert after <= before
     assert removed.where(F.col("table_name") == "markets").count() > 0
+
+
+def test_maintained_state_equals_recomputed_state(spark, sf001):
+    from collections import Counter
+
+    from spreadscope.operators import state
+    from spreadscope.plans import loading
+
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="wh-"), seed=sf001)
+    streams.drain(spark, sf001, wh, "price_feed", "prices", streams.apply_prices)
+    streams.drain(spark, sf001, wh, "rate_feed", "rates", streams.apply_rates)
+    wh.refresh()
+    kept = Counter(tuple(r) for r in loading.maintained_state(wh).collect())
+    recomputed = Counter(tuple(r) for r in state.market_state(wh.tables()).collect())
+    assert kept == recomputed and sum(kept.values()) > 0
