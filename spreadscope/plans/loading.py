@@ -19,7 +19,7 @@ from spreadscope.operators import feeds, history, ingest, quality, refresh, stat
 from spreadscope.schema import ID_COLUMN, STORED
 from spreadscope.session import configure, scratch_dir
 from spreadscope.sources.tables import Tables, folder_tables
-from spreadscope.sources.warehouse import Transaction, Warehouse
+from spreadscope.sources.warehouse import Transaction, Warehouse, month_of
 
 RUN_TIME = dt.datetime(2026, 6, 1, 0, 0, tzinfo=dt.timezone.utc)
 GENERATED_VENUES = ["TAMSIN", "KORVEX"]
@@ -257,10 +257,28 @@ def load_summary(before: Tables, after: Tables, rejects: dict[str, DataFrame]) -
 
 
 def scd2_apply_in(tx: Transaction, rate_feed: DataFrame) -> DataFrame:
-    """Folds observations into funding_rates; returns the new history of touched markets."""
+    """Folds observations into funding_rates; returns the new history of touched markets.
+
+    The table is kept in monthly slices of effective_from.  Only months that
+    hold an added, altered or dropped version are rewritten: their rows of
+    untouched markets as stored, plus the touched markets' new versions.
+    The first fold over a table not yet sliced rewrites it whole, once.
+    """
     db = tx.tables()
     new_history = history.scd2_apply(db, rate_feed).checkpoint(eager=True)
-    tx.replace("funding_rates", history.merged_history(db, new_history), new_rows=new_history)
+    if not tx.monthly("funding_rates"):
+        tx.replace("funding_rates", history.merged_history(db, new_history), new_rows=new_history)
+        return new_history
+    touched = new_history.select("market_id").distinct()
+    stored = db.funding_rates.join(touched, "market_id", "left_semi")
+    changed = history.changed_starts(stored, new_history)
+    months = sorted(r[0] for r in changed.select(month_of("effective_from").alias("m")).distinct().collect())
+    if months:
+        untouched = tx.read_months("funding_rates", months).join(touched, "market_id", "left_anti")
+        fresh = new_history.where(month_of("effective_from").isin(months))
+        tx.replace_months(
+            "funding_rates", months, untouched.select(*fresh.columns).unionByName(fresh), new_rows=new_history
+        )
     return new_history
 
 

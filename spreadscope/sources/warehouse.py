@@ -48,6 +48,22 @@ WRITE_ORDER = {
 
 KNOWN_SCHEMAS = {**ALL_TABLES, **REJECTED, **MARKET_STATE_TABLES}
 
+# Tables stored in monthly slices of a timestamp column (UTC), so a change
+# to recent rows rewrites only the months it touches, not the whole history.
+MONTHLY = {"funding_rates": "effective_from"}
+MONTH_DIR = "_month"
+
+
+def month_of(column: str):
+    """The 'yyyy-MM' slice of a timestamp column, in the session time zone (UTC)."""
+    return F.date_format(F.col(column), "yyyy-MM")
+
+
+def leaf_month(path: str) -> str | None:
+    """The month of a monthly leaf folder, or None for any other folder."""
+    marker = f"/{MONTH_DIR}="
+    return path.rsplit(marker, 1)[1] if marker in path else None
+
 
 class CommitConflict(RuntimeError):
     """Another writer published the same manifest version first."""
@@ -135,14 +151,24 @@ class Warehouse:
 
     # -- writing ------------------------------------------------------------
 
-    def _write(self, name: str, df: DataFrame) -> str:
+    def _write(self, name: str, df: DataFrame) -> list[str]:
+        """Write ``df`` to a new folder; returns the folders that now hold its rows."""
         path = f"{self.root}/{name}/part-{uuid.uuid4().hex}"
         schema = KNOWN_SCHEMAS[name]
         out = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
-        if name in WRITE_ORDER:
-            out = out.sortWithinPartitions(*WRITE_ORDER[name])
-        out.write.mode("errorifexists").parquet(path)
-        return path
+        order = WRITE_ORDER.get(name, [])
+        if name not in MONTHLY:
+            if order:
+                out = out.sortWithinPartitions(*order)
+            out.write.mode("errorifexists").parquet(path)
+            return [path]
+        out = out.withColumn(MONTH_DIR, month_of(MONTHLY[name])).sortWithinPartitions(MONTH_DIR, *order)
+        out.write.mode("errorifexists").partitionBy(MONTH_DIR).parquet(path)
+        listing = self.spark.read.schema(
+            T.StructType(schema.fields + [T.StructField(MONTH_DIR, T.StringType())])
+        ).parquet(path)
+        months = sorted(r[0] for r in listing.select(MONTH_DIR).distinct().collect())
+        return [f"{path}/{MONTH_DIR}={m}" for m in months]
 
     def _publish(self, tables: dict[str, list[str]], markers: dict[str, str]) -> None:
         version = self.version + 1
@@ -196,13 +222,40 @@ class Transaction:
     def append(self, name: str, df: DataFrame) -> DataFrame:
         """Write ``df`` as new rows of ``name``; returns the rows as written."""
         known = self._ensure_mark(name)
-        path = self.warehouse._write(name, df)
-        self._tables.setdefault(name, []).append(path)
-        self.written.setdefault(name, []).append(path)
-        written = self.warehouse.read(name, [path])
+        paths = self.warehouse._write(name, df)
+        self._tables.setdefault(name, []).extend(paths)
+        self.written.setdefault(name, []).extend(paths)
+        written = self.warehouse.read(name, paths)
         self._raise_mark(name, written, known)
         return written
 
+    def monthly(self, name: str) -> bool:
+        """Whether every folder of ``name`` is a monthly slice (so months can be replaced)."""
+        paths = self._tables.get(name, [])
+        return name in MONTHLY and bool(paths) and all(leaf_month(p) for p in paths)
+
+    def read_months(self, name: str, months: list[str]) -> DataFrame:
+        """The rows of ``name`` stored in the given monthly slices."""
+        wanted = set(months)
+        return self.warehouse.read(name, [p for p in self._tables.get(name, []) if leaf_month(p) in wanted])
+
+    def replace_months(
+        self, name: str, months: list[str], df: DataFrame, new_rows: DataFrame | None = None
+    ) -> DataFrame:
+        """Make ``df`` the whole content of the given months of ``name``; other months stay."""
+        known = self._ensure_mark(name)
+        wanted = set(months)
+        paths = self.warehouse._write(name, df)
+        stray = {leaf_month(p) for p in paths} - wanted
+        if stray:
+            raise ValueError(f"rows outside the replaced months: {sorted(stray)}")
+        kept = [p for p in self._tables.get(name, []) if leaf_month(p) not in wanted]
+        self._tables[name] = kept + paths
+        self.written.setdefault(name, []).extend(paths)
+        written = self.warehouse.read(name, paths)
+        self._raise_mark(name, new_rows if new_rows is not None else written, known)
+        return written
+
     def replace(self, name: str, df: DataFrame, new_rows: DataFrame | None = None) -> DataFrame:
         """Make ``df`` the whole content of ``name``; returns it as written.
 
@@ -211,10 +264,10 @@ class Transaction:
         removed ids are not reused.
         """
         known = self._ensure_mark(name)
-        path = self.warehouse._write(name, df)
-        self._tables[name] = [path]
-        self.written.setdefault(name, []).append(path)
-        written = self.warehouse.read(name, [path])
+        paths = self.warehouse._write(name, df)
+        self._tables[name] = paths
+        self.written.setdefault(name, []).extend(paths)
+        written = self.warehouse.read(name, paths)
         self._raise_mark(name, new_rows if new_rows is not None else written, known)
         return written
 

@@ -184,3 +184,51 @@ def test_maintained_state_equals_recomputed_state(spark, sf001):
     kept = Counter(tuple(r) for r in loading.maintained_state(wh).collect())
     recomputed = Counter(tuple(r) for r in state.market_state(wh.tables()).collect())
     assert kept == recomputed and sum(kept.values()) > 0
+
+
+def test_rate_folds_rewrite_only_changed_months(spark):
+    from collections import Counter
+
+    from spreadscope.plans import loading
+    from spreadscope.sources.warehouse import leaf_month
+
+    folder = tempfile.mkdtemp(prefix="seed-")
+    month = [dt.datetime(2026, m, 10) for m in (1, 2, 3)]
+    tables = {
+        "exchanges": [(1, "Alpha", "ALPHA", None)],
+        "tokens": [(1, "BTC", "Bitcoin", "coin")],
+        "markets": [(10, 1, 1, "BTCUSDT", 8), (11, 1, 1, "BTC-PERP", 8)],
+        "funding_rates": [
+            (1, 10, D("0.0001"), month[0], month[1], False),
+            (2, 10, D("0.0002"), month[1], month[2], False),
+            (3, 10, D("0.0003"), month[2], None, True),
+            (4, 11, D("0.0004"), month[0], None, True),
+        ],
+    }
+    for name, schema in ALL_TABLES.items():
+        spark.createDataFrame(tables.get(name, []), schema).write.parquet(f"{folder}/{name}.parquet")
+
+    def observation(feed_id, when, rate):
+        # An observation made up for the test.
+        row = (feed_id, "ALPHA", "BTC", D(rate), when, None, True, when)
+        return spark.createDataFrame([row], ALL_TABLES["rate_feed"])
+
+    first = observation(1, month[2] + dt.timedelta(days=1), "0.0005")
+    second = observation(2, month[2] + dt.timedelta(days=2), "0.0006")
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="wh-"), seed=folder)
+    with wh.transaction() as tx:
+        loading.scd2_apply_in(tx, first)
+    sliced = wh.paths("funding_rates")
+    assert sorted(leaf_month(p) for p in sliced) == ["2026-01", "2026-02", "2026-03"]
+    with wh.transaction() as tx:
+        loading.scd2_apply_in(tx, second)
+    after = wh.paths("funding_rates")
+    assert {leaf_month(p) for p in set(sliced) & set(after)} == {"2026-01", "2026-02"}
+
+    whole = Warehouse(spark, tempfile.mkdtemp(prefix="wh-"), seed=folder)
+    with whole.transaction() as tx:
+        loading.scd2_apply_in(tx, first.unionByName(second))
+    columns = ["market_id", "rate_value", "effective_from", "effective_to", "is_current"]
+    split = Counter(tuple(r) for r in wh.read("funding_rates").select(*columns).collect())
+    joint = Counter(tuple(r) for r in whole.read("funding_rates").select(*columns).collect())
+    assert split == joint and sum(split.values()) == 8
