@@ -19,10 +19,17 @@ REQUIRED_CONF = {
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the settings in REQUIRED_CONF to a running session."""
+    """Apply the settings in REQUIRED_CONF to a running session.
+
+    When the cluster names a checkpoint folder in its configuration, the
+    context is pointed at it, so ``checkpoint()`` cuts lineage there.
+    """
     for key, value in REQUIRED_CONF.items():
         if spark.conf.get(key, None) != value:
             spark.conf.set(key, value)
+    named = spark.conf.get("spark.checkpoint.dir", None)
+    if named and not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(named)
     return spark
 
 

@@ -135,3 +135,32 @@ def read_report(db: Tables, names: list[str] | None = None) -> DataFrame:
         F.col("row_count").cast("bigint"),
         F.col("distinct_first").cast("bigint"),
     )
+
+
+# The singular table names of the source schema, so SQL written against it
+# runs through spark.sql unchanged.
+SINGULAR_NAMES = {
+    "exchanges": "exchange",
+    "tokens": "token",
+    "markets": "market",
+    "funding_rates": "funding_rate",
+    "market_prices": "market_price",
+    "arbitrage_opportunities": "arbitrage_opportunity",
+}
+
+
+def register_views(db: Tables, names: list[str] | None = None, singular: bool = True) -> list[str]:
+    """Register the tables as temporary views for ``spark.sql``; returns the view names.
+
+    Views are lazy: a query reads only the columns and row groups it needs,
+    with the same pushdown as the DataFrame API.
+    """
+    registered = []
+    for name in names or list(ALL_TABLES):
+        df = db[name]
+        df.createOrReplaceTempView(name)
+        registered.append(name)
+        if singular and name in SINGULAR_NAMES:
+            df.createOrReplaceTempView(SINGULAR_NAMES[name])
+            registered.append(SINGULAR_NAMES[name])
+    return registered

@@ -157,3 +157,19 @@ def test_plans_have_no_cartesian_product_or_python(spark, sf001):
 def test_top_price_is_reduced_before_the_shuffle(spark, sf001):
     plan = analytics.run_latest_prices(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "partial_max" in plan
+
+
+def test_sql_views_answer_like_the_dataframe_jobs(spark, sf001):
+    from spreadscope.sources.tables import folder_tables, register_views
+
+    db = folder_tables(spark, sf001)
+    names = register_views(db)
+    assert "market" in names and "funding_rates" in names
+    sql = """
+        SELECT m.market_id, e.code AS exchange, t.symbol AS token
+        FROM market m JOIN exchange e ON e.exchange_id = m.exchange_id
+        JOIN token t ON t.token_id = m.token_id
+    """
+    via_sql = {tuple(r) for r in spark.sql(sql).collect()}
+    via_jobs = {(r.market_id, r.exchange, r.token) for r in state.market_catalog(db).collect()}
+    assert via_sql == via_jobs and via_sql
