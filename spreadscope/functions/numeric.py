@@ -55,17 +55,38 @@ def _fits(numerator: Column, denominator: Column) -> Column:
     return F.abs(numerator).cast("double") < denominator.cast("double") * F.lit(_LONG_SAFE)
 
 
-def price_spread_numerator(price1: Column, price2: Column) -> Column:
-    """(p2 - p1) * 1e8 in price units; the spread in 1e-6 percent units is this / p1 units."""
-    return (price_units(price2) - price_units(price1)) * F.lit(PRICE_UNITS)
+def _pct_fallback(price1: Column, price2: Column) -> Column:
+    return round_half_away((price2 - price1) / price1 * F.lit(100), 6).cast("decimal(38,6)")
+
+
+def _profit_fallback(rate1: Column, rate2: Column, price1: Column, price2: Column) -> Column:
+    approx = (rate2 - rate1) * F.lit(100) - F.abs((price2 - price1) / price1 * F.lit(100))
+    return round_half_away(approx, 6).cast("decimal(38,6)")
+
+
+def pct_from_units(a: Column, b: Column, fallback: Column) -> Column:
+    """(b - a) / a * 100 rounded half away to 6 places, from prices in 1e-8 units."""
+    num = (b - a) * F.lit(PRICE_UNITS)
+    return F.when(_fits(num, a), _micro(_integral(num, a))).otherwise(fallback)
+
+
+def profit_units(a: Column, b: Column, g: Column) -> Column:
+    """Expected profit times leg-1 price, as an integer: its sign is the sign of profit.
+
+    profit = g / 1e6 * 100 - |b - a| / a * 100 with g the rate spread in 1e-6
+    units; multiplying by a and scaling by 1e6 keeps every term an integer.
+    """
+    return g * F.lit(100) * a - F.abs(b - a) * F.lit(PRICE_UNITS)
+
+
+def profit_from_units(a: Column, b: Column, g: Column, fallback: Column) -> Column:
+    num = profit_units(a, b, g)
+    return F.when(_fits(num, a), _micro(_integral(num, a))).otherwise(fallback)
 
 
 def price_spread_pct(price1: Column, price2: Column) -> Column:
     """(p2 - p1) / p1 * 100, exact, rounded half away from zero to 6 places."""
-    den = price_units(price1)
-    num = price_spread_numerator(price1, price2)
-    fallback = round_half_away((price2 - price1) / price1 * F.lit(100), 6).cast("decimal(38,6)")
-    return F.when(_fits(num, den), _micro(_integral(num, den))).otherwise(fallback)
+    return pct_from_units(price_units(price1), price_units(price2), _pct_fallback(price1, price2))
 
 
 def price_spread_ratio(price1: Column, price2: Column) -> Column:
@@ -73,27 +94,34 @@ def price_spread_ratio(price1: Column, price2: Column) -> Column:
     return (price2 - price1) / price1
 
 
-def profit_numerator(rate1: Column, rate2: Column, price1: Column, price2: Column) -> Column:
-    """Expected profit times p1, in 1e-6 percent units times price units.
-
-    profit = (r2 - r1) * 100 - |p2 - p1| / p1 * 100; multiplying by p1 and
-    scaling to integers keeps it exact, and its sign is the sign of profit.
-    """
-    spread_units = rate_units(rate2 - rate1)
-    den = price_units(price1)
-    gap = F.abs(price_units(price2) - den) * F.lit(PRICE_UNITS)
-    return spread_units * F.lit(100) * den - gap
-
-
 def expected_profit_pct(rate1: Column, rate2: Column, price1: Column, price2: Column) -> Column:
     """(r2 - r1) * 100 - |(p2 - p1) / p1 * 100|, exact, rounded half away to 6 places."""
-    den = price_units(price1)
-    num = profit_numerator(rate1, rate2, price1, price2)
-    approx = (rate2 - rate1) * F.lit(100) - F.abs((price2 - price1) / price1 * F.lit(100))
-    fallback = round_half_away(approx, 6).cast("decimal(38,6)")
-    return F.when(_fits(num, den), _micro(_integral(num, den))).otherwise(fallback)
+    return profit_from_units(
+        price_units(price1),
+        price_units(price2),
+        rate_units(rate2 - rate1),
+        _profit_fallback(rate1, rate2, price1, price2),
+    )
 
 
-def is_profitable(rate1: Column, rate2: Column, price1: Column, price2: Column) -> Column:
-    """True when the unrounded expected profit is strictly above zero (exact)."""
-    return profit_numerator(rate1, rate2, price1, price2) > F.lit(0)
+def scored_columns(rate1: Column, rate2: Column, price1: Column, price2: Column) -> dict[str, Column]:
+    """Spread, profit and profitability of a pair whose exact terms are columns _a, _b, _g.
+
+    Callers first add ``exact_terms`` as columns, so each term is computed
+    once per row and the expressions stay small.
+    """
+    a, b, g = F.col("_a"), F.col("_b"), F.col("_g")
+    return {
+        "price_spread_pct": pct_from_units(a, b, _pct_fallback(price1, price2)),
+        "expected_profit_pct": profit_from_units(a, b, g, _profit_fallback(rate1, rate2, price1, price2)),
+        "_profitable": profit_units(a, b, g) > F.lit(0),
+    }
+
+
+def exact_terms(rate1: Column, rate2: Column, price1: Column, price2: Column) -> list[Column]:
+    """Both prices in 1e-8 units and the rate spread in 1e-6 units, as _a, _b, _g."""
+    return [
+        price_units(price1).alias("_a"),
+        price_units(price2).alias("_b"),
+        rate_units(rate2 - rate1).alias("_g"),
+    ]

@@ -15,10 +15,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spreadscope.functions.numeric import (
-    expected_profit_pct,
-    is_profitable,
+    exact_terms,
     price_spread_pct,
     price_spread_ratio,
+    scored_columns,
 )
 
 MIN_FUNDING_SPREAD = Decimal("0.00005")
@@ -138,7 +138,8 @@ def scored_pairs(state: DataFrame, by: list[str] | None = None) -> DataFrame:
     r1, r2 = F.col("rate_value1"), F.col("rate_value2")
     p1, p2 = F.col("price1"), F.col("price2")
     approx_profit = (r2 - r1) * F.lit(100) - F.abs((p2 - p1) / p1 * F.lit(100))
-    return pairs.select(
+    scores = scored_columns(r1, r2, p1, p2)
+    return pairs.select("*", *exact_terms(r1, r2, p1, p2)).select(
         *(by or []),
         "token",
         F.col("market_id1").alias("market1_id"),
@@ -150,9 +151,7 @@ def scored_pairs(state: DataFrame, by: list[str] | None = None) -> DataFrame:
         p1.alias("price1"),
         p2.alias("price2"),
         (r2 - r1).cast("decimal(10,6)").alias("funding_spread"),
-        price_spread_pct(p1, p2).alias("price_spread_pct"),
-        expected_profit_pct(r1, r2, p1, p2).alias("expected_profit_pct"),
-        is_profitable(r1, r2, p1, p2).alias("_profitable"),
+        *[column.alias(name) for name, column in scores.items()],
         approx_profit.alias("_profit_key"),
     )
 
