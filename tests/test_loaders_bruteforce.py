@@ -15,6 +15,13 @@ import pytest
 
 from spreadscope.plans import loading
 
+from conftest import data_root
+
+
+@pytest.fixture(params=["sf0.01", "odd"])
+def folder(request) -> str:
+    return f"{data_root()}/{request.param}"
+
 
 def _read(folder: str, name: str) -> pd.DataFrame:
     return pd.read_parquet(f"{folder}/{name}.parquet")
@@ -33,11 +40,11 @@ def _round(value, places: int):
     return Decimal(value).quantize(Decimal(1).scaleb(-places), rounding=ROUND_HALF_UP)
 
 
-def test_exchange_load_matches_loop(spark, sf01):
-    stored = _read(sf01, "exchanges")
+def test_exchange_load_matches_loop(spark, folder):
+    stored = _read(folder, "exchanges")
     names, codes = set(stored["name"]), set(stored["code"])
     accepted = []
-    for m in _messages(_read(sf01, "listing_feed"), "listing_id"):
+    for m in _messages(_read(folder, "listing_feed"), "listing_id"):
         name, code, url = m["exchange_name"], m["exchange_code"], m["api_url"]
         if name is None or code is None or len(name) > 100 or len(code) > 10 or _len(url) > 255:
             continue
@@ -46,16 +53,16 @@ def test_exchange_load_matches_loop(spark, sf01):
         names.add(name)
         codes.add(code)
         accepted.append((name, code, url))
-    got = loading.run_exchange_load(spark, sf01).orderBy("exchange_id").collect()
+    got = loading.run_exchange_load(spark, folder).orderBy("exchange_id").collect()
     assert [(r.name, r.code, r.api_url) for r in got] == accepted
     assert all(r.exchange_id > stored["exchange_id"].max() for r in got)
 
 
-def test_token_load_matches_loop(spark, sf01):
-    stored = _read(sf01, "tokens")
+def test_token_load_matches_loop(spark, folder):
+    stored = _read(folder, "tokens")
     symbols = set(stored["symbol"])
     accepted = []
-    for m in _messages(_read(sf01, "listing_feed"), "listing_id"):
+    for m in _messages(_read(folder, "listing_feed"), "listing_id"):
         sym, name, kind = m["token_symbol"], m["token_name"], m["asset_type"]
         if sym is None or name is None or len(sym) > 10 or len(name) > 50:
             continue
@@ -65,7 +72,7 @@ def test_token_load_matches_loop(spark, sf01):
             continue
         symbols.add(sym)
         accepted.append((sym, name, kind))
-    got = loading.run_token_load(spark, sf01).orderBy("token_id").collect()
+    got = loading.run_token_load(spark, folder).orderBy("token_id").collect()
     assert [(r.symbol, r.name, r.asset_type) for r in got] == accepted
 
 
@@ -82,25 +89,25 @@ def _market_loop(markets: pd.DataFrame, candidates: list[tuple]) -> list[tuple]:
     return accepted
 
 
-def test_market_listing_load_matches_loop(spark, sf01):
-    exchanges = dict(zip(_read(sf01, "exchanges")["code"], _read(sf01, "exchanges")["exchange_id"]))
-    tokens = dict(zip(_read(sf01, "tokens")["symbol"], _read(sf01, "tokens")["token_id"]))
+def test_market_listing_load_matches_loop(spark, folder):
+    exchanges = dict(zip(_read(folder, "exchanges")["code"], _read(folder, "exchanges")["exchange_id"]))
+    tokens = dict(zip(_read(folder, "tokens")["symbol"], _read(folder, "tokens")["token_id"]))
     candidates = []
-    for m in _messages(_read(sf01, "listing_feed"), "listing_id"):
+    for m in _messages(_read(folder, "listing_feed"), "listing_id"):
         ex, tok = exchanges.get(m["exchange_code"]), tokens.get(m["token_symbol"])
         if ex is None or tok is None:
             continue
         if _len(m["market_symbol"]) > 20 or m["funding_interval"] not in (1, 4, 8, 12, 24):
             continue
         candidates.append((ex, tok, m["market_symbol"], m["funding_interval"]))
-    want = _market_loop(_read(sf01, "markets"), candidates)
-    got = loading.run_market_listing_load(spark, sf01).orderBy("market_id").collect()
+    want = _market_loop(_read(folder, "markets"), candidates)
+    got = loading.run_market_listing_load(spark, folder).orderBy("market_id").collect()
     assert [(r.exchange_id, r.token_id, r.symbol, r.funding_interval) for r in got] == want
 
 
-def test_market_generation_matches_loop(spark, sf01):
-    exchanges = _read(sf01, "exchanges")
-    tokens = _read(sf01, "tokens").sort_values("token_id")
+def test_market_generation_matches_loop(spark, folder):
+    exchanges = _read(folder, "exchanges")
+    tokens = _read(folder, "tokens").sort_values("token_id")
     chosen = sorted(exchanges[exchanges["code"].isin(loading.GENERATED_VENUES)]["exchange_id"])
     candidates = [
         (ex, tok, sym + loading.GENERATED_QUOTE, loading.GENERATED_INTERVAL)
@@ -108,8 +115,8 @@ def test_market_generation_matches_loop(spark, sf01):
         for tok, sym in zip(tokens["token_id"], tokens["symbol"])
         if len(sym + loading.GENERATED_QUOTE) <= 20
     ]
-    want = _market_loop(_read(sf01, "markets"), candidates)
-    got = loading.run_market_generation(spark, sf01).orderBy("market_id").collect()
+    want = _market_loop(_read(folder, "markets"), candidates)
+    got = loading.run_market_generation(spark, folder).orderBy("market_id").collect()
     assert [(r.exchange_id, r.token_id, r.symbol, r.funding_interval) for r in got] == want
     assert len(want) > 0
 
@@ -138,12 +145,12 @@ def _utc(ts) -> dt.datetime:
     return ts.to_pydatetime()
 
 
-def test_price_load_matches_loop(spark, sf01):
-    resolve = _resolver(sf01)
-    stored = _read(sf01, "market_prices")
+def test_price_load_matches_loop(spark, folder):
+    resolve = _resolver(folder)
+    stored = _read(folder, "market_prices")
     keys = {(m, _utc(u)) for m, u in zip(stored["market_id"], stored["last_update"])}
     accepted = []
-    for m in _messages(_read(sf01, "price_feed"), "feed_id"):
+    for m in _messages(_read(folder, "price_feed"), "feed_id"):
         for market in resolve(m["exchange_code"], m["token_symbol"]):
             if m["price"] is None or m["delay_ms"] is None:
                 continue
@@ -155,17 +162,17 @@ def test_price_load_matches_loop(spark, sf01):
                 continue
             keys.add((market, when))
             accepted.append((market, price, when))
-    got = loading.run_price_load(spark, sf01).orderBy("price_id").collect()
+    got = loading.run_price_load(spark, folder).orderBy("price_id").collect()
     assert [(r.market_id, r.price, r.last_update) for r in got] == accepted
 
 
-def test_funding_rate_load_matches_loop(spark, sf01):
-    resolve = _resolver(sf01)
-    stored = _read(sf01, "funding_rates")
+def test_funding_rate_load_matches_loop(spark, folder):
+    resolve = _resolver(folder)
+    stored = _read(folder, "funding_rates")
     keys = {(m, _utc(f)) for m, f in zip(stored["market_id"], stored["effective_from"])}
     current = set(stored[stored["is_current"].eq(True)]["market_id"])
     accepted = []
-    for m in _messages(_read(sf01, "rate_feed"), "feed_id"):
+    for m in _messages(_read(folder, "rate_feed"), "feed_id"):
         for market in resolve(m["exchange_code"], m["token_symbol"]):
             if m["rate_value"] is None or m["is_current"] is None:
                 continue
@@ -182,16 +189,16 @@ def test_funding_rate_load_matches_loop(spark, sf01):
             if m["is_current"]:
                 current.add(market)
             accepted.append((market, rate, start, end, bool(m["is_current"])))
-    got = loading.run_funding_rate_load(spark, sf01).orderBy("funding_rate_id").collect()
+    got = loading.run_funding_rate_load(spark, folder).orderBy("funding_rate_id").collect()
     assert [(r.market_id, r.rate_value, r.effective_from, r.effective_to, r.is_current) for r in got] == accepted
 
 
 @pytest.mark.parametrize("job", ["run_scd2_apply"])
-def test_scd2_apply_matches_loop(spark, sf01, job):
-    resolve = _resolver(sf01)
-    stored = _read(sf01, "funding_rates")
+def test_scd2_apply_matches_loop(spark, folder, job):
+    resolve = _resolver(folder)
+    stored = _read(folder, "funding_rates")
     observed: dict[int, dict] = {}
-    for m in _messages(_read(sf01, "rate_feed"), "feed_id"):
+    for m in _messages(_read(folder, "rate_feed"), "feed_id"):
         if m["rate_value"] is None:
             continue
         rate = _round(m["rate_value"], 6)
@@ -213,6 +220,6 @@ def test_scd2_apply_matches_loop(spark, sf01, job):
             want.add((market, versions[start], start, end, end is None))
     got = {
         (r.market_id, r.rate_value, r.effective_from, r.effective_to, r.is_current)
-        for r in getattr(loading, job)(spark, sf01).collect()
+        for r in getattr(loading, job)(spark, folder).collect()
     }
     assert got == want
