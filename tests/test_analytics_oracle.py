@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import pytest
 
-from spreadscope.plans import analytics
+from spreadscope.plans import analytics, checks, events
 from spreadscope.plans.reference_sql import oracle_queries
 
-from conftest import duckdb_rows, rows_of
+from conftest import data_root, duckdb_rows, rows_of
 
 JOBS = {
     "market_catalog": analytics.run_market_catalog,
@@ -21,14 +21,25 @@ JOBS = {
     "latest_prices_as_of": analytics.run_latest_prices_as_of,
     "market_state_as_of": analytics.run_market_state_as_of,
     "opportunity_backtest": analytics.run_opportunity_backtest,
+    "funding_pairs_as_of": analytics.run_funding_pairs_as_of,
+    "price_pairs_as_of": analytics.run_price_pairs_as_of,
+    "opportunities_as_of": analytics.run_opportunities_as_of,
+    "events_market_state": events.run_events_market_state,
+    "events_ranked_opportunities": events.run_events_ranked_opportunities,
+    "check_unique": checks.run_check_unique,
+    "check_rules": checks.run_check_rules,
+    "rate_feed_quarantine": checks.run_rate_feed_quarantine,
+    "opportunity_audit": checks.run_opportunity_audit,
 }
 
 
+@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(JOBS))
-def test_matches_oracle(spark, sf01, name):
+def test_matches_oracle(spark, name, folder_name):
+    folder = f"{data_root()}/{folder_name}"
     sql = oracle_queries()[name]
-    got = rows_of(JOBS[name](spark, sf01))
-    want = duckdb_rows(sf01, sql)
+    got = rows_of(JOBS[name](spark, folder))
+    want = duckdb_rows(folder, sql)
     assert sum(want.values()) > 0
     missing = want - got
     extra = got - want
