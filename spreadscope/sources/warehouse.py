@@ -279,6 +279,20 @@ class Transaction:
             self._markers[f"max_id:{name}"] = str(self.tables().max_id(name))
         return True
 
+    def compact(self, name: str, files: int = 1) -> DataFrame:
+        """Rewrite ``name`` into ``files`` files per folder (per month for monthly tables).
+
+        Every append adds a folder, so a table fed by a stream gathers many
+        small ones; compaction keeps listings and the manifest short.  Rows
+        are unchanged; the old folders stay on disk but leave the manifest.
+        """
+        current = self.read(name)
+        if name in MONTHLY:
+            current = current.repartition(files, month_of(MONTHLY[name]))
+        else:
+            current = current.repartition(files)
+        return self.replace(name, current)
+
     def marker(self, name: str) -> str | None:
         return self._markers.get(name)
 

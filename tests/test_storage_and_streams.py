@@ -232,3 +232,19 @@ def test_rate_folds_rewrite_only_changed_months(spark):
     split = Counter(tuple(r) for r in wh.read("funding_rates").select(*columns).collect())
     joint = Counter(tuple(r) for r in whole.read("funding_rates").select(*columns).collect())
     assert split == joint and sum(split.values()) == 8
+
+
+def test_compaction_keeps_rows_and_shortens_the_listing(spark):
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="wh-"))
+    for i in range(4):
+        rows = spark.createDataFrame(
+            [(i * 10 + j, 1, D("1.5"), T0 + dt.timedelta(days=40 * j)) for j in range(3)], ALL_TABLES["market_prices"]
+        )
+        with wh.transaction() as tx:
+            tx.append("market_prices", rows)
+    before = sorted(tuple(r) for r in wh.read("market_prices").collect())
+    assert len(wh.paths("market_prices")) == 4
+    with wh.transaction() as tx:
+        tx.compact("market_prices")
+    assert len(wh.paths("market_prices")) == 1
+    assert sorted(tuple(r) for r in wh.read("market_prices").collect()) == before
