@@ -92,9 +92,9 @@ def check_one_current(db: Tables) -> DataFrame:
     )
 
 
-def check_rules(db: Tables) -> DataFrame:
-    """Rows that break a declared check rule; a rule that evaluates to null passes."""
-    per_table = {
+def check_conditions() -> dict[str, list[tuple[str, Column]]]:
+    """The declared check rules of each table, as conditions that must hold."""
+    return {
         "tokens": [("asset_type", F.col("asset_type").isNull() | F.col("asset_type").isin(ASSET_TYPES))],
         "markets": [("funding_interval", F.col("funding_interval").isin(FUNDING_INTERVALS))],
         "funding_rates": [
@@ -104,7 +104,11 @@ def check_rules(db: Tables) -> DataFrame:
         "market_prices": [("price_positive", F.col("price") > F.lit(0))],
         "arbitrage_opportunities": [("different_markets", F.col("market1_id") != F.col("market2_id"))],
     }
-    return _union([_failures(db[t], t, rules) for t, rules in per_table.items()]).distinct()
+
+
+def check_rules(db: Tables) -> DataFrame:
+    """Rows that break a declared check rule; a rule that evaluates to null passes."""
+    return _union([_failures(db[t], t, rules) for t, rules in check_conditions().items()]).distinct()
 
 
 def check_foreign_keys(db: Tables) -> DataFrame:
@@ -123,6 +127,45 @@ def check_foreign_keys(db: Tables) -> DataFrame:
     return _union(parts).distinct()
 
 
+def _table_violations(db: Tables, table: str) -> DataFrame:
+    """Every not-null, check, reference and uniqueness violation of one table in one pass.
+
+    References and repeated keys become flags through left joins against
+    small derived sets (parent ids; key values held more than once, found
+    by a partially aggregated count), so the table itself is read once for
+    the row rules plus once per unique key for its count.
+    """
+    df = db[table]
+    schema = STORED[table]
+    rules: list[tuple[str, Column]] = []
+    required = [f.name for f in schema.fields if f.name not in NULLABLE.get(table, set())]
+    rules += [(f"not_null({c})", F.col(c).isNotNull()) for c in required]
+    rules += [(name, F.coalesce(cond, F.lit(True))) for name, cond in check_conditions().get(table, [])]
+    for index, (child, column, parent, parent_column) in enumerate(FOREIGN_KEYS):
+        if child != table:
+            continue
+        flag = f"_parent{index}"
+        parents = (
+            db[parent].select(F.col(parent_column).alias(column)).where(F.col(column).isNotNull())
+            .distinct().withColumn(flag, F.lit(True))
+        )
+        df = df.join(parents, column, "left")
+        rules.append((f"fk({child}.{column})", F.col(column).isNull() | F.col(flag).isNotNull()))
+    keys = [("primary_key", [ID_COLUMN[table]])] + [
+        (f"unique({','.join(cols)})", cols) for cols in UNIQUE_KEYS[table]
+    ]
+    for index, (rule, cols) in enumerate(keys):
+        flag = f"_repeated{index}"
+        whole = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols])
+        repeated = (
+            db[table].where(whole).groupBy(*cols).count().where(F.col("count") > 1)
+            .select(*cols, F.lit(True).alias(flag))
+        )
+        df = df.join(repeated, cols, "left")
+        rules.append((rule, F.col(flag).isNull()))
+    return _failures(df, table, rules)
+
+
 def integrity_report(db: Tables) -> DataFrame:
     """All stored-table checks as one list of distinct violations."""
     one_current = check_one_current(db).select(
@@ -130,9 +173,7 @@ def integrity_report(db: Tables) -> DataFrame:
         F.lit("one_current").alias("rule"),
         _key_string("market_id").alias("row_key"),
     )
-    return _union(
-        [check_not_null(db), check_unique(db), check_rules(db), check_foreign_keys(db), one_current]
-    ).distinct()
+    return _union([_table_violations(db, t) for t in STORED] + [one_current]).distinct()
 
 
 def opportunity_audit(db: Tables) -> DataFrame:

@@ -173,3 +173,23 @@ def test_sql_views_answer_like_the_dataframe_jobs(spark, sf001):
     via_sql = {tuple(r) for r in spark.sql(sql).collect()}
     via_jobs = {(r.market_id, r.exchange, r.token) for r in state.market_catalog(db).collect()}
     assert via_sql == via_jobs and via_sql
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
+def test_one_pass_report_equals_the_separate_checks(spark, folder_name):
+    from conftest import data_root
+
+    from spreadscope.operators import quality
+    from spreadscope.sources.tables import folder_tables
+
+    db = folder_tables(spark, f"{data_root()}/{folder_name}")
+    separate = (
+        quality.check_not_null(db)
+        .unionByName(quality.check_unique(db))
+        .unionByName(quality.check_rules(db))
+        .unionByName(quality.check_foreign_keys(db))
+    )
+    one_current = {("funding_rates", "one_current", str(r.market_id)) for r in quality.check_one_current(db).collect()}
+    want = {tuple(r) for r in separate.collect()} | one_current
+    got = [tuple(r) for r in quality.integrity_report(db).collect()]
+    assert len(got) == len(set(got)) and set(got) == want
