@@ -1,0 +1,21 @@
+"""Broadcasting a join side only behind a check of its size."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows a side may have to be broadcast (a few tens of MB for key sets).
+BROADCAST_ROWS = 2_000_000
+
+
+def broadcast_if_small(side: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """``side`` materialised once; hinted for broadcast when it has at most ``max_rows`` rows.
+
+    Past the limit no hint is given and Spark joins by shuffle, so the size
+    of what is broadcast is always checked, never assumed.
+    """
+    side = side.checkpoint(eager=True)
+    if side.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(side)
+    return side

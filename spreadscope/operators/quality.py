@@ -14,6 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from spreadscope.functions.joins import broadcast_if_small
 from spreadscope.functions.numeric import expected_profit_pct, price_spread_pct
 from spreadscope.schema import (
     ASSET_TYPES,
@@ -131,9 +132,10 @@ def _table_violations(db: Tables, table: str) -> DataFrame:
     """Every not-null, check, reference and uniqueness violation of one table in one pass.
 
     References and repeated keys become flags through left joins against
-    small derived sets (parent ids; key values held more than once, found
-    by a partially aggregated count), so the table itself is read once for
-    the row rules plus once per unique key for its count.
+    derived sets (parent ids; key values held more than once, found by a
+    partially aggregated count).  Each set is materialised and broadcast
+    when its size allows, so the table is read once for the row rules plus
+    once per unique key for its count, and is not shuffled for the flags.
     """
     df = db[table]
     schema = STORED[table]
@@ -149,7 +151,7 @@ def _table_violations(db: Tables, table: str) -> DataFrame:
             db[parent].select(F.col(parent_column).alias(column)).where(F.col(column).isNotNull())
             .distinct().withColumn(flag, F.lit(True))
         )
-        df = df.join(parents, column, "left")
+        df = df.join(broadcast_if_small(parents), column, "left")
         rules.append((f"fk({child}.{column})", F.col(column).isNull() | F.col(flag).isNotNull()))
     keys = [("primary_key", [ID_COLUMN[table]])] + [
         (f"unique({','.join(cols)})", cols) for cols in UNIQUE_KEYS[table]
@@ -161,7 +163,7 @@ def _table_violations(db: Tables, table: str) -> DataFrame:
             db[table].where(whole).groupBy(*cols).count().where(F.col("count") > 1)
             .select(*cols, F.lit(True).alias(flag))
         )
-        df = df.join(repeated, cols, "left")
+        df = df.join(broadcast_if_small(repeated), cols, "left")
         rules.append((rule, F.col(flag).isNull()))
     return _failures(df, table, rules)
 
