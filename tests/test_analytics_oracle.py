@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from spreadscope.plans import analytics, checks, events
-from spreadscope.plans.reference_sql import oracle_queries
+from spreadscope.plans.duckdb_sql import oracle_queries
 
 from conftest import data_root, duckdb_rows, rows_of
 
