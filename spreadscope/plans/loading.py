@@ -172,18 +172,23 @@ def run_price_load(spark: SparkSession, folder: str) -> DataFrame:
     return added
 
 
-def run_price_strict_append(spark: SparkSession, folder: str) -> DataFrame:
-    """Violations of the whole price batch; the batch is appended only when there are none."""
-    wh = open_warehouse(spark, folder, "price-strict")
+def strict_append(wh: Warehouse, quotes: DataFrame) -> DataFrame:
+    """Appends ``quotes`` as one batch when no quote breaks a rule; returns the violations."""
     db = wh.tables()
-    violations = ingest.strict_price_violations(db, db.price_feed).checkpoint(eager=True)
+    violations = ingest.strict_price_violations(db, quotes).checkpoint(eager=True)
     if violations.isEmpty():
         with wh.transaction() as tx:
             start = db.max_id("market_prices")
-            tx.append("market_prices", ingest.strict_price_rows(db, db.price_feed, start))
+            tx.append("market_prices", ingest.strict_price_rows(db, quotes, start))
     return violations
 
 
+def run_price_strict_append(spark: SparkSession, folder: str) -> DataFrame:
+    """Violations of the whole price batch; the batch is appended only when there are none."""
+    wh = open_warehouse(spark, folder, "price-strict")
+    return strict_append(wh, wh.tables().price_feed)
+
+
 def run_surrogate_id_assignment(spark: SparkSession, folder: str) -> DataFrame:
     configure(spark)
     db = folder_tables(spark, folder)

@@ -248,3 +248,30 @@ def test_compaction_keeps_rows_and_shortens_the_listing(spark):
         tx.compact("market_prices")
     assert len(wh.paths("market_prices")) == 1
     assert sorted(tuple(r) for r in wh.read("market_prices").collect()) == before
+
+
+def test_strict_append_is_all_or_nothing(spark):
+    from spreadscope.plans import loading
+
+    seed = _price_world(spark)
+    clean = spark.createDataFrame(
+        [(1, "ALPHA", "BTC", D("101.123456789"), T0, 0), (2, "ALPHA", "BTC", D("102"), T0, 60000)], PRICE_FEED
+    )
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="wh-"), seed=seed)
+    assert loading.strict_append(wh, clean).count() == 0
+    wh.refresh()
+    prices = sorted((r.price_id, r.price) for r in wh.read("market_prices").collect())
+    assert prices == [(1, D("100.00000000")), (2, D("101.12345679")), (3, D("102.00000000"))]
+
+    # One quote of the batch is made up with an unknown venue, one repeats a stored key.
+    dirty = clean.unionByName(
+        spark.createDataFrame(
+            [(3, "NOPE", "BTC", D("5"), T0, 0), (4, "ALPHA", "BTC", D("7"), T0 + dt.timedelta(hours=-1), 0)],
+            PRICE_FEED,
+        )
+    )
+    again = Warehouse(spark, tempfile.mkdtemp(prefix="wh-"), seed=seed)
+    got = {(r.feed_id, r.rule) for r in loading.strict_append(again, dirty).collect()}
+    assert got == {(3, "unresolved"), (4, "duplicate_key")}
+    again.refresh()
+    assert again.version == 0 and again.read("market_prices").count() == 1
