@@ -10,6 +10,7 @@ from spreadscope.plans.loading import open_warehouse
 from spreadscope.schema import ID_COLUMN
 from spreadscope.session import configure
 from spreadscope.sources.tables import Tables, folder_tables, read_report
+from spreadscope.sources.warehouse import Warehouse
 
 
 def _open(spark: SparkSession, folder: str) -> Tables:
@@ -58,12 +59,16 @@ def run_read_tables(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quarantine(spark: SparkSession, folder: str, feed: str) -> DataFrame:
+    """Split a feed in a new warehouse seeded from ``folder``; see ``quarantine_in``."""
+    return quarantine_in(open_warehouse(spark, folder, f"{feed}-quarantine"), feed)
+
+
+def quarantine_in(wh: Warehouse, feed: str) -> DataFrame:
     """Split a feed: quarantined messages (with their rule) and loadable ones are both written.
 
     The loadable messages replace the feed in the warehouse unchanged, one
     row per message; returns (id, rule) of the quarantined ones.
     """
-    wh = open_warehouse(spark, folder, f"{feed}-quarantine")
     key = ID_COLUMN[feed]
     with wh.transaction() as tx:
         split = feeds.split_feed(tx.read(feed), feed, tx.tables()).checkpoint(eager=True)

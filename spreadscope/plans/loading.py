@@ -77,14 +77,13 @@ def run_refresh_and_report(spark: SparkSession, folder: str) -> DataFrame:
 def listing_ingest_in(tx: Transaction, listings: DataFrame, streaming: bool = False) -> DataFrame:
     """Venues, then tokens, then markets; returns the added markets with their names."""
     venues = ingest.load_exchanges(tx.tables(), listings)
-    added_venues = tx.append("exchanges", venues.accepted)
+    tx.append("exchanges", venues.accepted)
     keep_rejected(tx, "listing_feed", venues.rejected)
     venue_ids = venues.accepted.select("exchange_id", "listing_id")
     tokens = ingest.load_tokens(tx.tables(), listings)
     tx.append("tokens", tokens.accepted)
     keep_rejected(tx, "listing_feed", tokens.rejected)
     token_ids = tokens.accepted.select("token_id", "listing_id")
-    del added_venues
     markets = ingest.load_listed_markets(
         tx.tables(),
         listings,
@@ -287,6 +286,25 @@ def scd2_apply_in(tx: Transaction, rate_feed: DataFrame) -> DataFrame:
     return new_history
 
 
+def rate_rejects(tx: Transaction, rate_feed: DataFrame, step: str) -> DataFrame:
+    """Rate messages that cannot become history observations, with the first rule they break."""
+    split = feeds.with_resolution(feeds.distinct_messages(rate_feed, "rate_feed"), tx.tables())
+    rate = F.round(F.col("rate_value"), 6)
+    rule = feeds.first_failure(
+        [
+            ("unresolved", ~F.col("_resolved")),
+            ("null_rate", F.col("rate_value").isNull()),
+            ("rate_range", ~rate.between(-1, 1)),
+        ]
+    )
+    return (
+        split.withColumn("rule", rule)
+        .where(F.col("rule").isNotNull())
+        .drop("_resolved")
+        .withColumn("step", F.lit(step))
+    )
+
+
 def price_load_with_state(tx: Transaction, quotes: DataFrame) -> DataFrame:
     """price_load, then the per-market newest price advanced by the added ticks."""
     ensure_market_state(tx)
@@ -342,7 +360,9 @@ def run_ingest_and_refresh(spark: SparkSession, folder: str) -> DataFrame:
     wh = open_warehouse(spark, folder, "ingest-refresh")
     with wh.transaction() as tx:
         price_load_in(tx, tx.read("price_feed"))
-        scd2_apply_in(tx, tx.read("rate_feed"))
+        rates = tx.read("rate_feed")
+        keep_rejected(tx, "rate_feed", rate_rejects(tx, rates, "scd2_apply"))
+        scd2_apply_in(tx, rates)
         added = refresh_in(tx, RUN_TIME)
     return added
 

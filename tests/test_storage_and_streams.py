@@ -275,3 +275,18 @@ def test_strict_append_is_all_or_nothing(spark):
     assert got == {(3, "unresolved"), (4, "duplicate_key")}
     again.refresh()
     assert again.version == 0 and again.read("market_prices").count() == 1
+
+
+def test_quarantine_passes_loadable_rows_on_unchanged(spark, sf001):
+    from spreadscope.plans import checks
+    from spreadscope.sources.tables import folder_tables
+
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="wh-"), seed=sf001)
+    held_ids = {r.feed_id for r in checks.quarantine_in(wh, "price_feed").collect()}
+    feed = folder_tables(spark, sf001).price_feed
+    messages = {tuple(r) for r in feed.dropDuplicates(["feed_id"]).collect()}
+    passed = [tuple(r) for r in wh.read("price_feed").collect()]
+    assert held_ids and len(passed) == len(set(passed))
+    assert set(passed) == {m for m in messages if m[0] not in held_ids}
+    kept = {r.feed_id for r in wh.read("price_feed_rejected").collect()}
+    assert kept == held_ids
