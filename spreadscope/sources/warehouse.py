@@ -12,8 +12,9 @@ table, the folders that make it up.  This gives the jobs what they need:
 * a stream records the last micro-batch it applied in the same commit as
   that batch's rows, so a replayed batch is recognised and skipped.
 
-The manifest itself is written and read with Spark, so the root may be on
-any file system the cluster can reach.  Seed folders (read-only tables laid
+The manifest itself is a small Parquet dataset partitioned by version,
+written and read with Spark, so the root may be on any file system the
+cluster can reach; finding the newest version reads footers only.  Seed folders (read-only tables laid
 out as ``<table>.parquet``) can serve as the first version without copying.
 """
 
@@ -92,7 +93,9 @@ class Warehouse:
         try:
             log = self.spark.read.schema(
                 T.StructType(MANIFEST_SCHEMA.fields + [T.StructField("version", T.IntegerType())])
-            ).json(self._manifest_dir)
+            ).parquet(self._manifest_dir)
+            # Only the partition column is needed, so this reads file footers, not rows;
+            # the filter below then prunes to the newest version's single file.
             newest = log.agg(F.max("version")).first()[0]
         except Exception as err:  # no manifest written yet
             if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
@@ -178,7 +181,7 @@ class Warehouse:
         try:
             self.spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1).write.mode(
                 "errorifexists"
-            ).json(target)
+            ).parquet(target)
         except Exception as err:
             if "already exists" in str(err) or "PATH_ALREADY_EXISTS" in str(err):
                 raise CommitConflict(f"manifest version {version} exists") from err
