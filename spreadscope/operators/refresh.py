@@ -54,10 +54,13 @@ def refresh_rows(db: Tables, calculated_at: dt.datetime, market_state: DataFrame
 
 
 def reject_repeated_run(db: Tables, rows: DataFrame, calculated_at: dt.datetime) -> None:
-    """Raise RepeatedRun if any new (market1_id, market2_id, calculated_at) is already stored."""
+    """Raise RepeatedRun if the table already holds any row for this run time.
+
+    That covers every (market1_id, market2_id, calculated_at) the run could
+    add; the filter on calculated_at is pushed to the Parquet scan.
+    """
     stored = db.arbitrage_opportunities.where(F.col("calculated_at") == instant(calculated_at))
-    keys = ["market1_id", "market2_id", "calculated_at"]
-    if not stored.select(*keys).join(rows.select(*keys), keys, "left_semi").isEmpty():
+    if not stored.isEmpty():
         raise RepeatedRun(f"opportunities for {calculated_at.isoformat()} are already stored")
 
 
