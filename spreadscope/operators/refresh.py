@@ -53,7 +53,7 @@ def refresh_rows(db: Tables, calculated_at: dt.datetime, market_state: DataFrame
     return with_arbitrage_ids(rows, db.max_id("arbitrage_opportunities"))
 
 
-def reject_repeated_run(db: Tables, rows: DataFrame, calculated_at: dt.datetime) -> None:
+def reject_repeated_run(db: Tables, calculated_at: dt.datetime) -> None:
     """Raise RepeatedRun if the table already holds any row for this run time.
 
     That covers every (market1_id, market2_id, calculated_at) the run could

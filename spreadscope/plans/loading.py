@@ -47,8 +47,8 @@ def keep_rejected(tx: Transaction, feed: str, rejected: DataFrame) -> None:
 
 
 def refresh_in(tx: Transaction, calculated_at: dt.datetime, market_state: DataFrame | None = None) -> DataFrame:
+    refresh.reject_repeated_run(tx.tables(), calculated_at)
     rows = refresh.refresh_rows(tx.tables(), calculated_at, market_state)
-    refresh.reject_repeated_run(tx.tables(), rows, calculated_at)
     return tx.append("arbitrage_opportunities", rows)
 
 

@@ -135,7 +135,7 @@ def test_repeated_run_time_fails_before_writing(spark):
     stored = rows.collect()
     again = db.replace(arbitrage_opportunities=spark.createDataFrame(stored, rows.schema))
     with pytest.raises(refresh.RepeatedRun):
-        refresh.reject_repeated_run(again, refresh.refresh_rows(again, T0), T0)
+        refresh.reject_repeated_run(again, T0)
     later = refresh.refresh_rows(again, T0 + dt.timedelta(hours=8)).collect()
     assert [r.arbitrage_id for r in later] == [2]
 
