@@ -290,3 +290,33 @@ def test_quarantine_passes_loadable_rows_on_unchanged(spark, sf001):
     assert set(passed) == {m for m in messages if m[0] not in held_ids}
     kept = {r.feed_id for r in wh.read("price_feed_rejected").collect()}
     assert kept == held_ids
+
+
+def test_market_data_load_adds_nothing_on_a_rerun(spark, sf001):
+    from spreadscope.plans import loading
+
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="wh-"), seed=sf001)
+    with wh.transaction() as tx:
+        loading.market_data_load_in(tx)
+    first = {t: wh.read(t).count() for t in ("exchanges", "tokens", "markets", "funding_rates", "market_prices")}
+    with wh.transaction() as tx:
+        loading.market_data_load_in(tx)
+    second = {t: wh.read(t).count() for t in first}
+    assert first == second
+    rejected = wh.read("price_feed_rejected")
+    assert rejected.count() == rejected.select("feed_id", "step").distinct().count()
+
+
+def test_rate_fold_leaves_untouched_markets_as_stored(spark, sf001):
+    from spreadscope.operators import history
+    from spreadscope.plans import loading
+
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="wh-"), seed=sf001)
+    stored = wh.read("funding_rates")
+    with wh.transaction() as tx:
+        touched = loading.scd2_apply_in(tx, tx.read("rate_feed")).select("market_id").distinct()
+    after = wh.read("funding_rates")
+    before_rows = {tuple(r) for r in stored.join(touched, "market_id", "left_anti").collect()}
+    after_rows = {tuple(r) for r in after.join(touched, "market_id", "left_anti").collect()}
+    assert before_rows == after_rows and before_rows
+    assert history.HISTORY_COLUMNS == after.columns
