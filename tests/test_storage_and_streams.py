@@ -320,3 +320,41 @@ def test_rate_fold_leaves_untouched_markets_as_stored(spark, sf001):
     after_rows = {tuple(r) for r in after.join(touched, "market_id", "left_anti").collect()}
     assert before_rows == after_rows and before_rows
     assert history.HISTORY_COLUMNS == after.columns
+
+
+def test_rate_stream_restarted_equals_one_fold(spark, sf001):
+    from collections import Counter
+
+    from spreadscope.operators import history
+    from spreadscope.sources.tables import folder_tables
+
+    feed = folder_tables(spark, sf001).rate_feed
+    landing = tempfile.mkdtemp(prefix="landing-")
+    bounds = feed.agg(F.min("feed_id"), F.max("feed_id")).first()
+    cut1 = bounds[0] + (bounds[1] - bounds[0]) // 3
+    cut2 = bounds[0] + 2 * (bounds[1] - bounds[0]) // 3
+    parts = [
+        feed.where(F.col("feed_id") <= cut1),
+        feed.where((F.col("feed_id") > cut1) & (F.col("feed_id") <= cut2)),
+        feed.where(F.col("feed_id") > cut2),
+    ]
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="wh-"), seed=sf001)
+    checkpoint = tempfile.mkdtemp(prefix="ckpt-")
+
+    def drain():
+        stream = streams.feed_stream(spark, f"{landing}/*", "rate_feed")
+        streams.start(stream, wh, "rates", streams.apply_rates, checkpoint).awaitTermination()
+
+    parts[0].coalesce(1).write.parquet(f"{landing}/a")
+    drain()
+    parts[1].coalesce(1).write.parquet(f"{landing}/b")
+    parts[2].coalesce(1).write.parquet(f"{landing}/c")
+    drain()
+    wh.refresh()
+
+    db = folder_tables(spark, sf001)
+    once = history.scd2_apply(db, feed)
+    touched = once.select("market_id").distinct()
+    columns = ["market_id", "rate_value", "effective_from", "effective_to", "is_current"]
+    streamed = wh.read("funding_rates").join(touched, "market_id", "left_semi").select(*columns)
+    assert Counter(tuple(r) for r in streamed.collect()) == Counter(tuple(r) for r in once.select(*columns).collect())
