@@ -266,7 +266,7 @@ def load_funding_rates(db: Tables, rate_feed: DataFrame) -> Load:
             ("rate_range", ~rate.between(-1, 1)),
             ("period", F.col("effective_to").isNotNull() & ~(F.col("effective_to") > F.col("effective_from"))),
         ],
-    )
+    ).checkpoint(eager=True)
     candidates = split.where(F.col("_rule").isNull()).select(
         "feed_id",
         "market_id",
@@ -276,7 +276,6 @@ def load_funding_rates(db: Tables, rate_feed: DataFrame) -> Load:
         "is_current",
         F.when(F.col("is_current"), F.col("market_id")).alias("_current_market"),
     )
-    candidates = candidates.checkpoint(eager=True)
     rates = db.funding_rates
     stored = (
         stored_in_range(rates, candidates, "effective_from")
@@ -324,14 +323,13 @@ def price_candidates(db: Tables, price_feed: DataFrame) -> DataFrame:
 
 def load_prices(db: Tables, price_feed: DataFrame, start: int | None = None) -> Load:
     """Quotes as price ticks, skipping (market_id, last_update) already stored or accepted."""
-    split = price_candidates(db, price_feed)
+    split = price_candidates(db, price_feed).checkpoint(eager=True)
     candidates = split.where(F.col("_rule").isNull()).select(
         "feed_id",
         "market_id",
         F.col("_price").cast("decimal(20,8)").alias("price"),
         F.col("_last_update").alias("last_update"),
     )
-    candidates = candidates.checkpoint(eager=True)
     stored = stored_in_range(db.market_prices, candidates, "last_update")
     accepted = accept_first(
         candidates,
