@@ -128,7 +128,7 @@ def check_foreign_keys(db: Tables) -> DataFrame:
     return _union(parts).distinct()
 
 
-def _table_violations(db: Tables, table: str) -> DataFrame:
+def table_violations(db: Tables, table: str) -> DataFrame:
     """Every not-null, check, reference and uniqueness violation of one table in one pass.
 
     References and repeated keys become flags through left joins against
@@ -175,7 +175,7 @@ def integrity_report(db: Tables) -> DataFrame:
         F.lit("one_current").alias("rule"),
         _key_string("market_id").alias("row_key"),
     )
-    return _union([_table_violations(db, t) for t in STORED] + [one_current]).distinct()
+    return _union([table_violations(db, t) for t in STORED] + [one_current]).distinct()
 
 
 def opportunity_audit(db: Tables) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spreadscope.operators import feeds, history, ingest, quality, refresh, state
+from spreadscope.operators import rows as row_loads
 from spreadscope.schema import ID_COLUMN, STORED
 from spreadscope.session import configure, scratch_dir
 from spreadscope.sources.tables import Tables, folder_tables
@@ -43,6 +44,34 @@ def keep_rejected(tx: Transaction, feed: str, rejected: DataFrame) -> None:
     tx.append(table, rejected.join(kept, [key, "step"], "left_anti"))
 
 
+# -- table creation and row loads ---------------------------------------------
+
+
+def create_tables(spark: SparkSession, root: str) -> Warehouse:
+    """A warehouse at ``root`` (a new folder) whose first version holds the six empty tables."""
+    configure(spark)
+    wh = Warehouse(spark, root)
+    with wh.transaction() as tx:
+        for name, schema in STORED.items():
+            tx.replace(name, spark.createDataFrame([], schema))
+    return wh
+
+
+def append_rows(tx: Transaction, table: str, batch: DataFrame) -> DataFrame:
+    """Append a batch that already has ids, all or nothing: any broken rule raises BatchRejected."""
+    violations = row_loads.batch_violations(tx.tables(), table, batch).checkpoint(eager=True)
+    if not violations.isEmpty():
+        sample = [tuple(r) for r in violations.limit(20).collect()]
+        raise row_loads.BatchRejected(table, sample)
+    return tx.append(table, batch)
+
+
+def load_dimensions(tx: Transaction, exchanges: DataFrame, tokens: DataFrame, order: list[str]) -> None:
+    """Venue and token rows, skipping any that collide on a unique key; first wins in ``order``."""
+    tx.append("exchanges", row_loads.insert_ignore(tx.tables(), "exchanges", exchanges, order))
+    tx.append("tokens", row_loads.insert_ignore(tx.tables(), "tokens", tokens, order))
+
+
 # -- refresh and report -------------------------------------------------------
 
 

@@ -358,3 +358,43 @@ def test_rate_stream_restarted_equals_one_fold(spark, sf001):
     columns = ["market_id", "rate_value", "effective_from", "effective_to", "is_current"]
     streamed = wh.read("funding_rates").join(touched, "market_id", "left_semi").select(*columns)
     assert Counter(tuple(r) for r in streamed.collect()) == Counter(tuple(r) for r in once.select(*columns).collect())
+
+
+def test_created_tables_and_row_loads(spark):
+    from spreadscope.operators import rows
+    from spreadscope.plans import loading
+
+    wh = loading.create_tables(spark, tempfile.mkdtemp(prefix="wh-"))
+    assert wh.version == 1
+    assert all(wh.read(name).count() == 0 for name in ("exchanges", "markets", "funding_rates"))
+
+    venues = spark.createDataFrame(
+        [(1, "Alpha", "ALPHA", None), (2, "Alpha", "ALP", None), (3, "Beta", "BETA", "https://b.example")],
+        "n long, name string, code string, api_url string",
+    )
+    tokens = spark.createDataFrame([(1, "BTC", "Bitcoin", "coin")], "n long, symbol string, name string, asset_type string")
+    with wh.transaction() as tx:
+        loading.load_dimensions(tx, venues, tokens, ["n"])
+    assert sorted((r.exchange_id, r.code) for r in wh.read("exchanges").collect()) == [(1, "ALPHA"), (2, "BETA")]
+
+    market = spark.createDataFrame([(1, 1, 1, "BTCUSDT", 8)], ALL_TABLES["markets"])
+    with wh.transaction() as tx:
+        loading.append_rows(tx, "markets", market)
+    # A made-up batch: an unknown venue and an interval outside the allowed set.
+    bad = spark.createDataFrame([(2, 9, 1, "BTC-PERP", 3)], ALL_TABLES["markets"])
+    with pytest.raises(rows.BatchRejected) as failure:
+        with wh.transaction() as tx:
+            loading.append_rows(tx, "markets", bad)
+    assert {v[1] for v in failure.value.violations} == {"fk(markets.exchange_id)", "funding_interval"}
+    assert wh.read("markets").count() == 1
+
+    rates = spark.createDataFrame(
+        [(1, 1, D("0.0001"), T0, None), (2, 1, D("0.0002"), T0 + dt.timedelta(hours=8), None)],
+        "n long, market_id long, rate_value decimal(9,6), effective_from timestamp, effective_to timestamp",
+    )
+    filled = rows.apply_defaults(rates, "funding_rates", T0)
+    with wh.transaction() as tx:
+        added = rows.insert_ignore(tx.tables(), "funding_rates", filled, ["n"])
+        tx.append("funding_rates", added)
+    kept = wh.read("funding_rates").collect()
+    assert [(r.funding_rate_id, r.rate_value, r.is_current) for r in kept] == [(1, D("0.000100"), True)]
