@@ -11,11 +11,12 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spreadscope.functions.joins import broadcast_if_small
 from spreadscope.functions.numeric import expected_profit_pct, price_spread_pct
+from spreadscope.functions.ordered import with_earlier_max, with_next
 from spreadscope.schema import (
     ASSET_TYPES,
     FOREIGN_KEYS,
@@ -213,15 +214,15 @@ def scd2_audit(db: Tables) -> DataFrame:
     Versions of one market are ordered by (effective_from, funding_rate_id);
     a version overlaps when any earlier one ends after it starts (an open
     end never ends), and leaves a gap when it ends before the next starts.
+    Both look across a market's whole history, computed per (market, day)
+    plus a per-market pass over day summaries, so no market sits in one task.
     """
-    order = Window.partitionBy("market_id").orderBy("effective_from", "funding_rate_id")
-    earlier = order.rowsBetween(Window.unboundedPreceding, -1)
+    order = ["effective_from", "funding_rate_id"]
     open_end = F.col("effective_to").isNull()
-    versions = db.funding_rates.select(
-        "funding_rate_id", "market_id", "effective_from", "effective_to", "is_current",
-        F.max(open_end.cast("int")).over(earlier).alias("_earlier_open"),
-        F.max("effective_to").over(earlier).alias("_earlier_end"),
-        F.lead("effective_from").over(order).alias("_next_from"),
+    base = db.funding_rates.select("funding_rate_id", "market_id", "effective_from", "effective_to", "is_current")
+    versions = with_earlier_max(
+        with_next(base, "market_id", order, "effective_from", "_next_from"),
+        "market_id", order, "effective_to", "_earlier_end", "_earlier_open",
     )
     is_current = F.col("is_current") == F.lit(True)
     rules = [
