@@ -398,3 +398,38 @@ def test_created_tables_and_row_loads(spark):
         tx.append("funding_rates", added)
     kept = wh.read("funding_rates").collect()
     assert [(r.funding_rate_id, r.rate_value, r.is_current) for r in kept] == [(1, D("0.000100"), True)]
+
+
+def test_listing_stream_does_not_depend_on_batching(spark, sf001):
+    from spreadscope.plans import loading
+    from spreadscope.sources.tables import folder_tables
+
+    feed = folder_tables(spark, sf001).listing_feed
+    whole = Warehouse(spark, tempfile.mkdtemp(prefix="wh-"), seed=sf001)
+    with whole.transaction() as tx:
+        once = {tuple(r) for r in loading.listing_ingest_in(tx, feed, streaming=True).collect()}
+
+    landing = tempfile.mkdtemp(prefix="landing-")
+    middle = feed.agg(F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY listing_id)")).first()[0]
+    feed.where(F.col("listing_id") <= middle).coalesce(1).write.parquet(f"{landing}/a")
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="wh-"), seed=sf001)
+    checkpoint = tempfile.mkdtemp(prefix="ckpt-")
+
+    def drain():
+        stream = streams.feed_stream(spark, f"{landing}/*", "listing_feed")
+        streams.start(stream, wh, "listings", streams.apply_listings, checkpoint).awaitTermination()
+
+    drain()
+    feed.where(F.col("listing_id") > middle).coalesce(1).write.parquet(f"{landing}/b")
+    drain()
+    wh.refresh()
+    db = wh.tables()
+    added = streams.added_rows(wh, "markets")
+    split = {
+        tuple(r)
+        for r in added.join(db.exchanges.select("exchange_id", F.col("code").alias("exchange_code")), "exchange_id")
+        .join(db.tokens.select("token_id", F.col("symbol").alias("token_symbol")), "token_id")
+        .select("exchange_code", "token_symbol", F.col("symbol").alias("market_symbol"), "funding_interval")
+        .collect()
+    }
+    assert split == once and once
