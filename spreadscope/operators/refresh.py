@@ -83,3 +83,25 @@ def opportunity_report(db: Tables) -> DataFrame:
         )
         .orderBy(F.col("expected_profit_pct").desc(), "arbitrage_id")
     )
+
+
+def opportunity_summary(db: Tables) -> DataFrame:
+    """Per run time and leg-1 token: saved opportunities, best and worst expected profit.
+
+    Opportunities whose leg-1 market or token does not resolve are left out,
+    as in the report.  The grouping is a partial aggregate, so runs or tokens
+    with many saved pairs are reduced before the shuffle.
+    """
+    tokens = db.markets.select(F.col("market_id").alias("market1_id"), "token_id").join(
+        db.tokens.select("token_id", F.col("symbol").alias("token")), "token_id"
+    )
+    return (
+        db.arbitrage_opportunities.join(tokens, "market1_id")
+        .groupBy("calculated_at", "token")
+        .agg(
+            F.count(F.lit(1)).cast("bigint").alias("opportunities"),
+            F.max("expected_profit_pct").alias("best_profit_pct"),
+            F.min("expected_profit_pct").alias("worst_profit_pct"),
+        )
+        .orderBy(F.col("calculated_at").desc(), F.col("best_profit_pct").desc(), "token")
+    )

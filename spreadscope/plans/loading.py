@@ -93,6 +93,11 @@ def run_opportunity_report(spark: SparkSession, folder: str) -> DataFrame:
     return refresh.opportunity_report(folder_tables(spark, folder))
 
 
+def run_opportunity_summary(spark: SparkSession, folder: str) -> DataFrame:
+    configure(spark)
+    return refresh.opportunity_summary(folder_tables(spark, folder))
+
+
 def run_refresh_and_report(spark: SparkSession, folder: str) -> DataFrame:
     wh = open_warehouse(spark, folder, "refresh-report")
     with wh.transaction() as tx:
