@@ -74,7 +74,7 @@ def check_unique(db: Tables) -> DataFrame:
             df = db[table].where(reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols]))
             repeated = df.groupBy(*cols).count().where(F.col("count") > 1).drop("count")
             parts.append(
-                df.join(repeated, cols, "left_semi").select(
+                df.join(broadcast_if_small(repeated), cols, "left_semi").select(
                     F.lit(table).alias("table_name"),
                     F.lit(rule).alias("rule"),
                     _key_string(first).alias("row_key"),
@@ -118,7 +118,7 @@ def check_foreign_keys(db: Tables) -> DataFrame:
     parts = []
     for child, column, parent, parent_column in FOREIGN_KEYS:
         parents = db[parent].select(F.col(parent_column).alias(column)).where(F.col(column).isNotNull())
-        orphans = db[child].where(F.col(column).isNotNull()).join(parents, column, "left_anti")
+        orphans = db[child].where(F.col(column).isNotNull()).join(broadcast_if_small(parents), column, "left_anti")
         parts.append(
             orphans.select(
                 F.lit(child).alias("table_name"),
@@ -244,12 +244,16 @@ def cascade_delete(
     """Remove venues and tokens and every row that depends on them.
 
     Markets of a removed venue or token go, then their rates and prices and
-    every opportunity with either leg among them.  Rows that were orphans
+    every opportunity with either leg among them.  The removed ids are
+    materialised once and broadcast when their count allows, so the large
+    tables are filtered in place rather than shuffled.  Rows that were orphans
     already stay.  Returns the reduced tables and the removed (table, id) rows.
     """
     gone_venues = db.exchanges.where(F.col("code").isin(list(venue_codes))).select("exchange_id")
     gone_tokens = db.tokens.where(F.col("symbol").isin(list(token_symbols))).select("token_id")
-    gone_markets = (
+    gone_venues = broadcast_if_small(gone_venues)
+    gone_tokens = broadcast_if_small(gone_tokens)
+    gone_markets = broadcast_if_small(
         db.markets.join(gone_venues, "exchange_id", "left_semi")
         .unionByName(db.markets.join(gone_tokens, "token_id", "left_semi"))
         .select("market_id")
