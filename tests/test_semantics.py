@@ -193,3 +193,22 @@ def test_one_pass_report_equals_the_separate_checks(spark, folder_name):
     want = {tuple(r) for r in separate.collect()} | one_current
     got = [tuple(r) for r in quality.integrity_report(db).collect()]
     assert len(got) == len(set(got)) and set(got) == want
+
+
+def test_load_range_reaches_the_parquet_scan(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from spreadscope.operators.ingest import stored_in_range
+    from spreadscope.sources.tables import folder_tables
+
+    db = folder_tables(spark, sf001)
+    batch = db.price_feed.select(F.col("sent_at").alias("last_update"))
+    plan = stored_in_range(db.market_prices, batch, "last_update")._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(last_update" in plan and "LessThanOrEqual" in plan
+
+
+def test_pair_legs_share_one_shuffle(spark, sf001):
+    df = analytics.run_ranked_opportunities(spark, sf001)
+    df.collect()
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "ReusedExchange" in plan
