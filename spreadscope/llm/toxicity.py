@@ -92,10 +92,10 @@ def learn_toxicity(
     return Classifier(grams, weights * ratios, intercept)
 
 
-def score_toxicity(documents: DataFrame, model: Classifier, text: str = "text") -> DataFrame:
-    """All columns of ``documents`` and ``toxicity``, the estimated chance that the text is toxic."""
-    names = documents.columns
-    schema = documents.select(*names, F.lit(0.0).alias("toxicity")).schema
+def score_toxicity(documents: DataFrame, model: Classifier, text: str = "text", into: str = "toxicity") -> DataFrame:
+    """All columns of ``documents`` and the estimated chance that the text is toxic."""
+    names = [c for c in documents.columns if c != into]
+    schema = documents.select(*names, F.lit(0.0).alias(into)).schema
 
     def score(batches):
         table = _table(model.grams)
@@ -107,7 +107,7 @@ def score_toxicity(documents: DataFrame, model: Classifier, text: str = "text")
                 sums.append(np.bincount(owner, weights, minlength=part.num_rows))
             total = np.concatenate(sums) if sums else np.zeros(0)
             chance = 1 / (1 + np.exp(-np.clip(total + model.intercept, -50, 50)))
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(chance, pa.float64())], [*names, "toxicity"])
+            yield pa.RecordBatch.from_arrays([*(batch[c] for c in names), pa.array(chance, pa.float64())], [*names, into])
 
     return documents.mapInArrow(score, schema)
 

@@ -131,9 +131,7 @@ def find_words(texts: pa.Array, lower: bool = False) -> Words:
 
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Hashes of byte ranges; equal bytes give equal hashes wherever they stand."""
-    up, down = _byte_powers.upto(len(data) + 1)
-    sums = np.zeros(len(data) + 1, U64)
-    np.cumsum(_BYTE_CODE[data] * up[:-1], out=sums[1:])
+    sums, down = hash_sums(data)
     return mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(U64))
 
 
@@ -156,9 +154,15 @@ def distinct(values: np.ndarray) -> np.ndarray:
     return values[fresh]
 
 
-def byte_grams(data: np.ndarray, sizes: tuple[int, ...], bits: int) -> list[np.ndarray]:
-    """For each size, a hash of ``bits`` bits of the n-gram that starts at every byte."""
+def hash_sums(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sums s and factors f so that (s[b] - s[a]) * f[a] is a hash of data[a:b]."""
     up, down = _byte_powers.upto(len(data) + 1)
     sums = np.zeros(len(data) + 1, U64)
     np.cumsum(_BYTE_CODE[data] * up[:-1], out=sums[1:])
+    return sums, down
+
+
+def byte_grams(data: np.ndarray, sizes: tuple[int, ...], bits: int) -> list[np.ndarray]:
+    """For each size, a hash of ``bits`` bits of the n-gram that starts at every byte."""
+    sums, down = hash_sums(data)
     return [((sums[n:] - sums[:-n]) * down[: len(data) + 1 - n] >> U64(64 - bits)).view(np.int64) for n in sizes]
