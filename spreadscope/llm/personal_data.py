@@ -66,9 +66,10 @@ def mask_personal_data(documents: DataFrame, text: str = "text") -> DataFrame:
     """The same table with every span in ``text`` replaced by its kind, such as <email>."""
     spans = "personal_data_spans"
     found = find_personal_data(documents, text, spans)
+    columns = documents.columns
 
     def mask(batches):
-        at = documents.columns.index(text)
+        at = columns.index(text)
         for batch in batches:
             texts = []
             for value, own in zip(batch[text], batch[spans].to_pylist(), strict=True):
@@ -78,7 +79,7 @@ def mask_personal_data(documents: DataFrame, text: str = "text") -> DataFrame:
                         parts += [value[last : span["begin"]], f"<{span['kind']}>"]
                     last = max(last, span["end"])
                 texts.append("".join([*parts, value[last:]]) if own else value)
-            yield batch.set_column(at, text, pa.array(texts, pa.string())).select(documents.columns)
+            yield batch.set_column(at, text, pa.array(texts, pa.string())).select(columns)
 
     return found.mapInArrow(mask, documents.schema)
 
