@@ -25,6 +25,7 @@ BITS = 22
 SIZES = (5, 6, 7, 8)
 BLOCKS = 1024
 SAMPLE_ROWS = 60_000
+PART_BYTES = 1_000_000  # texts worked on at once; each byte starts several n-grams
 
 
 @dataclass
@@ -56,7 +57,7 @@ def learn_toxicity(
     def spread(batches):
         counts = np.zeros((2, 1 << BITS), np.int32)
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", PART_BYTES):
                 owner, grams = _grams(part["text"], None)
                 toxic = part["toxic"].to_numpy()[owner]
                 for k in (0, 1):
@@ -81,7 +82,7 @@ def learn_toxicity(
 
     def present(batches):
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", PART_BYTES):
                 owner, found = _grams(part["text"], _table(grams))
                 own = np.split(np.searchsorted(grams, found), np.searchsorted(owner, np.arange(1, part.num_rows)))
                 yield pa.RecordBatch.from_arrays([pa.array(part["toxic"].to_numpy(), pa.int32()), pa.array([x.astype(np.int32).tobytes() for x in own], pa.binary())], ["toxic", "features"])
@@ -101,7 +102,7 @@ def score_toxicity(documents: DataFrame, model: Classifier, text: str = "text",
         table = _table(model.grams)
         for batch in batches:
             sums = []
-            for part in slices(batch, text):
+            for part in slices(batch, text, PART_BYTES):
                 owner, found = _grams(part[text], table)
                 weights = model.weights[np.searchsorted(model.grams, found)] if len(found) else np.zeros(0)
                 sums.append(np.bincount(owner, weights, minlength=part.num_rows))
