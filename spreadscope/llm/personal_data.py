@@ -255,14 +255,22 @@ def _viterbi(lines: list[list[str]], model: _Tagger) -> list[np.ndarray]:
 
 def _spans(text: str, words: list[re.Match], tags: np.ndarray, base: list[tuple]) -> list[tuple[int, int, int]]:
     spans = []
+    covered = [any(x < w.end() and w.start() < y for _, x, y in base) for w in words]
+    tags = np.where(covered, 0, tags)
     for a, b in np.flatnonzero(np.diff(tags, prepend=-1, append=-1)).repeat(2)[1:-1].reshape(-1, 2):
         if not tags[a]:
             continue
+        while tags[a] > 1 and a < b and not any(c.isdigit() for c in words[a][0]):
+            a += 1
+        while tags[b - 1] > 1 and a < b and not any(c.isdigit() for c in words[b - 1][0]):
+            b -= 1
+        if a == b:
+            continue
         begin, end = words[a].start(), words[b - 1].end()
         while end > begin and text[end - 1] in ".,;:!?\"'#*$&%|":
             end -= 1
         while begin < end and text[begin] in ",;:\"'|":
             begin += 1
-        if any(c.isdigit() or c == "@" for c in text[begin:end]) and not any(x < end and begin < y for _, x, y in base):
+        if any(c.isdigit() or c == "@" for c in text[begin:end]):
             spans.append((int(tags[a]) - 1, begin, end))
     return spans

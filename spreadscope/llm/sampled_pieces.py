@@ -169,7 +169,8 @@ class _Lattice:
 
         end = at + word[at] + size  # nodes: one more than bytes for each word
         depth = at - begin[word[at]] + size
-        order = np.argsort(depth * (len(text) + len(sizes) + 1) + end)
+        # Pieces of one end are ordered by size, so that draws do not depend on the other words.
+        order = np.argsort((depth * (len(text) + len(sizes) + 1) + end) * 64 + size)
         self.ids, self.size, end, chance, depth = ids[order], size[order], end[order], chance[order], depth[order]
         before = end - self.size
         reach = np.full(len(text) + len(sizes), -np.inf)
@@ -185,12 +186,15 @@ class _Lattice:
             total = np.add.reduceat(chances, heads)
             with np.errstate(divide="ignore"):
                 reach[end[a:b][heads]] = top + np.log(total)
-            running = np.cumsum(chances / np.maximum(total, 1e-300)[group])
-            share[a:b] = running - np.concatenate(([0], running))[heads][group]
-        order = np.argsort(end + np.minimum(share, 0.999999))  # by node, then by share
+            share[a:b] = chances / np.maximum(total, 1e-300)[group]
+        order = np.argsort(end * 64 + self.size)
         self.ids, self.size, end = self.ids[order], self.size[order], end[order]
         self.share = share[order]
         self.heads = np.searchsorted(end, np.arange(len(text) + len(sizes) + 1))
+        ways = np.diff(self.heads)
+        for rank in range(1, ways.max(initial=0)):
+            at = self.heads[:-1][ways > rank] + rank
+            self.share[at] += self.share[at - 1]
 
     def step(self, word: np.ndarray, left: np.ndarray, draw: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Draw the piece that ends ``left`` bytes into each word; returns it and its start."""
