@@ -19,9 +19,6 @@ from pyspark.sql import functions as F
 PRICE_UNITS = Decimal(100_000_000)  # one price unit is 1e-8
 RATE_UNITS = Decimal(1_000_000)  # one rate unit is 1e-6
 MICRO = Decimal("0.000001")  # one reported unit is 1e-6
-# Past this many reported units the integral path would overflow a long;
-# such spreads (beyond 9e12 percent) fall back to plain decimal division.
-_LONG_SAFE = 9.0e18
 
 
 def round_half_away(value: Column, scale: int) -> Column:
@@ -39,35 +36,33 @@ def rate_units(rate: Column) -> Column:
     return (rate * F.lit(RATE_UNITS)).cast("decimal(16,0)")
 
 
+def _quotient(numerator: Column, denominator: Column) -> Column:
+    """numerator / denominator without its fraction, for integer decimals of any size."""
+    # The remainder leaves a division without a fraction, which decimals give exactly.
+    return ((numerator - numerator % denominator) / denominator).cast("decimal(31,0)")
+
+
 def _integral(numerator: Column, denominator: Column) -> Column:
     """round_half_away(numerator / denominator) for integer decimals and denominator > 0."""
-    twice_den = denominator * F.lit(2)
-    magnitude = F.call_function("div", F.abs(numerator) * F.lit(2) + denominator, twice_den)
-    return F.signum(numerator).cast("long") * magnitude
+    magnitude = _quotient(F.abs(numerator) * F.lit(2) + denominator, denominator * F.lit(2))
+    return F.when(numerator < 0, -magnitude).otherwise(magnitude)
 
 
 def _micro(units: Column) -> Column:
-    """A long count of 1e-6 units as decimal(38,6)."""
-    return (units.cast("decimal(20,0)") * F.lit(MICRO)).cast("decimal(38,6)")
-
-
-def _fits(numerator: Column, denominator: Column) -> Column:
-    return F.abs(numerator).cast("double") < denominator.cast("double") * F.lit(_LONG_SAFE)
+    """A count of 1e-6 units as decimal(38,6)."""
+    return (units.cast("decimal(31,0)") * F.lit(MICRO)).cast("decimal(38,6)")
 
 
-def _pct_fallback(price1: Column, price2: Column) -> Column:
-    return round_half_away((price2 - price1) / price1 * F.lit(100), 6).cast("decimal(38,6)")
-
-
-def _profit_fallback(rate1: Column, rate2: Column, price1: Column, price2: Column) -> Column:
-    approx = (rate2 - rate1) * F.lit(100) - F.abs((price2 - price1) / price1 * F.lit(100))
-    return round_half_away(approx, 6).cast("decimal(38,6)")
+def pct_from_units(a: Column, b: Column) -> Column:
+    """(b - a) / a * 100 rounded half away to 6 places, from prices in 1e-8 units."""
+    return _micro(_integral((b - a) * F.lit(PRICE_UNITS), a))
 
 
-def pct_from_units(a: Column, b: Column, fallback: Column) -> Column:
-    """(b - a) / a * 100 rounded half away to 6 places, from prices in 1e-8 units."""
-    num = (b - a) * F.lit(PRICE_UNITS)
-    return F.when(_fits(num, a), _micro(_integral(num, a))).otherwise(fallback)
+def exact_order(numerator: Column, denominator: Column) -> Column:
+    """Sorts as numerator / denominator, down to 17 places: whole part, then further digits."""
+    rest = F.pmod(numerator, denominator)
+    whole = _quotient(numerator - rest, denominator)
+    return F.struct(whole.alias("whole"), _quotient(rest * F.lit(Decimal(10**17)), denominator).alias("places"))
 
 
 def profit_units(a: Column, b: Column, g: Column) -> Column:
@@ -79,42 +74,38 @@ def profit_units(a: Column, b: Column, g: Column) -> Column:
     return g * F.lit(100) * a - F.abs(b - a) * F.lit(PRICE_UNITS)
 
 
-def profit_from_units(a: Column, b: Column, g: Column, fallback: Column) -> Column:
-    num = profit_units(a, b, g)
-    return F.when(_fits(num, a), _micro(_integral(num, a))).otherwise(fallback)
+def profit_from_units(a: Column, b: Column, g: Column) -> Column:
+    return _micro(_integral(profit_units(a, b, g), a))
 
 
 def price_spread_pct(price1: Column, price2: Column) -> Column:
     """(p2 - p1) / p1 * 100, exact, rounded half away from zero to 6 places."""
-    return pct_from_units(price_units(price1), price_units(price2), _pct_fallback(price1, price2))
+    return pct_from_units(price_units(price1), price_units(price2))
 
 
-def price_spread_ratio(price1: Column, price2: Column) -> Column:
-    """(p2 - p1) / p1 at Spark's decimal precision; used only to order rows."""
-    return (price2 - price1) / price1
+def price_gap_order(price1: Column, price2: Column) -> Column:
+    """Sorts as |(p2 - p1) / p1|, unrounded."""
+    a = price_units(price1)
+    return exact_order(F.abs(price_units(price2) - a) * F.lit(PRICE_UNITS), a)
 
 
 def expected_profit_pct(rate1: Column, rate2: Column, price1: Column, price2: Column) -> Column:
     """(r2 - r1) * 100 - |(p2 - p1) / p1 * 100|, exact, rounded half away to 6 places."""
-    return profit_from_units(
-        price_units(price1),
-        price_units(price2),
-        rate_units(rate2 - rate1),
-        _profit_fallback(rate1, rate2, price1, price2),
-    )
+    return profit_from_units(price_units(price1), price_units(price2), rate_units(rate2 - rate1))
 
 
-def scored_columns(rate1: Column, rate2: Column, price1: Column, price2: Column) -> dict[str, Column]:
-    """Spread, profit and profitability of a pair whose exact terms are columns _a, _b, _g.
+def scored_columns() -> dict[str, Column]:
+    """Spread, profit, profitability and profit order of a pair whose exact terms are columns _a, _b, _g.
 
     Callers first add ``exact_terms`` as columns, so each term is computed
     once per row and the expressions stay small.
     """
     a, b, g = F.col("_a"), F.col("_b"), F.col("_g")
     return {
-        "price_spread_pct": pct_from_units(a, b, _pct_fallback(price1, price2)),
-        "expected_profit_pct": profit_from_units(a, b, g, _profit_fallback(rate1, rate2, price1, price2)),
+        "price_spread_pct": pct_from_units(a, b),
+        "expected_profit_pct": profit_from_units(a, b, g),
         "_profitable": profit_units(a, b, g) > F.lit(0),
+        "_profit_key": exact_order(profit_units(a, b, g), a),
     }
 
 

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from spreadscope.functions.numeric import (
     exact_terms,
+    price_gap_order,
     price_spread_pct,
-    price_spread_ratio,
     scored_columns,
 )
 
@@ -96,7 +96,7 @@ def order_funding_pairs(pairs: DataFrame) -> DataFrame:
 def price_spread_pairs(prices: DataFrame, by: list[str] | None = None) -> DataFrame:
     """Unordered same-token pairs, leg 1 = smaller market_id, with the signed % gap.
 
-    Carries ``_abs_ratio``, the unrounded |ratio|, for ordering.
+    Carries ``_abs_ratio``, which sorts by the unrounded |ratio|.
     """
     pairs = same_token_pairs(
         prices, ["price"], lambda c: c("market_id1") < c("market_id2"), by
@@ -112,7 +112,7 @@ def price_spread_pairs(prices: DataFrame, by: list[str] | None = None) -> DataFr
         p1.alias("price1"),
         p2.alias("price2"),
         price_spread_pct(p1, p2).alias("price_spread_pct"),
-        F.abs(price_spread_ratio(p1, p2)).alias("_abs_ratio"),
+        price_gap_order(p1, p2).alias("_abs_ratio"),
     )
 
 
@@ -125,8 +125,8 @@ def order_price_pairs(pairs: DataFrame) -> DataFrame:
 def scored_pairs(state: DataFrame, by: list[str] | None = None) -> DataFrame:
     """Directed same-token pairs with rate2 > rate1 (leg 1 is long), scored exactly.
 
-    Adds ``_profitable`` (unrounded profit > 0) and ``_profit_key`` (profit at
-    Spark precision, used only to order rows); percentages are rounded half
+    Adds ``_profitable`` (unrounded profit > 0) and ``_profit_key`` (sorts by
+    unrounded profit); percentages are rounded half
     away from zero to 6 places from the exact values.
     """
     pairs = same_token_pairs(
@@ -137,8 +137,7 @@ def scored_pairs(state: DataFrame, by: list[str] | None = None) -> DataFrame:
     )
     r1, r2 = F.col("rate_value1"), F.col("rate_value2")
     p1, p2 = F.col("price1"), F.col("price2")
-    approx_profit = (r2 - r1) * F.lit(100) - F.abs((p2 - p1) / p1 * F.lit(100))
-    scores = scored_columns(r1, r2, p1, p2)
+    scores = scored_columns()
     return pairs.select("*", *exact_terms(r1, r2, p1, p2)).select(
         *(by or []),
         "token",
@@ -152,7 +151,6 @@ def scored_pairs(state: DataFrame, by: list[str] | None = None) -> DataFrame:
         p2.alias("price2"),
         (r2 - r1).cast("decimal(10,6)").alias("funding_spread"),
         *[column.alias(name) for name, column in scores.items()],
-        approx_profit.alias("_profit_key"),
     )
 
 

@@ -53,7 +53,7 @@ def venues(events: DataFrame) -> DataFrame:
 def events_market_state(events: DataFrame) -> DataFrame:
     """(market_id, exchange, token, rate_value, price) per market with an event."""
     usable = usable_events(events)
-    listed = usable.join(F.broadcast(venues(usable)), "event_type").where(
+    listed = usable.join(venues(usable), "event_type").where(
         F.col("exchange") != F.lit(EXCLUDED_VENUE)
     )
     last = top_per_key(
@@ -61,11 +61,12 @@ def events_market_state(events: DataFrame) -> DataFrame:
         ["exchange_id", "user_id"],
         ["ts", "event_id"],
     )
+    user = F.col("user_id").cast("string")
     value = F.round(F.col("value").cast("decimal(20,6)"), 2)
     return last.select(
         ((F.col("exchange_id") - 1) * F.lit(MARKET_STRIDE) + F.col("user_id") + 1).cast("bigint").alias("market_id"),
         "exchange",
-        F.concat(F.lit("T"), F.lpad(F.col("user_id").cast("string"), 6, "0")).alias("token"),
+        F.concat(F.lit("T"), F.lpad(user, F.greatest(F.length(user), F.lit(6)), F.lit("0"))).alias("token"),
         ((F.col("k") - 50) * F.lit(Decimal("0.00001"))).cast("decimal(9,6)").alias("rate_value"),
         (F.lit(100) + F.pmod(F.col("user_id"), F.lit(50)) + F.lit(Decimal("0.001")) * value)
         .cast("decimal(20,8)")

@@ -36,16 +36,21 @@ def check_schema(name: str, found: T.StructType, declared: T.StructType) -> None
 def read_table(spark: SparkSession, path: str | list[str], name: str) -> DataFrame:
     """Read one table, failing unless its files carry the declared columns and types.
 
-    The file footers give the schema; when it matches, the same DataFrame is
-    returned, so the check costs no second listing of the files.
+    Spark merges the schemas of all file footers in a distributed job, so a file
+    with other columns or types is found too.
     """
     declared = ALL_TABLES[name]
     paths = [path] if isinstance(path, str) else list(path)
     if not paths:
         return spark.createDataFrame([], declared)
-    df = spark.read.parquet(*paths)
-    check_schema(name, df.schema, declared)
-    return df
+    try:
+        found = spark.read.option("mergeSchema", True).parquet(*paths).schema
+    except Exception as err:  # Spark cannot merge files whose types differ
+        if "CANNOT_MERGE" not in str(err):
+            raise
+        raise SchemaMismatch(f"{name}: its files hold different types") from err
+    check_schema(name, found, declared)
+    return spark.read.schema(found).parquet(*paths)
 
 
 class Tables(Mapping):
@@ -64,6 +69,7 @@ class Tables(Mapping):
         self._loader = loader
         self._cache: dict[str, DataFrame] = dict(overrides or {})
         self._id_marks = id_marks
+        self._given = set(self._cache)  # frames that may not be what is stored
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._cache:
@@ -88,8 +94,9 @@ class Tables(Mapping):
 
     def replace(self, **frames: DataFrame) -> "Tables":
         """A bundle that returns the given frames in place of some tables."""
-        merged = {**self._cache, **frames}
-        return Tables(self._loader, merged)
+        merged = Tables(self._loader, {**self._cache, **frames}, self._id_marks)
+        merged._given = self._given | set(frames)
+        return merged
 
     def max_id(self, name: str) -> int:
         """The largest id stored in ``name`` (0 when empty).
@@ -97,7 +104,7 @@ class Tables(Mapping):
         A warehouse keeps this as a high-water mark updated on every append,
         so no scan is needed; otherwise the id column is aggregated once.
         """
-        if self._id_marks is not None and name not in self._cache:
+        if self._id_marks is not None and name not in self._given:
             mark = self._id_marks(name)
             if mark is not None:
                 return mark

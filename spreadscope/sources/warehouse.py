@@ -90,17 +90,7 @@ class Warehouse:
 
     def refresh(self) -> None:
         """Load the newest published manifest (or the seed when there is none)."""
-        try:
-            log = self.spark.read.schema(
-                T.StructType(MANIFEST_SCHEMA.fields + [T.StructField("version", T.IntegerType())])
-            ).parquet(self._manifest_dir)
-            # Only the partition column is needed, so this reads file footers, not rows;
-            # the filter below then prunes to the newest version's single file.
-            newest = log.agg(F.max("version")).first()[0]
-        except Exception as err:  # no manifest written yet
-            if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-                raise
-            newest = None
+        newest = self._newest()
         self._tables, self._markers = {}, {}
         if newest is None:
             self._version = 0
@@ -108,14 +98,24 @@ class Warehouse:
                 self._tables = {name: [f"{self.seed}/{name}.parquet"] for name in ALL_TABLES}
             return
         self._version = newest
-        for kind, name, value in log.where(F.col("version") == newest).select(
-            "kind", "name", "value"
-        ).collect():
+        manifest = self.spark.read.schema(MANIFEST_SCHEMA).parquet(f"{self._manifest_dir}/version={newest}")
+        for kind, name, value in manifest.select("kind", "name", "value").collect():
             if kind == "table":
                 self._tables[name] = json.loads(value)
             else:
                 self._markers[name] = value
 
+    def _newest(self) -> int | None:
+        """The highest version with a written manifest; empty folders do not count."""
+        log = T.StructType(MANIFEST_SCHEMA.fields + [T.StructField("version", T.IntegerType())])
+        try:
+            # Only the partition column is needed, so this reads file footers, not rows.
+            return self.spark.read.schema(log).parquet(self._manifest_dir).agg(F.max("version")).first()[0]
+        except Exception as err:  # no manifest written yet
+            if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
+                raise
+            return None
+
     @property
     def version(self) -> int:
         return self._version or 0
@@ -143,11 +143,14 @@ class Warehouse:
         return self.spark.read.schema(schema).parquet(*paths)
 
     def tables(self) -> Tables:
-        return Tables(self.read, id_marks=self._id_mark)
+        """The tables as they are stored now; later commits do not change them."""
+        paths, markers = {n: list(p) for n, p in self._tables.items()}, dict(self._markers)
 
-    def _id_mark(self, name: str) -> int | None:
-        value = self._markers.get(f"max_id:{name}")
-        return None if value is None else int(value)
+        def id_mark(name: str) -> int | None:
+            value = markers.get(f"max_id:{name}")
+            return None if value is None else int(value)
+
+        return Tables(lambda name: self.read(name, paths.get(name, [])), id_marks=id_mark)
 
     def transaction(self) -> "Transaction":
         return Transaction(self)
@@ -165,7 +168,8 @@ class Warehouse:
                 out = out.sortWithinPartitions(*order)
             out.write.mode("errorifexists").parquet(path)
             return [path]
-        out = out.withColumn(MONTH_DIR, month_of(MONTHLY[name])).sortWithinPartitions(MONTH_DIR, *order)
+        # Rebalancing brings the rows of a month together and still splits large months.
+        out = out.withColumn(MONTH_DIR, month_of(MONTHLY[name])).hint("rebalance", MONTH_DIR).sortWithinPartitions(MONTH_DIR, *order)
         out.write.mode("errorifexists").partitionBy(MONTH_DIR).parquet(path)
         listing = self.spark.read.schema(
             T.StructType(schema.fields + [T.StructField(MONTH_DIR, T.StringType())])
@@ -177,15 +181,17 @@ class Warehouse:
         version = self.version + 1
         rows = [("table", n, json.dumps(p)) for n, p in sorted(tables.items())]
         rows += [("marker", n, v) for n, v in sorted(markers.items())]
-        target = f"{self._manifest_dir}/version={version}"
-        try:
-            self.spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1).write.mode(
-                "errorifexists"
-            ).parquet(target)
-        except Exception as err:
-            if "already exists" in str(err) or "PATH_ALREADY_EXISTS" in str(err):
-                raise CommitConflict(f"manifest version {version} exists") from err
-            raise
+        manifest = self.spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1)
+        while True:
+            try:
+                manifest.write.mode("errorifexists").parquet(f"{self._manifest_dir}/version={version}")
+                break
+            except Exception as err:
+                if "already exists" not in str(err) and "PATH_ALREADY_EXISTS" not in str(err):
+                    raise
+                if (self._newest() or 0) >= version:
+                    raise CommitConflict(f"manifest version {version} exists") from err
+            version += 1  # a job that stopped while publishing left an empty folder
         self._version = version
         self._tables = {n: list(p) for n, p in tables.items()}
         self._markers = dict(markers)

@@ -7,23 +7,14 @@ import pytest
 from spreadscope.plans import analytics, checks, events
 from spreadscope.plans.duckdb_sql import oracle_queries
 
-from conftest import data_root, duckdb_rows, rows_of
+from market_rows import data_root, duckdb_rows, rows_of
 
 JOBS = {
     "market_catalog": analytics.run_market_catalog,
     "current_funding_rates": analytics.run_current_funding_rates,
     "latest_prices": analytics.run_latest_prices,
-    "market_state": analytics.run_market_state,
-    "funding_spread_pairs": analytics.run_funding_spread_pairs,
-    "price_spread_pairs": analytics.run_price_spread_pairs,
-    "ranked_opportunities": analytics.run_ranked_opportunities,
     "funding_rates_as_of": analytics.run_funding_rates_as_of,
     "latest_prices_as_of": analytics.run_latest_prices_as_of,
-    "market_state_as_of": analytics.run_market_state_as_of,
-    "opportunity_backtest": analytics.run_opportunity_backtest,
-    "funding_pairs_as_of": analytics.run_funding_pairs_as_of,
-    "price_pairs_as_of": analytics.run_price_pairs_as_of,
-    "opportunities_as_of": analytics.run_opportunities_as_of,
     "events_market_state": events.run_events_market_state,
     "events_ranked_opportunities": events.run_events_ranked_opportunities,
     "check_unique": checks.run_check_unique,

@@ -15,7 +15,7 @@ import pytest
 
 from spreadscope.plans import loading
 
-from conftest import data_root
+from market_rows import data_root
 
 
 @pytest.fixture(params=["sf0.01", "odd"])

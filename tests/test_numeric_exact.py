@@ -43,7 +43,7 @@ def test_rounded_spread_and_profit_are_exact(spark):
     rows = _pairs()
     df = spark.createDataFrame(rows, "r1 decimal(9,6), r2 decimal(9,6), p1 decimal(20,8), p2 decimal(20,8)")
     r1, r2, p1, p2 = F.col("r1"), F.col("r2"), F.col("p1"), F.col("p2")
-    scores = scored_columns(r1, r2, p1, p2)
+    scores = scored_columns()
     got = df.select("*", *exact_terms(r1, r2, p1, p2)).select(
         "r1", "r2", "p1", "p2",
         price_spread_pct(p1, p2).alias("pct"),

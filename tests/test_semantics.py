@@ -10,7 +10,7 @@ import pytest
 from spreadscope.operators import pairs, refresh, state
 from spreadscope.plans import analytics
 
-from conftest import make_db
+from market_rows import make_db
 
 T0 = dt.datetime(2024, 2, 1)
 
@@ -177,7 +177,7 @@ def test_sql_views_answer_like_the_dataframe_jobs(spark, sf001):
 
 @pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
 def test_one_pass_report_equals_the_separate_checks(spark, folder_name):
-    from conftest import data_root
+    from market_rows import data_root
 
     from spreadscope.operators import quality
     from spreadscope.sources.tables import folder_tables

@@ -17,7 +17,7 @@ from spreadscope.sources.tables import SchemaMismatch, read_table
 from spreadscope.sources.warehouse import Warehouse
 from spreadscope.streaming import feeds as streams
 
-from conftest import make_db
+from market_rows import make_db
 
 T0 = dt.datetime(2026, 5, 28, 12, 0)
 
@@ -433,3 +433,44 @@ def test_listing_stream_does_not_depend_on_batching(spark, sf001):
         .collect()
     }
     assert split == once and once
+
+
+def test_commit_moves_past_a_stopped_one(spark, sf001):
+    import os
+
+    from spreadscope.session import scratch_dir
+    from spreadscope.sources.warehouse import Warehouse
+
+    root = scratch_dir(spark, "stopped")
+    wh = Warehouse(spark, root, sf001)
+    venues = wh.tables().exchanges
+    stored = venues.count()
+    local = root.removeprefix("file:")
+    os.makedirs(f"{local}/_manifest/version=1/_temporary")  # what a job that stopped while publishing leaves
+    with wh.transaction() as tx:
+        tx.append("exchanges", venues.limit(2))
+    assert Warehouse(spark, root, sf001).tables().exchanges.count() == stored + 2
+    assert Warehouse(spark, root, sf001).version == 2
+
+
+def test_data_load_counts_what_was_stored_before(spark, sf001):
+    from spreadscope.plans.loading import run_market_data_load
+    from spreadscope.sources.tables import folder_tables
+
+    db = folder_tables(spark, sf001)
+    counts = {r.table_name: r for r in run_market_data_load(spark, sf001).collect()}
+    assert all(r.rows_before == db[name].count() for name, r in counts.items())
+    assert counts["market_prices"].rows_added > 0
+
+
+def test_files_with_other_types_are_an_error(spark):
+    import pytest
+
+    from spreadscope.session import scratch_dir
+    from spreadscope.sources.tables import SchemaMismatch, read_table
+
+    folder = scratch_dir(spark, "mixed")
+    spark.sql("select 1L token_id, 'A' symbol, 'a' name, 'coin' asset_type").write.parquet(folder)
+    spark.sql("select 2 token_id, 'B' sign, 'b' name, 'coin' asset_type").write.mode("append").parquet(folder)
+    with pytest.raises(SchemaMismatch):
+        read_table(spark, folder, "tokens")
