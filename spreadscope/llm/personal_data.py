@@ -132,7 +132,7 @@ def _stretches(text: str) -> list[tuple[int, int]]:
 def _traits(word: str) -> tuple[str, ...]:
     """Features of one word: its shape, its count of digits, and the word itself if it is short."""
     word = word[:64]
-    shape = re.sub(r"[^\W\d_]+", "a", re.sub(r"[0-9]+", "0", word))
+    shape = re.sub(r"[^\W\d_]+", "a", re.sub(r"[0-9]+", "0", word.rstrip(".,;:!?")))
     digits = sum(c.isdigit() for c in word)
     inner = word.strip(".,;:()\"'")
     form = re.sub(r"[0-9]", "0", inner) if digits and len(inner) < 16 and not re.search(r"[^\W\d_]", inner) else ""
