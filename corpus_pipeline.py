@@ -14,7 +14,7 @@ from spreadscope.llm.near_documents import near_duplicate_groups
 from spreadscope.llm.personal_data import mask_personal_data
 from spreadscope.llm.queries import TOXIC_FROM, tokenizer_file
 from spreadscope.llm.sampled_pieces import load_pieces, sample_pieces
-from spreadscope.llm.toxicity import learn_toxicity, score_toxicity
+from spreadscope.llm.toxicity import learn_toxicity, sample_labels, score_toxicity
 from spreadscope.session import scratch_dir
 
 ADDED = "pipeline_result"  # replaces a column of that name while a stage runs
@@ -22,7 +22,7 @@ ADDED = "pipeline_result"  # replaces a column of that name while a stage runs
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Leave out documents that a classifier learnt from ``labels`` rejects."""
-    labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "toxic")
+    labels = sample_labels(spark.read.parquet(f"{folder}/labels.parquet"))
     model = learn_toxicity(docs.select("doc_id", "text").join(labels, "doc_id"))
     return score_toxicity(docs, model, into=ADDED).where(F.col(ADDED) < TOXIC_FROM).select(docs.columns)
 

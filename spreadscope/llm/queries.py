@@ -20,7 +20,7 @@ from spreadscope.llm.personal_data import KINDS, find_personal_data
 from spreadscope.llm.repeated_passages import remove_repeats
 from spreadscope.llm.sampled_pieces import load_pieces, sample_pieces
 from spreadscope.llm.token_files import read_token_files, write_token_files
-from spreadscope.llm.toxicity import learn_toxicity, score_toxicity
+from spreadscope.llm.toxicity import learn_toxicity, sample_labels, score_toxicity
 from spreadscope.session import scratch_dir
 
 TOXIC_FROM = 0.3
@@ -103,6 +103,6 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document by a classifier learnt from three of four folds of the labels."""
     documents = _table(spark, folder, "documents").select("doc_id", "text")
-    labelled = documents.join(_table(spark, folder, "labels").where(_fold(4) != 2).select("doc_id", "toxic"), "doc_id")
+    labelled = documents.join(sample_labels(_table(spark, folder, "labels").where(_fold(4) != 2)), "doc_id")
     scored = score_toxicity(documents, learn_toxicity(labelled), into="score")
     return scored.select("doc_id", F.coalesce(_fold(4) == 2, F.lit(False)).alias("held_out"), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"))

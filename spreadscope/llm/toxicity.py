@@ -37,6 +37,16 @@ class Classifier:
     intercept: float
 
 
+def sample_labels(labels: DataFrame, rows: int = SAMPLE_ROWS, key: str = "doc_id", label: str = "toxic") -> DataFrame:
+    """About ``rows`` labelled keys at most, chosen by hash, to be joined to the texts.
+
+    The sample is small enough to broadcast, so the join does not shuffle the texts.
+    """
+    labels = labels.select(key, label).where(F.col(label).isin(0, 1))
+    share = rows / max(1, labels.count())
+    return F.broadcast(labels.where(F.pmod(F.xxhash64(key), F.lit(1_000_000)) < min(1_000_000, int(share * 1_000_000))))
+
+
 def learn_toxicity(
     labelled: DataFrame, sample_rows: int = SAMPLE_ROWS, least_ratio: float = 2.0, least_texts: int = 5,
     text: str = "text", label: str = "toxic",
@@ -64,10 +74,10 @@ def learn_toxicity(
                     np.add.at(counts[k], grams[toxic == k], 1)
         if counts.any():
             blocks = counts.reshape(2, BLOCKS, -1).transpose(1, 0, 2)
-            yield pa.RecordBatch.from_pydict({"block": np.arange(BLOCKS), "counts": pa.array([x.tobytes() for x in blocks], pa.binary())})
+            yield pa.RecordBatch.from_pydict({"block": np.arange(BLOCKS), "counts": pa.array([_planes(x) for x in blocks], pa.binary())})
 
     def gather(table: pa.Table) -> pa.Table:
-        other, toxic = sum(np.frombuffer(x.as_py(), np.int32).astype(np.int64) for x in table["counts"]).reshape(2, -1)
+        other, toxic = sum(_from_planes(x.as_py()).astype(np.int64) for x in table["counts"]).reshape(2, -1)
         met = np.flatnonzero(other + toxic >= least_texts)
         return pa.table({"gram": met + table["block"][0].as_py() * len(other), "t": toxic[met], "o": other[met]})
 
@@ -113,6 +123,15 @@ def score_toxicity(documents: DataFrame, model: Classifier, text: str = "text",
     return documents.mapInArrow(score, schema)
 
 
+def _planes(counts: np.ndarray) -> bytes:
+    """32-bit counts as byte planes, of which all but the first are mostly zero."""
+    return np.ascontiguousarray(np.ascontiguousarray(counts).view(np.uint8).reshape(-1, 4).T).tobytes()
+
+
+def _from_planes(planes: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(4, -1).T).view(np.int32).ravel()
+
+
 def _table(grams: np.ndarray) -> np.ndarray:
     known = np.zeros(1 << BITS, bool)
     known[grams] = True
