@@ -5,8 +5,8 @@ exactly (case and spaces count) against exchanges.code and tokens.symbol.
 The resolvable pairs form a market-grain table, far smaller than any feed,
 which Spark joins by hash or broadcast as its measured size allows.
 
-A redelivered message repeats its id with an identical row, so feeds are
-reduced to one row per id before any rule is applied.
+A redelivered message repeats its id with an identical row, so all copies
+break the same rules and loads keep one row per id.
 """
 
 from __future__ import annotations
@@ -107,18 +107,12 @@ def listing_rules() -> list[tuple[str, Column]]:
 
 
 def split_feed(feed: DataFrame, name: str, db: Tables) -> DataFrame:
-    """Distinct messages of a feed tagged with ``_rule``, the first rule they break (or null)."""
-    messages = distinct_messages(feed, name)
+    """Every row of a feed, redelivered copies included, with ``_rule``: the first rule it breaks, or null."""
     if name == "listing_feed":
-        return messages.withColumn("_rule", first_failure(listing_rules()))
+        return feed.withColumn("_rule", first_failure(listing_rules()))
     rules = rate_rules() if name == "rate_feed" else price_rules()
-    return with_resolution(messages, db).withColumn("_rule", first_failure(rules)).drop("_resolved")
-
-
-def quarantined(feed: DataFrame, name: str, db: Tables) -> DataFrame:
-    """(id, rule) for every distinct message that breaks a rule."""
-    split = split_feed(feed, name, db)
-    return split.where(F.col("_rule").isNotNull()).select(ID_COLUMN[name], F.col("_rule").alias("rule"))
+    tagged = with_resolution(feed, db).withColumn("_rule", first_failure(rules))
+    return tagged.select(*feed.columns, "_rule")
 
 
 def check_types(db: Tables) -> DataFrame:

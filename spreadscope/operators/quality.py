@@ -14,7 +14,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spreadscope.functions.joins import broadcast_if_small
 from spreadscope.functions.numeric import expected_profit_pct, price_spread_pct
 from spreadscope.functions.ordered import with_earlier_max, with_next
 from spreadscope.schema import (
@@ -62,22 +61,34 @@ def check_not_null(db: Tables) -> DataFrame:
     return _union(parts).distinct()
 
 
+def unique_rules(table: str) -> list[tuple[str, list[str]]]:
+    """Name and columns of the primary key and of every unique key."""
+    return [("primary_key", [ID_COLUMN[table]])] + [(f"unique({','.join(cols)})", cols) for cols in UNIQUE_KEYS[table]]
+
+
+def repeated_keys(stored: DataFrame, cols: list[str], batch: DataFrame | None = None) -> DataFrame:
+    """Whole key values that more than one row holds, ``batch`` counted as appended.
+
+    With a batch, only its own keys are looked up among the stored rows.
+    """
+    whole = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols])
+    held = stored.where(whole).select(*cols)
+    if batch is not None:
+        own = batch.where(whole).select(*cols)
+        held = held.join(own, cols, "left_semi").unionByName(own)
+    return held.groupBy(*cols).count().where(F.col("count") > 1).select(*cols)
+
+
 def check_unique(db: Tables) -> DataFrame:
     """Every row whose primary or unique key value occurs more than once in its table."""
     parts = []
     for table in STORED:
-        first = ID_COLUMN[table]
-        keys = [("primary_key", [first])] + [
-            (f"unique({','.join(cols)})", cols) for cols in UNIQUE_KEYS[table]
-        ]
-        for rule, cols in keys:
-            df = db[table].where(reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols]))
-            repeated = df.groupBy(*cols).count().where(F.col("count") > 1).drop("count")
+        for rule, cols in unique_rules(table):
             parts.append(
-                df.join(broadcast_if_small(repeated), cols, "left_semi").select(
+                db[table].join(repeated_keys(db[table], cols), cols, "left_semi").select(
                     F.lit(table).alias("table_name"),
                     F.lit(rule).alias("rule"),
-                    _key_string(first).alias("row_key"),
+                    _key_string(ID_COLUMN[table]).alias("row_key"),
                 )
             )
     return _union(parts).distinct()
@@ -118,7 +129,7 @@ def check_foreign_keys(db: Tables) -> DataFrame:
     parts = []
     for child, column, parent, parent_column in FOREIGN_KEYS:
         parents = db[parent].select(F.col(parent_column).alias(column)).where(F.col(column).isNotNull())
-        orphans = db[child].where(F.col(column).isNotNull()).join(broadcast_if_small(parents), column, "left_anti")
+        orphans = db[child].where(F.col(column).isNotNull()).join(parents, column, "left_anti")
         parts.append(
             orphans.select(
                 F.lit(child).alias("table_name"),
@@ -129,16 +140,16 @@ def check_foreign_keys(db: Tables) -> DataFrame:
     return _union(parts).distinct()
 
 
-def table_violations(db: Tables, table: str) -> DataFrame:
+def table_violations(db: Tables, table: str, batch: DataFrame | None = None) -> DataFrame:
     """Every not-null, check, reference and uniqueness violation of one table in one pass.
 
     References and repeated keys become flags through left joins against
     derived sets (parent ids; key values held more than once, found by a
-    partially aggregated count).  Each set is materialised and broadcast
-    when its size allows, so the table is read once for the row rules plus
-    once per unique key for its count, and is not shuffled for the flags.
+    partially aggregated count), so the table is read once for the row rules
+    plus once per unique key for its count.  With ``batch``, its rows are
+    checked instead, as if they had been appended to the table.
     """
-    df = db[table]
+    df = db[table] if batch is None else batch
     schema = STORED[table]
     rules: list[tuple[str, Column]] = []
     required = [f.name for f in schema.fields if f.name not in NULLABLE.get(table, set())]
@@ -152,19 +163,11 @@ def table_violations(db: Tables, table: str) -> DataFrame:
             db[parent].select(F.col(parent_column).alias(column)).where(F.col(column).isNotNull())
             .distinct().withColumn(flag, F.lit(True))
         )
-        df = df.join(broadcast_if_small(parents), column, "left")
+        df = df.join(parents, column, "left")
         rules.append((f"fk({child}.{column})", F.col(column).isNull() | F.col(flag).isNotNull()))
-    keys = [("primary_key", [ID_COLUMN[table]])] + [
-        (f"unique({','.join(cols)})", cols) for cols in UNIQUE_KEYS[table]
-    ]
-    for index, (rule, cols) in enumerate(keys):
+    for index, (rule, cols) in enumerate(unique_rules(table)):
         flag = f"_repeated{index}"
-        whole = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols])
-        repeated = (
-            db[table].where(whole).groupBy(*cols).count().where(F.col("count") > 1)
-            .select(*cols, F.lit(True).alias(flag))
-        )
-        df = df.join(broadcast_if_small(repeated), cols, "left")
+        df = df.join(repeated_keys(db[table], cols, batch).withColumn(flag, F.lit(True)), cols, "left")
         rules.append((rule, F.col(flag).isNull()))
     return _failures(df, table, rules)
 
@@ -244,20 +247,18 @@ def cascade_delete(
     """Remove venues and tokens and every row that depends on them.
 
     Markets of a removed venue or token go, then their rates and prices and
-    every opportunity with either leg among them.  The removed ids are
-    materialised once and broadcast when their count allows, so the large
-    tables are filtered in place rather than shuffled.  Rows that were orphans
-    already stay.  Returns the reduced tables and the removed (table, id) rows.
+    every opportunity with either leg among them.  The ids of
+    removed markets are worked out once.  Rows that were orphans already stay.
+    Returns the reduced tables and the removed (table, id) rows.
     """
     gone_venues = db.exchanges.where(F.col("code").isin(list(venue_codes))).select("exchange_id")
     gone_tokens = db.tokens.where(F.col("symbol").isin(list(token_symbols))).select("token_id")
-    gone_venues = broadcast_if_small(gone_venues)
-    gone_tokens = broadcast_if_small(gone_tokens)
-    gone_markets = broadcast_if_small(
+    gone_markets = (
         db.markets.join(gone_venues, "exchange_id", "left_semi")
         .unionByName(db.markets.join(gone_tokens, "token_id", "left_semi"))
         .select("market_id")
         .distinct()
+        .checkpoint()
     )
     opp = db.arbitrage_opportunities
     leg1 = gone_markets.select(F.col("market_id").alias("market1_id"))

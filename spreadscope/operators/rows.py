@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from spreadscope.functions.conflicts import accept_first
 from spreadscope.functions.ids import assign_ids
 from spreadscope.functions.instants import instant
-from spreadscope.operators.quality import table_violations
+from spreadscope.operators.quality import repeated_keys, table_violations
 from spreadscope.schema import ID_COLUMN, MAX_LENGTH, STORED, UNIQUE_KEYS
 from spreadscope.sources.tables import Tables
 
@@ -29,9 +29,10 @@ CONDITIONAL_KEYS = {
 class BatchRejected(ValueError):
     """A batch breaks a declared rule, so none of it was written."""
 
-    def __init__(self, table: str, violations: list[tuple]):
-        self.violations = violations
-        super().__init__(f"{table}: {len(violations)} violation(s), first {violations[:5]}")
+    def __init__(self, table: str, count: int, violations: list[tuple]):
+        self.count = count
+        self.violations = violations  # the first few
+        super().__init__(f"{table}: {count} violation(s), among them {violations[:5]}")
 
 
 def apply_defaults(batch: DataFrame, table: str, now: dt.datetime) -> DataFrame:
@@ -73,19 +74,24 @@ def insert_ignore(db: Tables, table: str, batch: DataFrame, order: list[str]) ->
 def batch_violations(db: Tables, table: str, batch: DataFrame) -> DataFrame:
     """(table_name, rule, row_key) for every declared rule the batch's rows break.
 
-    Rules are checked against the stored rows and the batch together, so a
-    batch row repeating a stored key, or pointing to no parent, is caught;
-    over-long text is checked too (decimal overflow fails the cast itself).
+    The batch's rows are checked as if they had been appended, so a row that
+    repeats a stored key, points to no parent, or is a second current rate of
+    its market is caught; over-long text is checked too (decimal overflow
+    fails the cast itself).
     """
-    schema = STORED[table]
-    typed = batch.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
-    combined = db.replace(**{table: db[table].unionByName(typed)})
-    batch_ids = typed.select(F.col(ID_COLUMN[table]).cast("decimal(38,0)").cast("string").alias("row_key"))
-    found = (
-        table_violations(combined, table)
-        .join(batch_ids, "row_key", "left_semi")
-        .select("table_name", "rule", "row_key")
-    )
+    typed = batch.select(*[F.col(f.name).cast(f.dataType) for f in STORED[table].fields])
+    found = table_violations(db, table, typed)
+    if table in CONDITIONAL_KEYS:
+        key, expression = CONDITIONAL_KEYS[table]
+        own = typed.withColumn(key, expression())
+        twice = repeated_keys(db[table].withColumn(key, expression()), [key], own)
+        found = found.unionByName(
+            own.join(twice, key, "left_semi").select(
+                F.lit(table).alias("table_name"),
+                F.lit("one_current").alias("rule"),
+                F.col(ID_COLUMN[table]).cast("decimal(38,0)").cast("string").alias("row_key"),
+            )
+        )
     lengths = [
         typed.where(F.char_length(column) > limit).select(
             F.lit(table).alias("table_name"),

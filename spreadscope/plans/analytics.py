@@ -7,12 +7,13 @@ lazy DataFrame; nothing runs until the caller acts on it.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spreadscope.operators import history_state, pairs, state
-from spreadscope.session import configure
+from spreadscope.session import configure, scratch_dir
 from spreadscope.sources.tables import Tables, folder_tables
 
 
@@ -135,11 +136,10 @@ def run_opportunity_backtest(spark: SparkSession, folder: str) -> DataFrame:
     return opportunity_backtest(open_folder(spark, folder))
 
 
-def analytics_suite(db: Tables) -> DataFrame:
-    """The six analytic queries in one job: each result's row count, by query name.
+def analytics_suite(db: Tables, target: str) -> DataFrame:
+    """Write the results of the six analytic queries below ``target``, a folder each.
 
-    The six plans share their scans and reductions through exchange reuse;
-    one action computes all of them.
+    Returns each query's name and the number of rows it wrote.
     """
     results = {
         "market_catalog": state.market_catalog(db),
@@ -149,15 +149,13 @@ def analytics_suite(db: Tables) -> DataFrame:
         "price_spread_pairs": price_spread_pairs(db),
         "ranked_opportunities": ranked_opportunities(db),
     }
-    parts = [
-        df.agg(F.lit(name).alias("query_name"), F.count(F.lit(1)).cast("bigint").alias("row_count"))
-        for name, df in results.items()
-    ]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    parts = []
+    for name, df in results.items():
+        df.write.parquet(f"{target}/{name}")
+        written = df.sparkSession.read.parquet(f"{target}/{name}")
+        parts.append(written.agg(F.lit(name).alias("query_name"), F.count(F.lit(1)).cast("bigint").alias("row_count")))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def run_analytics_suite(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics_suite(open_folder(spark, folder))
+    return analytics_suite(open_folder(spark, folder), scratch_dir(spark, "analytics-suite"))

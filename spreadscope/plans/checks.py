@@ -66,13 +66,14 @@ def quarantine(spark: SparkSession, folder: str, feed: str) -> DataFrame:
 def quarantine_in(wh: Warehouse, feed: str) -> DataFrame:
     """Split a feed: quarantined messages (with their rule) and loadable ones are both written.
 
-    The loadable messages replace the feed in the warehouse unchanged, one
-    row per message; returns (id, rule) of the quarantined ones.
+    The loadable rows replace the feed in the warehouse unchanged, copies of
+    redelivered messages included; returns (id, rule) of the quarantined
+    messages, which are kept once each.
     """
     key = ID_COLUMN[feed]
     with wh.transaction() as tx:
         split = feeds.split_feed(tx.read(feed), feed, tx.tables()).checkpoint(eager=True)
-        held = split.where(F.col("_rule").isNotNull())
+        held = feeds.distinct_messages(split.where(F.col("_rule").isNotNull()), feed)
         tx.append(
             f"{feed}_rejected",
             held.withColumn("step", F.lit("quarantine")).withColumnRenamed("_rule", "rule"),

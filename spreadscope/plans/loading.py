@@ -60,9 +60,9 @@ def create_tables(spark: SparkSession, root: str) -> Warehouse:
 def append_rows(tx: Transaction, table: str, batch: DataFrame) -> DataFrame:
     """Append a batch that already has ids, all or nothing: any broken rule raises BatchRejected."""
     violations = row_loads.batch_violations(tx.tables(), table, batch).checkpoint(eager=True)
-    if not violations.isEmpty():
-        sample = [tuple(r) for r in violations.limit(20).collect()]
-        raise row_loads.BatchRejected(table, sample)
+    count = violations.count()
+    if count:
+        raise row_loads.BatchRejected(table, count, [tuple(r) for r in violations.take(20)])
     return tx.append(table, batch)
 
 

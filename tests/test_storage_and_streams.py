@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import tempfile
+from collections import Counter
 from decimal import Decimal as D
 
 import pytest
@@ -172,8 +173,6 @@ def test_cascade_leaves_no_new_orphans(spark, sf001):
 
 
 def test_maintained_state_equals_recomputed_state(spark, sf001):
-    from collections import Counter
-
     from spreadscope.operators import state
     from spreadscope.plans import loading
 
@@ -187,8 +186,6 @@ def test_maintained_state_equals_recomputed_state(spark, sf001):
 
 
 def test_rate_folds_rewrite_only_changed_months(spark):
-    from collections import Counter
-
     from spreadscope.plans import loading
     from spreadscope.sources.warehouse import leaf_month
 
@@ -284,12 +281,11 @@ def test_quarantine_passes_loadable_rows_on_unchanged(spark, sf001):
     wh = Warehouse(spark, tempfile.mkdtemp(prefix="wh-"), seed=sf001)
     held_ids = {r.feed_id for r in checks.quarantine_in(wh, "price_feed").collect()}
     feed = folder_tables(spark, sf001).price_feed
-    messages = {tuple(r) for r in feed.dropDuplicates(["feed_id"]).collect()}
-    passed = [tuple(r) for r in wh.read("price_feed").collect()]
-    assert held_ids and len(passed) == len(set(passed))
-    assert set(passed) == {m for m in messages if m[0] not in held_ids}
-    kept = {r.feed_id for r in wh.read("price_feed_rejected").collect()}
-    assert kept == held_ids
+    loadable = Counter(tuple(r) for r in feed.collect() if r.feed_id not in held_ids)
+    assert held_ids and max(loadable.values()) > 1  # redelivered copies pass too
+    assert Counter(tuple(r) for r in wh.read("price_feed").select(*feed.columns).collect()) == loadable
+    kept = [r.feed_id for r in wh.read("price_feed_rejected").collect()]
+    assert len(kept) == len(held_ids) and set(kept) == held_ids
 
 
 def test_market_data_load_adds_nothing_on_a_rerun(spark, sf001):
@@ -323,8 +319,6 @@ def test_rate_fold_leaves_untouched_markets_as_stored(spark, sf001):
 
 
 def test_rate_stream_restarted_equals_one_fold(spark, sf001):
-    from collections import Counter
-
     from spreadscope.operators import history
     from spreadscope.sources.tables import folder_tables
 
@@ -399,6 +393,18 @@ def test_created_tables_and_row_loads(spark):
     kept = wh.read("funding_rates").collect()
     assert [(r.funding_rate_id, r.rate_value, r.is_current) for r in kept] == [(1, D("0.000100"), True)]
 
+    # Made-up versions: the first is not current, the others would give market 1 more current rates.
+    later = spark.createDataFrame(
+        [(k, 1, D("0.0003"), T0 + dt.timedelta(hours=8 * k), None, k > 2) for k in (2, 3, 4)], ALL_TABLES["funding_rates"])
+    with pytest.raises(rows.BatchRejected) as failure:
+        with wh.transaction() as tx:
+            loading.append_rows(tx, "funding_rates", later)
+    assert failure.value.count == 2
+    assert {v[1:] for v in failure.value.violations} == {("one_current", "3"), ("one_current", "4")}
+    with wh.transaction() as tx:
+        loading.append_rows(tx, "funding_rates", later.where("not is_current"))
+    assert wh.read("funding_rates").count() == 2
+
 
 def test_listing_stream_does_not_depend_on_batching(spark, sf001):
     from spreadscope.plans import loading
