@@ -29,6 +29,7 @@ from spreadscope.llm.words import U64, mix, slices
 
 SHARD_BYTES = 16_000_000
 CACHED_WORDS = 400_000
+LISTED_WORDS = 1000  # words encoded in one call
 SLOTS_PER_KEY = 2
 
 
@@ -140,9 +141,18 @@ class _WordEncoder(_TextEncoder):
         if len(self.known) + len(fresh) > CACHED_WORDS:
             self.known = {}
             fresh = list(set().union(*words))
-        self.known |= zip(fresh, super().__call__([x.decode() for x in fresh]), strict=True)
+        for at in range(0, len(fresh), LISTED_WORDS):
+            part = fresh[at : at + LISTED_WORDS]
+            self.known |= zip(part, self.ids_of([x.decode() for x in part]), strict=True)
         return [b"".join(map(self.known.__getitem__, x)) for x in words]
 
+    def ids_of(self, words: list[str]) -> list[bytes]:
+        """Ids of each word, from one call for the whole list."""
+        found = self.tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+        ids = np.array(found.ids, self.width)
+        borders = np.searchsorted(np.array(found.word_ids, np.int64), np.arange(len(words) + 1)).tolist()
+        return [ids[a:b].tobytes() for a, b in zip(borders[:-1], borders[1:], strict=True)]
+
 
 class _Copies:
     """Key hashes that tell the copies of a repeated id apart; ids must come in order."""

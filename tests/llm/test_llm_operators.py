@@ -15,7 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from spreadscope.llm import decontaminate, language_model, near_documents, near_vectors, page_text
-from spreadscope.llm import personal_data, repeated_passages, sampled_pieces, token_files, toxicity
+from spreadscope.llm import personal_data, queries, repeated_passages, sampled_pieces, token_files, toxicity
 from spreadscope.session import scratch_dir
 
 SCHEMA = "doc_id long, text string, chunk string"
@@ -128,6 +128,16 @@ def test_personal_data(spark):
     assert "<card>" in masked[1] and "0147" not in masked[1] and masked[2] is None and masked[4].startswith("In 1998")
 
 
+def test_personal_data_is_counted_by_kind(spark):
+    folder = scratch_dir(spark, "folder")
+    rows = [(1, "a.b@c.example d@e.example 10.0.0.1 +1 (202) 555-0147"), (2, None)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{folder}/documents.parquet")
+    got = {r.doc_id: r for r in queries.personal_data(spark, folder).collect()}
+    assert (got[1].n_email, got[1].n_ip, got[1].n_card, got[1].n_phone) == (2, 1, 0, 1)
+    assert got[1].spans == "email:0:13,email:14:25,ip:26:34,phone:35:52"
+    assert got[2].n_email == 0 and got[2].spans == ""
+
+
 def test_near_vectors(spark):
     draw = np.random.default_rng(3)
     base = draw.normal(size=(80, 16))
