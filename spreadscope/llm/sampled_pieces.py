@@ -24,6 +24,7 @@ from spreadscope.llm.words import U64, hash_sums, mix, slices, span_hashes, text
 
 MARK = "▁"
 BITS = 19
+PART_BYTES = 1_000_000  # texts worked on at once; the lattice takes many times their size
 
 
 @dataclass
@@ -77,7 +78,7 @@ def sample_pieces(documents: DataFrame, pieces: Pieces, seed: int = 0, key: str
 
     def sample(batches):
         for batch in batches:
-            for part in slices(batch, "text", 3_000_000):
+            for part in slices(batch, "text", PART_BYTES):
                 keys = part["doc_id"].fill_null(-1).to_numpy().view(U64)
                 ids, borders, same = _segment(part["text"], mix(keys + U64(seed)), pieces)
                 yield pa.RecordBatch.from_arrays([
