@@ -49,12 +49,8 @@ def find_personal_data(documents: DataFrame, text: str = "text", into: str = "sp
 
     def find(batches):
         for batch in batches:
-            texts = [x.as_py() or "" for x in batch[text]]
-            base = [_by_pattern(x) for x in texts]
-            added = _by_tagger(texts, base, model)
-            rows = [
-                [{"kind": KINDS[k], "begin": a, "end": b, "by_pattern": p} for k, a, b, p in sorted([(*s, True) for s in x] + [(*s, False) for s in y])]
-                for x, y in zip(base, added, strict=True)]
+            found = _all_spans([x.as_py() or "" for x in batch[text]], model)
+            rows = [[{"kind": KINDS[k], "begin": a, "end": b, "by_pattern": p} for k, a, b, p in own] for own in found]
             kind = pa.list_(pa.struct([("kind", pa.string()), ("begin", pa.int32()), ("end", pa.int32()), ("by_pattern", pa.bool_())]))
             made = {**{c: batch[c] for c in rest}, into: pa.array(rows, kind)}
             yield pa.RecordBatch.from_arrays([made[c] for c in schema.names], schema.names)
@@ -64,24 +60,29 @@ def find_personal_data(documents: DataFrame, text: str = "text", into: str = "sp
 
 def mask_personal_data(documents: DataFrame, text: str = "text") -> DataFrame:
     """The same table with every span in ``text`` replaced by its kind, such as <email>."""
-    spans = "personal_data_spans"
-    found = find_personal_data(documents, text, spans)
-    columns = documents.columns
+    model = _train()
 
     def mask(batches):
-        at = columns.index(text)
         for batch in batches:
+            values = batch[text].to_pylist()
             texts = []
-            for value, own in zip(batch[text], batch[spans].to_pylist(), strict=True):
-                value, parts, last = value.as_py(), [], 0
-                for span in sorted(own, key=lambda s: (s["begin"], -s["end"])):
-                    if span["begin"] >= last:
-                        parts += [value[last : span["begin"]], f"<{span['kind']}>"]
-                    last = max(last, span["end"])
+            for value, own in zip(values, _all_spans([x or "" for x in values], model), strict=True):
+                parts, last = [], 0
+                for kind, begin, end, _ in sorted(own, key=lambda s: (s[1], -s[2])):
+                    if begin >= last:
+                        parts += [value[last:begin], f"<{KINDS[kind]}>"]
+                    last = max(last, end)
                 texts.append("".join([*parts, value[last:]]) if own else value)
-            yield batch.set_column(at, text, pa.array(texts, pa.string())).select(columns)
+            yield batch.set_column(batch.schema.names.index(text), text, pa.array(texts, pa.string()))
+
+    return documents.mapInArrow(mask, documents.schema)
+
 
-    return found.mapInArrow(mask, documents.schema)
+def _all_spans(texts: list[str], model: _Tagger) -> list[list[tuple[int, int, int, bool]]]:
+    """(kind, begin, end, found by a pattern) of each text, in this order."""
+    base = [_by_pattern(x) for x in texts]
+    added = _by_tagger(texts, base, model)
+    return [sorted([(*s, True) for s in x] + [(*s, False) for s in y]) for x, y in zip(base, added, strict=True)]
 
 
 def _by_pattern(text: str) -> list[tuple[int, int, int]]:
