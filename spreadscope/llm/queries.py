@@ -52,7 +52,7 @@ def token_ids_of_documents(spark: SparkSession, folder: str) -> DataFrame:
         tokenizer = file.read()
     files = scratch_dir(spark, "tokens")
     shards = write_token_files(documents, files, tokenizer, end_id=2, blanks_split=True)
-    return read_token_files(documents, files, shards).select("doc_id", "start", "n_tokens", "ids_crc32")
+    return read_token_files(documents, files, shards, with_ids=False).select("doc_id", "start", "n_tokens", "ids_crc32")
 
 
 def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:

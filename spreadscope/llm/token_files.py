@@ -75,12 +75,13 @@ def write_token_files(
     return ordered.mapInArrow(write, "shard long, file string, documents long, n_tokens long, first_key long").checkpoint()
 
 
-def read_token_files(keys: DataFrame, folder: str, shards: DataFrame, key: str = "doc_id") -> DataFrame:
+def read_token_files(keys: DataFrame, folder: str, shards: DataFrame, key: str = "doc_id", with_ids: bool = True) -> DataFrame:
     """Look up the documents of ``keys`` (one row per copy) in the files.
 
     Returns doc_id, start (ids of all documents before it), n_tokens, ids_crc32 (of the
     ids as unsigned 32-bit little-endian numbers) and ids; all but doc_id are null for a
-    key that the files do not hold.
+    key that the files do not hold.  Without ``with_ids`` the ids are read and summed up, but
+    not returned.
     """
     listed = shards.orderBy("shard").collect()  # one small row per shard
     firsts = [-(2**63) if r.first_key is None else r.first_key for r in listed]
@@ -109,7 +110,7 @@ def read_token_files(keys: DataFrame, folder: str, shards: DataFrame, key: str =
                     for row, (offset, count) in zip(rows, _find(index, hashes[rows]), strict=True):
                         if count:
                             found = np.frombuffer(payload.read_at(int(count * width), int(offset * width)), f"<u{width}").astype("<u4")
-                            out.append((ids[row], before[own] + int(offset), int(count), zlib.crc32(found.tobytes()), found.astype(np.int32)))
+                            out.append((ids[row], before[own] + int(offset), int(count), zlib.crc32(found), found.astype(np.int32) if with_ids else None))
                         else:
                             out.append((ids[row], None, None, None, None))
                 if not files:
@@ -131,19 +132,30 @@ class _TextEncoder:
 
 
 class _WordEncoder(_TextEncoder):
-    """The same, encoding each distinct word once while it is remembered."""
+    """The same, encoding each distinct word once while it is remembered.
 
+    A Python process remembers the words of one tokenizer from task to task.
+    """
+
+    owner: tuple[str, type] | None = None
     known: dict[bytes, bytes] = {}
 
+    def __init__(self, tokenizer: str, width: type):
+        super().__init__(tokenizer, width)
+        if _WordEncoder.owner != (tokenizer, width):
+            _WordEncoder.owner, _WordEncoder.known = (tokenizer, width), {}
+
     def __call__(self, texts: list[str]) -> list[bytes]:
         words = [x.encode().split() for x in texts]
-        fresh = list(set().union(*words) - self.known.keys())
+        wanted = set().union(*words)
+        fresh = list(wanted - self.known.keys())
         if len(self.known) + len(fresh) > CACHED_WORDS:
-            self.known = {}
-            fresh = list(set().union(*words))
+            met_again = {x: self.known[x] for x in wanted & self.known.keys()}
+            self.known.clear()
+            self.known.update(met_again)
         for at in range(0, len(fresh), LISTED_WORDS):
             part = fresh[at : at + LISTED_WORDS]
-            self.known |= zip(part, self.ids_of([x.decode() for x in part]), strict=True)
+            self.known.update(zip(part, self.ids_of([x.decode() for x in part]), strict=True))
         return [b"".join(map(self.known.__getitem__, x)) for x in words]
 
     def ids_of(self, words: list[str]) -> list[bytes]:
