@@ -13,6 +13,7 @@ import zlib
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers.models import WordLevel
 
 from spreadscope.llm import decontaminate, language_model, near_documents, near_vectors, page_text
 from spreadscope.llm import personal_data, queries, repeated_passages, sampled_pieces, token_files, toxicity
@@ -180,3 +181,11 @@ def test_page_text(spark):
     rows = spark.createDataFrame([(1, page), (2, None), (3, ""), (4, "<p"), (5, "</div>")], "page_id long, html string")
     got = {r.page_id: r.text for r in page_text.extract_text(rows).collect()}
     assert got[1] == "Title Café & bar next bold End" and got[2] == got[3] == got[5] == ""
+
+
+def test_remembered_words_belong_to_one_tokenizer():
+    """Two made-up tokenizers that give the same word different ids."""
+    for own_id in (3, 4):
+        plain = token_files.Tokenizer(WordLevel({"word": own_id, "?": 0}, unk_token="?"))
+        encode = token_files._WordEncoder(plain.to_str(), np.uint16)
+        assert encode(["word word"]) == [np.array([own_id, own_id], np.uint16).tobytes()]
