@@ -9,7 +9,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spreadscope.operators import history_state, pairs, state
@@ -108,6 +108,32 @@ def opportunity_backtest(
     )
 
 
+def opportunity_episodes(
+    db: Tables,
+    start: dt.datetime = BACKTEST_START,
+    end: dt.datetime = BACKTEST_END,
+    step: dt.timedelta = BACKTEST_STEP,
+) -> DataFrame:
+    """How long profitable pairs last: unbroken series of replayed runs with the same directed pair.
+
+    Within a series, a run's time less its rank among the pair's runs is constant.
+    """
+    pair = ["market1_id", "market2_id"]
+    step_us = F.lit(step // dt.timedelta(microseconds=1))
+    rank = F.dense_rank().over(Window.partitionBy(*pair).orderBy("calculated_at"))
+    runs = opportunity_backtest(db, start, end, step).select(*pair, "calculated_at", "expected_profit_pct")
+    series = runs.withColumn("_series", F.unix_micros("calculated_at") - rank * step_us).groupBy(*pair, "_series")
+    return series.agg(
+        F.min("calculated_at").alias("first_run"),
+        F.max("calculated_at").alias("last_run"),
+        F.countDistinct("calculated_at").alias("runs"),
+        F.max("expected_profit_pct").alias("best_profit_pct"),
+    ).select(
+        *pair, "first_run", "last_run", "runs", "best_profit_pct",
+        (F.col("last_run") == history_state.RunGrid(start, end, step).end).alias("still_open"),
+    )
+
+
 def run_funding_rates_as_of(spark: SparkSession, folder: str) -> DataFrame:
     return history_state.funding_rates_as_of(open_folder(spark, folder), AS_OF)
 
@@ -136,6 +162,10 @@ def run_opportunity_backtest(spark: SparkSession, folder: str) -> DataFrame:
     return opportunity_backtest(open_folder(spark, folder))
 
 
+def run_opportunity_episodes(spark: SparkSession, folder: str) -> DataFrame:
+    return opportunity_episodes(open_folder(spark, folder))
+
+
 def analytics_suite(db: Tables, target: str) -> DataFrame:
     """Write the results of the six analytic queries below ``target``, a folder each.
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections import Counter, defaultdict
 from decimal import ROUND_HALF_UP, Decimal, localcontext
 from fractions import Fraction
@@ -73,3 +74,22 @@ def test_long_user_ids_keep_their_own_tokens(spark):
     moved = events.withColumn("user_id", events.user_id + 1234567)
     tokens = {r.token for r in events_market_state(moved).select("token").collect()}
     assert tokens and tokens == {f"T{r[0]}" for r in moved.select("user_id").distinct().collect()} & tokens
+
+
+def test_episodes_join_consecutive_runs(spark):
+    folder, step = f"{data_root()}/sf0.001", dt.timedelta(hours=8)
+    runs = defaultdict(dict)
+    for r in analytics.run_opportunity_backtest(spark, folder).collect():
+        runs[r.market1_id, r.market2_id][r.calculated_at] = r.expected_profit_pct
+    final = spark.sql("SELECT timestamp'2026-05-29 00:00:00'").first()[0]
+    want = Counter()
+    for pair, profits in runs.items():
+        for first in profits:
+            if first - step not in profits:
+                last = first
+                while last + step in profits:
+                    last += step
+                own = [p for t, p in profits.items() if first <= t <= last]
+                want[*pair, first, last, len(own), max(own), last == final] += 1
+    got = Counter(map(tuple, analytics.run_opportunity_episodes(spark, folder).collect()))
+    assert got == want and any(key[4] > 1 for key in want)
