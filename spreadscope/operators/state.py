@@ -95,6 +95,23 @@ def latest_price_rows(db: Tables) -> DataFrame:
     )
 
 
+def market_price_bars(db: Tables) -> DataFrame:
+    """Open, high, low and close price of each market and UTC hour with a usable tick.
+
+    Of several ticks at one instant the highest price_id counts.  They are reduced per
+    (market, instant) first, so a hot market's ticks spread over all tasks.
+    """
+    known = usable_prices(db).join(db.markets.select("market_id"), "market_id", "left_semi")
+    ticks = top_per_key(known, ["market_id", "last_update"], ["price_id"])
+    return ticks.groupBy("market_id", F.date_trunc("hour", "last_update").alias("bar_start")).agg(
+        F.min_by("price", "last_update").alias("open_price"),
+        F.max("price").alias("high_price"),
+        F.min("price").alias("low_price"),
+        F.max_by("price", "last_update").alias("close_price"),
+        F.count(F.lit(1)).alias("ticks"),
+    )
+
+
 def current_funding_rates(db: Tables) -> DataFrame:
     """The current rate of each listed market, by flag alone."""
     return (

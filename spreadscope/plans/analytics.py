@@ -166,6 +166,14 @@ def run_opportunity_episodes(spark: SparkSession, folder: str) -> DataFrame:
     return opportunity_episodes(open_folder(spark, folder))
 
 
+def run_market_price_bars(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly price bars, written as a table of their own and read back."""
+    bars = state.market_price_bars(open_folder(spark, folder))
+    target = scratch_dir(spark, "market-price-bars")
+    bars.write.parquet(target)
+    return spark.read.parquet(target)
+
+
 def analytics_suite(db: Tables, target: str) -> DataFrame:
     """Write the results of the six analytic queries below ``target``, a folder each.
 

@@ -93,3 +93,19 @@ def test_episodes_join_consecutive_runs(spark):
                 want[*pair, first, last, len(own), max(own), last == final] += 1
     got = Counter(map(tuple, analytics.run_opportunity_episodes(spark, folder).collect()))
     assert got == want and any(key[4] > 1 for key in want)
+
+
+@pytest.mark.parametrize("name", ["sf0.001", "odd"])
+def test_hourly_bars(spark, name):
+    folder = f"{data_root()}/{name}"
+    markets = {r.market_id for r in spark.read.parquet(f"{folder}/markets.parquet").collect()}
+    newest, hours, want = {}, defaultdict(list), Counter()
+    for r in spark.read.parquet(f"{folder}/market_prices.parquet").collect():
+        if r.market_id in markets and r.price is not None and r.price > 0:
+            key = (r.market_id, r.last_update)
+            newest[key] = max(newest.get(key, (-1, None)), (r.price_id, r.price))
+    for (market, at), (_, price) in sorted(newest.items()):
+        hours[market, at.replace(minute=0, second=0, microsecond=0)].append(price)
+    for key, prices in hours.items():
+        want[*key, prices[0], max(prices), min(prices), prices[-1], len(prices)] += 1
+    assert want and Counter(map(tuple, analytics.run_market_price_bars(spark, folder).collect())) == want
