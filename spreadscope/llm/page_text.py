@@ -6,7 +6,8 @@ heading, and whether its enclosing elements name an article or a page part such
 footer or comment list.  A small decision tree, trained on the labelled pages of
 ``labelled_pages``, decides which blocks are main text.
 
-Null and empty pages have an empty text.  Unclosed and stray tags are tolerated.
+Null and empty pages have an empty text.  Unclosed and stray tags are tolerated.  A
+self-closed svg element is empty, so the text after an icon is kept.
 """
 
 from __future__ import annotations
@@ -22,7 +23,8 @@ from pyspark.sql import functions as F
 from spreadscope.llm.labelled_pages import LABELLED_PAGES, MAIN_MARK
 
 _MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|title|textarea|noscript|template|svg|iframe)\b[^>]*>.*?(?:</\1\s*>|\Z)"
+    r"<!--.*?(?:-->|\Z)|<svg(?![\w:-])(?:[^'\">]|\"[^\"]*\"|'[^']*')*+(?<=/)>"
+    r"|<(script|style|title|textarea|noscript|template|svg|iframe)(?![\w:-])[^>]*>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-zA-Z][\w:-]*)((?:[^'\">]|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S | re.I)
 _INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr img".split())
 _EMPTY = set("area base br col embed hr img input link meta param source track wbr".split())

@@ -183,6 +183,13 @@ def test_page_text(spark):
     assert got[1] == "Title Café & bar next bold End" and got[2] == got[3] == got[5] == ""
 
 
+@pytest.mark.parametrize("icon", ["<svg class='a>b' width=\"9\"/>", "<svg/>", "<svg-icon name='x'></svg-icon>", "<svg><path d='M0'/><text>Logo</text></svg>"])
+def test_page_text_after_an_icon(spark, icon):
+    page = f"<html><body>{icon}<article><h1>Title</h1><p>First words of it</p>{icon}<p>Last words</p></article></body></html>"
+    rows = spark.createDataFrame([(1, page)], "page_id long, html string")
+    assert page_text.extract_text(rows).first().text == "Title First words of it Last words"
+
+
 def test_remembered_words_belong_to_one_tokenizer():
     """Two made-up tokenizers that give the same word different ids."""
     for own_id in (3, 4):
