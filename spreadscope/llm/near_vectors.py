@@ -2,8 +2,8 @@
 
 Vectors are placed under spherical-cap filters: random directions built as a product
 code, one short code for each block of dimensions, so that all directions a vector
-comes close to can be listed without trying every one.  Vectors that share a filter are
-compared.  The height of the caps follows the number of vectors, so the expected size of
+comes close to can be listed without trying every one.  A fixed random rotation first
+spreads every vector's weight over all blocks.  Vectors that share a filter are compared.  The height of the caps follows the number of vectors, so the expected size of
 a filter stays the same; the number of filters is set so that a pair just at the
 threshold is missed with a chance of about ``miss``.  A vector that few directions come
 close to is placed under its nearest ones instead.
@@ -28,7 +28,7 @@ from spreadscope.session import checkpoint_dir
 FILTER_SIZE = 12  # vectors expected under one filter
 TILE = 1000  # members compared with as many others at once
 BLOCKS = 3
-LEAST_FILTERS = 32  # a vector under fewer caps gets lower ones
+LEAST_FILTERS = 128  # a vector under fewer caps gets lower ones, or it may share none with a near one
 CAP_STEP = 0.02
 HALF_ERROR = 0.002  # cosine error of half-precision copies
 
@@ -68,11 +68,12 @@ def _linked(classes: DataFrame, threshold: float, miss: float) -> DataFrame:
             for k, value in enumerate(batch["v"]):
                 x = np.array(value.as_py())
                 x /= np.linalg.norm(x / np.abs(x).max()) * np.abs(x).max()
-                codes, cap = plans[len(x)]
-                found = _caps(x, codes, cap)
+                codes, cap, turn = plans[len(x)]
+                turned = turn @ x
+                found = _caps(turned, codes, cap)
                 while len(found) < LEAST_FILTERS and cap > -1:
                     cap -= CAP_STEP
-                    found = _caps(x, codes, cap)
+                    found = _caps(turned, codes, cap)
                 half = x.astype(np.float16).tobytes()
                 ids += [batch["first"][k].as_py()] * len(found)
                 labels += [k] * len(found)
@@ -121,8 +122,8 @@ def _linked(classes: DataFrame, threshold: float, miss: float) -> DataFrame:
     return both.mapInArrow(verify, "a long, b long")
 
 
-def _plan(d: int, n: int, threshold: float, miss: float) -> tuple[list[np.ndarray], float]:
-    """Codes for each block of dimensions and the cap height, for n vectors of one label."""
+def _plan(d: int, n: int, threshold: float, miss: float) -> tuple[list[np.ndarray], float, np.ndarray]:
+    """Codes for each block of dimensions, the cap height and the rotation, for n vectors of one label."""
     rng = np.random.default_rng(d)
     blocks = np.array_split(np.arange(d), min(BLOCKS, d))
     x, y, z = (_unit(rng.normal(size=(400, d))) for _ in range(3))
@@ -135,7 +136,7 @@ def _plan(d: int, n: int, threshold: float, miss: float) -> tuple[list[np.ndarra
     # Filters of a product code are not independent, hence twice the number.
     filters = 2 * math.log(1 / miss) / together
     codes = [_unit(rng.normal(size=(max(2, math.ceil(filters ** (1 / len(blocks)))), len(b)))) / math.sqrt(len(blocks)) for b in blocks]
-    return codes, cap
+    return codes, cap, np.linalg.qr(rng.normal(size=(d, d)))[0]
 
 
 def _unit(x: np.ndarray) -> np.ndarray:

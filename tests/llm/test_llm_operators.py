@@ -154,6 +154,19 @@ def test_near_vectors(spark):
     assert not any(got[k] for k in (200, 201, 202, 203))
 
 
+def test_near_vectors_with_their_weight_in_a_few_dimensions(spark):
+    """Pairs just over the threshold, all in one label, are found wherever their weight lies."""
+    draw = np.random.default_rng(4)
+    weight = np.where(np.arange(64) < 21, 1.0, 0.1)
+    x, e = draw.normal(size=(2, 1500, 64)) * weight
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    e -= (e * x).sum(1, keepdims=True) * x
+    y = 0.935 * x + (1 - 0.935**2) ** 0.5 * e / np.linalg.norm(e, axis=1, keepdims=True)
+    rows = [(k, v, 0) for k, v in enumerate(np.concatenate((x, y)).tolist())]
+    got = near_vectors.link_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int"))
+    assert got.where("n_links = 0").count() == 0
+
+
 def test_language_model_beats_the_unigram_base(spark, empty):
     draw = random.Random(1)
     words = {0: ["ka", "lo", "mi", "nu"], 1: ["der", "von", "zur", "wie"]}
