@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import re
 from functools import lru_cache
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,8 @@ from spreadscope.llm.labelled_contacts import LABELLED_LINES
 KINDS = ("email", "ip", "card", "phone")
 SPANS = "array<struct<kind:string,begin:int,end:int,by_pattern:boolean>>"
 SIDE_WORDS = 4
-BATCH = 4096
+SCORED_WORDS = 4096  # of one line, whose features are held at once
+BATCH_WORDS = 65_536  # decoded at once, or a single longer text
 
 # Possessive runs and look-behinds keep the search linear on long runs of one character.
 _LOCAL = re.compile(r"[A-Za-z0-9._%+-]")
@@ -141,9 +143,13 @@ def _traits(word: str) -> tuple[str, ...]:
     return f"s{shape}", f"d{min(digits, 17)}", f"f{form}", f"w{plain}"
 
 
-def _features(words: list[str]) -> list[list[str]]:
-    traits = [("<",), *map(_traits, words), (">",)]
-    return [[*traits[k], *("-" + x for x in traits[k - 1]), *("+" + x for x in traits[k + 1])] for k in range(1, len(words) + 1)]
+def _features(words: list[str], begin: int = 0, end: int | None = None) -> list[list[str]]:
+    """Features of the words from begin to end, each with those of its neighbours."""
+    end = len(words) if end is None else min(end, len(words))
+    before = _traits(words[begin - 1]) if begin else ("<",)
+    after = _traits(words[end]) if end < len(words) else (">",)
+    traits = [before, *map(_traits, words[begin:end]), after]
+    return [[*traits[k], *("-" + x for x in traits[k - 1]), *("+" + x for x in traits[k + 1])] for k in range(1, len(traits) - 1)]
 
 
 class _Tagger:
@@ -155,9 +161,12 @@ class _Tagger:
         self.move = np.zeros((len(KINDS) + 1, len(KINDS) + 1))
 
     def scores(self, words: list[str]) -> np.ndarray:
-        rows = [[self.names.get(x, -1) for x in own] for own in _features(words)]
-        size = max(map(len, rows))
-        return self.emit[np.array([r + [-1] * (size - len(r)) for r in rows])].sum(1)
+        parts = []
+        for at in range(0, len(words), SCORED_WORDS):
+            rows = [[self.names.get(x, -1) for x in own] for own in _features(words, at, at + SCORED_WORDS)]
+            size = max(map(len, rows))
+            parts.append(self.emit[np.array([r + [-1] * (size - len(r)) for r in rows])].sum(1))
+        return np.concatenate(parts)
 
 
 def _train(rounds: int = 60, rate: float = 0.2, decay: float = 0.01) -> _Tagger:
@@ -221,36 +230,48 @@ def _by_tagger(texts: list[str], base: list[list[tuple]], model: _Tagger) -> lis
     """Spans of equally tagged words with a digit or @ sign that no pattern covers."""
     found: list[list[tuple[int, int, int]]] = [[] for _ in texts]
     work: list[tuple[int, list[re.Match]]] = []
+    waiting = 0
     for k, text in enumerate(texts):
         for begin, end in _stretches(text):
-            words = list(_WORD.finditer(text, begin, end))
-            work += [(k, words[a : a + 60]) for a in range(0, len(words), 60)]
-        if len(work) >= BATCH or k == len(texts) - 1:
+            work.append((k, list(_WORD.finditer(text, begin, end))))
+            waiting += len(work[-1][1])
+        if waiting >= BATCH_WORDS or k == len(texts) - 1:
             for (row, words), tags in zip(work, _viterbi([[w[0] for w in words] for _, words in work], model), strict=True):
                 found[row] += _spans(texts[row], words, tags, base[row])
-            work = []
+            work, waiting = [], 0
     return found
 
 
 def _viterbi(lines: list[list[str]], model: _Tagger) -> list[np.ndarray]:
-    """Best tags of all lines at once."""
-    if not lines:
-        return []
+    """Best tags of every line; lines of about the same length are decoded at once."""
+    tags = [np.zeros(0, np.int64)] * len(lines)
+
+    def length(k: int) -> int:
+        return (len(lines[k]) // 30).bit_length()
+
+    for _, group in groupby(sorted(range(len(lines)), key=length), length):
+        own = list(group)
+        for k, found in zip(own, _decoded([lines[k] for k in own], model), strict=True):
+            tags[k] = found
+    return tags
+
+
+def _decoded(lines: list[list[str]], model: _Tagger) -> list[np.ndarray]:
     sizes = np.array([len(x) for x in lines])
     scores = np.zeros((len(lines), sizes.max(), len(model.move)))
     for k, line in enumerate(lines):
         scores[k, : len(line)] = model.scores(line)
-    best, back = scores[:, 0], []
+    best, back = scores[:, 0], np.zeros((sizes.max(), len(lines), len(model.move)), np.uint8)
     for at in range(1, sizes.max()):
         ways = best[:, :, None] + model.move
-        back.append(ways.argmax(1))
+        back[at] = ways.argmax(1)
         best = np.where((at < sizes)[:, None], ways.max(1) + scores[:, at], best)
     tags = np.zeros((len(lines), sizes.max()), np.int64)
     now = best.argmax(1)
     for at in range(sizes.max() - 1, -1, -1):
         tags[:, at] = now
         if at:
-            now = np.where(at < sizes, back[at - 1][np.arange(len(lines)), now], now)
+            now = np.where(at < sizes, back[at, np.arange(len(lines)), now], now)
     return [t[:n] for t, n in zip(tags, sizes, strict=True)]
 
 

@@ -129,6 +129,14 @@ def test_personal_data(spark):
     assert "<card>" in masked[1] and "0147" not in masked[1] and masked[2] is None and masked[4].startswith("In 1998")
 
 
+def test_personal_data_in_a_long_list():
+    """A list of made-up numbers without a break; each is found whole, wherever it stands."""
+    numbers = [f"(202) 555-{k:04d}" for k in range(3000)]
+    text = " ".join(f"tel {x} for all the rooms" for x in numbers)
+    found, = personal_data._all_spans([text], personal_data._train())
+    assert [text[a:b] for _, a, b, _ in found] == numbers
+
+
 def test_personal_data_is_counted_by_kind(spark):
     folder = scratch_dir(spark, "folder")
     rows = [(1, "a.b@c.example d@e.example 10.0.0.1 +1 (202) 555-0147"), (2, None)]
