@@ -9,6 +9,20 @@ LABELLED_LINES = [
     "his address was [email:k_7+news@mail3.example.net].",
     "contact: [email:office (at) example.org] for keys",
     "email [email:jo4@example] today",
+    "our address: [email:info(at)example.net]",
+    "ask [email:mia(at)example.com] about the boat",
+    "[email:ann (at) example (dot) org] is the contact",
+    "send it to [email:lee (at) example (dot) com], please",
+    "the author, [email:k_lee (at) mail.example.co.uk], agreed",
+    "send notes to [email:jo.may (at) post.example.org]. Thanks",
+    "reach them at [email:kim (at) mail (dot) example (dot) net] for a talk",
+    "she is at [email:post (at) example (dot) org] until May",
+    "mail: [email:eva.may (at) example.org]",
+    "mail: [email:eva(at)post.example.org]",
+    "ask [email:sam(at)mail.example.com] for a room",
+    "look (at) this",
+    "we came (at) noon to the old house",
+    "the office (at) example street was shut",
     "the host [ip:10.4.22.7] did not answer",
     "from [ip:192.0.2.55], port 80",
     "login from ip [ip:198.51.100.23] at night",

@@ -3,7 +3,8 @@
 Strict patterns find the usual forms.  A linear-chain conditional random field over the
 shapes of words adds forms that the patterns miss, such as phone numbers without a country
 code.  It is trained on the small table ``labelled_contacts`` and decodes the words around
-digits and @ signs by Viterbi in numpy batches; words far from both are never tagged.
+digits and @ signs, also written out as (at), by Viterbi in numpy batches; words far from
+both are never tagged.
 Added spans do not overlap those of the patterns.
 
 Null and empty texts have no spans and are not changed.
@@ -34,8 +35,10 @@ _DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+")
 _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_SIGNAL = re.compile(r"[0-9@]\S*")
-_WORD = re.compile(r"\S+")
+_WRITTEN_AT = re.compile(r"[(\[{<]\s?(?i:at)\s?[)\]}>]")
+_WRITTEN_DOT = re.compile(r"[(\[{<](?i:dot)[)\]}>]")
+_SIGNAL = re.compile(r"[0-9@(\[{<](?:(?<=[0-9@])|\s?(?i:at)\s?[)\]}>]\s*)\S*")
+_WORD = re.compile(r"(?:[(\[{<]\s(?i:at)\s[)\]}>]|\S)+")  # "( at )" is one word
 _MARKED = re.compile(r"\[(email|ip|card|phone):([^\]]*)\]")
 
 
@@ -115,7 +118,7 @@ def _luhn(digits: str) -> bool:
 
 
 def _stretches(text: str) -> list[tuple[int, int]]:
-    """Merged ranges of text with a few words on both sides of every digit or @ sign."""
+    """Merged ranges of text with a few words on both sides of every digit or @ sign, also a written-out one."""
     ranges: list[list[int]] = []
     for signal in _SIGNAL.finditer(text):
         begin, end = signal.span()
@@ -134,7 +137,7 @@ def _stretches(text: str) -> list[tuple[int, int]]:
 @lru_cache(100_000)
 def _traits(word: str) -> tuple[str, ...]:
     """Features of one word: its shape, its count of digits, and the word itself if it is short."""
-    word = word[:64]
+    word = _WRITTEN_DOT.sub(".", _WRITTEN_AT.sub("@", word[:64]))
     shape = re.sub(r"[^\W\d_]+", "a", re.sub(r"[0-9]+", "0", word.rstrip(".,;:!?")))
     digits = sum(c.isdigit() for c in word)
     inner = word.strip(".,;:()\"'")
@@ -227,7 +230,7 @@ def _log_sum(x: np.ndarray) -> np.ndarray:
 
 
 def _by_tagger(texts: list[str], base: list[list[tuple]], model: _Tagger) -> list[list[tuple[int, int, int]]]:
-    """Spans of equally tagged words with a digit or @ sign that no pattern covers."""
+    """Spans of equally tagged words with a digit or (written-out) @ sign that no pattern covers."""
     found: list[list[tuple[int, int, int]]] = [[] for _ in texts]
     work: list[tuple[int, list[re.Match]]] = []
     waiting = 0
@@ -293,6 +296,6 @@ def _spans(text: str, words: list[re.Match], tags: np.ndarray, base: list[tuple]
             end -= 1
         while begin < end and text[begin] in ",;:\"'|":
             begin += 1
-        if any(c.isdigit() or c == "@" for c in text[begin:end]):
+        if any(c.isdigit() or c == "@" for c in text[begin:end]) or tags[a] == 1 and _WRITTEN_AT.search(text, begin, end):
             spans.append((int(tags[a]) - 1, begin, end))
     return spans

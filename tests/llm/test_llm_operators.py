@@ -137,6 +137,14 @@ def test_personal_data_in_a_long_list():
     assert [text[a:b] for _, a, b, _ in found] == numbers
 
 
+@pytest.mark.parametrize("address", ["desk (at) example.org", "lena.berg [at] mail.example.com", "info(at)example.de", "mia [AT] example [dot] com", "tom ( at ) example.net"])
+def test_personal_data_with_a_written_out_at(address):
+    """Made-up addresses without a digit or @ sign; the same word in running text is left alone."""
+    texts = [f"You can reach us at {address} for the keys.", "They arrived (at) noon. Look [at] the house and wait."]
+    first, second = personal_data._all_spans(texts, personal_data._train())
+    assert [(k, texts[0][a:b], p) for k, a, b, p in first] == [(0, address, False)] and not second
+
+
 def test_personal_data_is_counted_by_kind(spark):
     folder = scratch_dir(spark, "folder")
     rows = [(1, "a.b@c.example d@e.example 10.0.0.1 +1 (202) 555-0147"), (2, None)]
