@@ -6,6 +6,7 @@ Tokenizer files lie in the folder that the environment variable TOKENIZER_DIR na
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,12 +16,15 @@ from spreadscope.llm.decontaminate import mark_passages
 from spreadscope.llm.language_model import score_texts
 from spreadscope.llm.near_documents import near_duplicate_groups
 from spreadscope.llm.near_vectors import link_vectors
+from spreadscope.llm.packing import pack_documents
 from spreadscope.llm.page_text import extract_text
 from spreadscope.llm.personal_data import KINDS, find_personal_data
 from spreadscope.llm.repeated_passages import remove_repeats
 from spreadscope.llm.sampled_pieces import load_pieces, sample_pieces
 from spreadscope.llm.token_files import read_token_files, write_token_files
 from spreadscope.llm.toxicity import learn_toxicity, sample_labels, score_toxicity
+from spreadscope.llm.vector_codes import encode_vectors
+from spreadscope.llm.whitening import whiten
 from spreadscope.session import scratch_dir
 
 TOXIC_FROM = 0.3
@@ -109,3 +113,36 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     labelled = documents.join(sample_labels(_table(spark, folder, "labels").where(_fold(4) != 2)), "doc_id")
     scored = score_toxicity(documents, learn_toxicity(labelled), into="score")
     return scored.select("doc_id", F.coalesce(_fold(4) == 2, F.lit(False)).alias("held_out"), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"))
+
+
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """A four-byte code for every embedding vector, with its error and that of its label."""
+    found = encode_vectors(_table(spark, folder, "embeddings"))
+    digest = hashlib.sha256(",".join(map(str, found.codebooks.ravel().tolist())).encode()).hexdigest()
+    codes = found.codes.checkpoint()
+    by_label = codes.groupBy(F.col("label").alias("group")).agg(F.sum("error").alias("label_error"))
+    code = F.array_join(F.transform("code", lambda c: F.lpad(F.lower(F.hex(c)), 2, "0")), "")
+    return codes.join(by_label, F.col("label").eqNullSafe(F.col("group"))).select(
+        "vec_id", code.alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding vector on the eight strongest directions, a row for each.
+
+    A constant added to all components would change none of these figures, so none is added.
+    """
+    found = whiten(_table(spark, folder, "embeddings"))
+    share = F.array(*[F.lit(x) for x in found.explained]).cast("array<double>")
+    rows = found.rows.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
+    return rows.select(
+        "vec_id", (F.col("place") + 1).alias("component"), F.lit(found.n).cast("long").alias("n"), "deviation", "whitened",
+        F.get(share, F.col("place")).alias("explained"), F.lit(found.identity_error).alias("identity_error"))
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Place of every piece of the documents in sequences of 1024 tokens, with a checksum of its ids."""
+    with open(tokenizer_file("byte_bpe_50k.json"), encoding="utf-8") as file:
+        packed = pack_documents(_table(spark, folder, "documents"), file.read(), end_id=2)
+    return packed.select(
+        "doc_id", "piece", "start", F.col("length").cast("long").alias("length"), F.crc32("ids").alias("ids_crc32"),
+        "sequence_id", F.col("offset").cast("long").alias("offset"))
