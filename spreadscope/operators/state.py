@@ -155,17 +155,12 @@ def state_from_parts(db: Tables, current_rates: DataFrame, latest_price: DataFra
     )
 
 
+def newest_ticks(ticks: DataFrame) -> DataFrame:
+    """The newest usable tick of each market in ``ticks``, in the form in which price state is kept."""
+    usable = ticks.where(F.col("price") > F.lit(0)).select("market_id", "last_update", "price_id", "price")
+    return top_per_key(usable, ["market_id"], ["last_update", "price_id"])
+
+
 def advance_latest_prices(latest: DataFrame, new_ticks: DataFrame) -> DataFrame:
-    """Per-market newest tick after adding ``new_ticks`` (positive prices only) to ``latest``."""
-    columns = ["market_id", "last_update", "price_id", "price"]
-    fresh = new_ticks.where(F.col("price") > F.lit(0)).select(*columns)
-    return top_per_key(latest.select(*columns).unionByName(fresh), ["market_id"], ["last_update", "price_id"])
-
-
-def advance_current_rates(current: DataFrame, new_history: DataFrame) -> DataFrame:
-    """Per-market current rate after re-chaining the markets in ``new_history``."""
-    columns = ["market_id", "effective_from", "funding_rate_id", "rate_value"]
-    touched = new_history.select("market_id").distinct()
-    kept = current.join(touched, "market_id", "left_anti").select(*columns)
-    latest = new_history.where(F.col("is_current") == F.lit(True)).select(*columns)
-    return kept.unionByName(latest)
+    """Per-market newest tick after adding ``new_ticks`` to ``latest``."""
+    return newest_ticks(latest.unionByName(new_ticks))

@@ -10,6 +10,8 @@ wrote, read back from storage.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +22,7 @@ from spreadscope.operators import rows as row_loads
 from spreadscope.schema import ID_COLUMN, STORED
 from spreadscope.session import configure, scratch_dir
 from spreadscope.sources.tables import Tables, folder_tables
-from spreadscope.sources.warehouse import Transaction, Warehouse, month_of
+from spreadscope.sources.warehouse import Transaction, Warehouse, market_group, month_of
 
 RUN_TIME = dt.datetime(2026, 6, 1, 0, 0, tzinfo=dt.timezone.utc)
 GENERATED_VENUES = ["TAMSIN", "KORVEX"]
@@ -38,10 +40,12 @@ def open_warehouse(spark: SparkSession, folder: str, label: str = "store") -> Wa
 
 def keep_rejected(tx: Transaction, feed: str, rejected: DataFrame) -> None:
     """Append rejected messages to ``<feed>_rejected``, skipping ids already kept by the same step."""
-    table = f"{feed}_rejected"
-    key = ID_COLUMN[feed]
-    kept = tx.read(table).select(key, "step")
-    tx.append(table, rejected.join(kept, [key, "step"], "left_anti"))
+    table, key = f"{feed}_rejected", ID_COLUMN[feed]
+    low, high = rejected.agg(F.min(key), F.max(key)).first()
+    if low is not None:
+        # The range is a pushed filter, so a batch is not compared with everything kept before.
+        kept = tx.read(table).where(F.col(key).between(low, high)).select(key, "step")
+        tx.append(table, rejected.join(kept, [key, "step"], "left_anti"))
 
 
 # -- table creation and row loads ---------------------------------------------
@@ -295,31 +299,80 @@ def load_summary(before: Tables, after: Tables, rejects: dict[str, DataFrame]) -
 
 
 def scd2_apply_in(tx: Transaction, rate_feed: DataFrame) -> DataFrame:
-    """Folds observations into funding_rates; returns the new history of touched markets.
+    """Folds observations into funding_rates; returns the versions read and added, as they are now.
 
-    The table is kept in monthly slices of effective_from.  Only months that
-    hold an added, altered or dropped version are rewritten: their rows of
-    untouched markets as stored, plus the touched markets' new versions.
-    The first fold over a table not yet sliced rewrites it whole, once.
+    Markets folded before are listed in ``rate_month_starts``; of these only the months next to an
+    observation are read and, where a version changed, rewritten.  A market's first fold reads all
+    of its versions, as they may overlap or leave gaps.  The first fold over a table that is not
+    stored by month rewrites it whole, once.
     """
     db = tx.tables()
-    new_history = history.scd2_apply(db, rate_feed).checkpoint(eager=True)
-    if not tx.monthly("funding_rates"):
+    forget_stale_starts(tx)
+    observations = history.rate_observations(db, rate_feed).checkpoint(eager=True)
+    touched = observations.select("market_id").distinct()
+    if not tx.sliced("funding_rates"):
+        new_history = history.scd2_apply(db, rate_feed).checkpoint(eager=True)
         tx.replace("funding_rates", history.merged_history(db, new_history), new_rows=new_history)
+        keep_month_starts(tx, history.month_starts(new_history))
         return new_history
-    touched = new_history.select("market_id").distinct()
-    stored = db.funding_rates.join(touched, "market_id", "left_semi")
+
+    starts = tx.read("rate_month_starts").join(touched, "market_id", "left_semi").checkpoint(eager=True)
+    months = history.months_to_read(observations, starts)
+    folded_before = starts.select("market_id").distinct()
+    stored = tx.read_slices("funding_rates", months).join(folded_before, "market_id", "left_semi")
+    first_folds = touched.join(folded_before, "market_id", "left_anti")
+    if not first_folds.isEmpty():
+        stored = stored.unionByName(db.funding_rates.join(first_folds, "market_id", "left_semi"))
+    unread = starts.where(~F.col("month").isin(months))
+    next_id = db.max_id("funding_rates")
+    new_history = history.fold_observations(stored, observations, unread, next_id).checkpoint(eager=True)
+
     changed = history.changed_starts(stored, new_history)
-    months = sorted(r[0] for r in changed.select(month_of("effective_from").alias("m")).distinct().collect())
-    if months:
-        untouched = tx.read_months("funding_rates", months).join(touched, "market_id", "left_anti")
-        fresh = new_history.where(month_of("effective_from").isin(months))
-        tx.replace_months(
-            "funding_rates", months, untouched.select(*fresh.columns).unionByName(fresh), new_rows=new_history
-        )
+    rewritten = sorted(r[0] for r in changed.select(month_of("effective_from").alias("m")).distinct().collect())
+    if rewritten:
+        month = month_of("effective_from")
+        replaced = new_history.select("market_id", month.alias("_month")).union(stored.select("market_id", month)).distinct()
+        others = tx.read_slices("funding_rates", rewritten).withColumn("_month", month).join(replaced, ["market_id", "_month"], "left_anti")
+        fresh = new_history.where(month.isin(rewritten))
+        tx.replace_slices("funding_rates", rewritten, others.select(*fresh.columns).unionByName(fresh), new_rows=new_history)
+    keep_month_starts(tx, history.month_starts(new_history).unionByName(unread))
     return new_history
 
 
+def forget_stale_starts(tx: Transaction) -> None:
+    """Empty ``rate_month_starts`` if another job has changed funding_rates since the last fold."""
+    if tx.marker("folded:funding_rates") != _listing(tx, "funding_rates"):
+        tx.replace("rate_month_starts", tx.read("rate_month_starts").limit(0))
+
+
+def keep_month_starts(tx: Transaction, starts: DataFrame) -> None:
+    """Replace the month starts of the markets in ``starts``, and note which files they describe."""
+    update_market_rows(tx, "rate_month_starts", starts)
+    tx.set_marker("folded:funding_rates", _listing(tx, "funding_rates"))
+
+
+def _listing(tx: Transaction, table: str) -> str:
+    return hashlib.sha256("\n".join(tx.paths(table)).encode()).hexdigest()
+
+
+def update_market_rows(
+    tx: Transaction, table: str, changes: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame] | None = None
+) -> None:
+    """Put ``changes`` in place of their markets' rows in a table that holds state by market.
+
+    ``merge``, if given, makes the new rows from the stored rows of these markets and the
+    changes.  Only the groups of markets that the changes belong to are read and written.
+    """
+    changes = changes.checkpoint(eager=True)
+    groups = sorted(r[0] for r in changes.select(market_group()).distinct().collect())
+    if not groups:
+        return
+    stored, markets = tx.read_slices(table, groups), changes.select("market_id").distinct()
+    rows = merge(stored.join(markets, "market_id", "left_semi"), changes) if merge else changes
+    others = stored.join(markets, "market_id", "left_anti")
+    tx.replace_slices(table, groups, others.select(*stored.columns).unionByName(rows.select(*stored.columns)))
+
+
 def rate_rejects(tx: Transaction, rate_feed: DataFrame, step: str) -> DataFrame:
     """Rate messages that cannot become history observations, with the first rule they break."""
     split = feeds.with_resolution(feeds.distinct_messages(rate_feed, "rate_feed"), tx.tables())
@@ -343,7 +396,7 @@ def price_load_with_state(tx: Transaction, quotes: DataFrame) -> DataFrame:
     """price_load, then the per-market newest price advanced by the added ticks."""
     ensure_market_state(tx)
     added = price_load_in(tx, quotes)
-    tx.replace("latest_price_state", state.advance_latest_prices(tx.read("latest_price_state"), added))
+    update_market_rows(tx, "latest_price_state", state.newest_ticks(added), state.advance_latest_prices)
     return added
 
 
@@ -351,7 +404,7 @@ def scd2_apply_with_state(tx: Transaction, rate_feed: DataFrame) -> DataFrame:
     """scd2_apply, then the per-market current rate of the re-chained markets."""
     ensure_market_state(tx)
     new_history = scd2_apply_in(tx, rate_feed)
-    tx.replace("current_rate_state", state.advance_current_rates(tx.read("current_rate_state"), new_history))
+    update_market_rows(tx, "current_rate_state", new_history.where("is_current"))
     return new_history
 
 

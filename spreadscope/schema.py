@@ -201,7 +201,15 @@ CURRENT_RATE_STATE = _schema(
     ("funding_rate_id", T.LongType()),
     ("rate_value", RATE),
 )
+# The first rate version of each market and month, for markets whose versions follow each other
+# without faults; with it a fold finds the months that it has to read.
+RATE_MONTH_STARTS = _schema(
+    ("market_id", T.LongType()),
+    ("month", T.StringType()),
+    ("first_start", T.TimestampType()),
+)
 MARKET_STATE_TABLES = {
+    "rate_month_starts": RATE_MONTH_STARTS,
     "latest_price_state": LATEST_PRICE_STATE,
     "current_rate_state": CURRENT_RATE_STATE,
 }

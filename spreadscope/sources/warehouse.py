@@ -12,6 +12,9 @@ table, the folders that make it up.  This gives the jobs what they need:
 * a stream records the last micro-batch it applied in the same commit as
   that batch's rows, so a replayed batch is recognised and skipped.
 
+Files written here carry the declared columns, and those of a given folder are checked
+once, so that a later job does not open the footers of old files again.
+
 The manifest itself is a small Parquet dataset partitioned by version,
 written and read with Spark, so the root may be on any file system the
 cluster can reach; finding the newest version reads footers only.  Seed folders (read-only tables laid
@@ -24,7 +27,7 @@ import json
 import uuid
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -49,20 +52,28 @@ WRITE_ORDER = {
 
 KNOWN_SCHEMAS = {**ALL_TABLES, **REJECTED, **MARKET_STATE_TABLES}
 
-# Tables stored in monthly slices of a timestamp column (UTC), so a change
-# to recent rows rewrites only the months it touches, not the whole history.
-MONTHLY = {"funding_rates": "effective_from"}
-MONTH_DIR = "_month"
+MARKET_GROUPS = 16
 
 
-def month_of(column: str):
+def month_of(column: str) -> Column:
     """The 'yyyy-MM' slice of a timestamp column, in the session time zone (UTC)."""
     return F.date_format(F.col(column), "yyyy-MM")
 
 
-def leaf_month(path: str) -> str | None:
-    """The month of a monthly leaf folder, or None for any other folder."""
-    marker = f"/{MONTH_DIR}="
+def market_group(column: str = "market_id") -> Column:
+    """The slice of a market's rows in the tables that hold state by market."""
+    return F.concat(F.lit("group-"), F.pmod(F.col(column), F.lit(MARKET_GROUPS)))
+
+
+# Tables stored in slices, so that a change rewrites only the slices it touches: rate history
+# by month (UTC), and what is kept for each market by groups of markets.
+SLICES = {"funding_rates": lambda: month_of("effective_from"), **dict.fromkeys(MARKET_STATE_TABLES, market_group)}
+SLICE_DIR = "_slice"
+
+
+def slice_of(path: str) -> str | None:
+    """The slice that a folder holds, or None for a folder with rows of any slice."""
+    marker = f"/{SLICE_DIR}="
     return path.rsplit(marker, 1)[1] if marker in path else None
 
 
@@ -80,6 +91,7 @@ class Warehouse:
         self._version: int | None = None
         self._tables: dict[str, list[str]] = {}
         self._markers: dict[str, str] = {}
+        self._checked: set[str] = set()  # given folders whose files carry the declared columns
         self.refresh()
 
     # -- manifest -----------------------------------------------------------
@@ -104,6 +116,7 @@ class Warehouse:
                 self._tables[name] = json.loads(value)
             else:
                 self._markers[name] = value
+        self._checked.update(json.loads(self._markers.get("checked", "[]")))
 
     def _newest(self) -> int | None:
         """The highest version with a written manifest; empty folders do not count."""
@@ -138,8 +151,10 @@ class Warehouse:
             raise KeyError(f"unknown table {name}")
         if not paths:
             return self.spark.createDataFrame([], schema)
-        if name in ALL_TABLES:
-            return read_table(self.spark, paths, name)
+        unchecked = [p for p in paths if p not in self._checked and not p.startswith(f"{self.root}/")]
+        if unchecked:
+            read_table(self.spark, unchecked, name)
+            self._checked.update(unchecked)
         return self.spark.read.schema(schema).parquet(*paths)
 
     def tables(self) -> Tables:
@@ -163,22 +178,23 @@ class Warehouse:
         schema = KNOWN_SCHEMAS[name]
         out = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
         order = WRITE_ORDER.get(name, [])
-        if name not in MONTHLY:
+        if name not in SLICES:
             if order:
                 out = out.sortWithinPartitions(*order)
             out.write.mode("errorifexists").parquet(path)
             return [path]
-        # Rebalancing brings the rows of a month together and still splits large months.
-        out = out.withColumn(MONTH_DIR, month_of(MONTHLY[name])).hint("rebalance", MONTH_DIR).sortWithinPartitions(MONTH_DIR, *order)
-        out.write.mode("errorifexists").partitionBy(MONTH_DIR).parquet(path)
+        # Rebalancing brings the rows of a slice together and still splits large slices.
+        out = out.withColumn(SLICE_DIR, SLICES[name]()).hint("rebalance", SLICE_DIR).sortWithinPartitions(SLICE_DIR, *order)
+        out.write.mode("errorifexists").partitionBy(SLICE_DIR).parquet(path)
         listing = self.spark.read.schema(
-            T.StructType(schema.fields + [T.StructField(MONTH_DIR, T.StringType())])
+            T.StructType(schema.fields + [T.StructField(SLICE_DIR, T.StringType())])
         ).parquet(path)
-        months = sorted(r[0] for r in listing.select(MONTH_DIR).distinct().collect())
-        return [f"{path}/{MONTH_DIR}={m}" for m in months]
+        slices = sorted(r[0] for r in listing.select(SLICE_DIR).distinct().collect())
+        return [f"{path}/{SLICE_DIR}={s}" for s in slices]
 
     def _publish(self, tables: dict[str, list[str]], markers: dict[str, str]) -> None:
         version = self.version + 1
+        markers = {**markers, "checked": json.dumps(sorted(self._checked))}
         rows = [("table", n, json.dumps(p)) for n, p in sorted(tables.items())]
         rows += [("marker", n, v) for n, v in sorted(markers.items())]
         manifest = self.spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1)
@@ -238,33 +254,36 @@ class Transaction:
         self._raise_mark(name, written, known)
         return written
 
-    def monthly(self, name: str) -> bool:
-        """Whether every folder of ``name`` is a monthly slice (so months can be replaced)."""
+    def sliced(self, name: str) -> bool:
+        """Whether every folder of ``name`` holds a single slice, so that slices can be replaced."""
         paths = self._tables.get(name, [])
-        return name in MONTHLY and bool(paths) and all(leaf_month(p) for p in paths)
+        return name in SLICES and all(slice_of(p) for p in paths)
 
-    def read_months(self, name: str, months: list[str]) -> DataFrame:
-        """The rows of ``name`` stored in the given monthly slices."""
-        wanted = set(months)
-        return self.warehouse.read(name, [p for p in self._tables.get(name, []) if leaf_month(p) in wanted])
+    def read_slices(self, name: str, slices: list[str]) -> DataFrame:
+        """The rows of ``name`` stored in the given slices; no other file is opened."""
+        wanted = set(slices)
+        return self.warehouse.read(name, [p for p in self._tables.get(name, []) if slice_of(p) in wanted])
 
-    def replace_months(
-        self, name: str, months: list[str], df: DataFrame, new_rows: DataFrame | None = None
+    def replace_slices(
+        self, name: str, slices: list[str], df: DataFrame, new_rows: DataFrame | None = None
     ) -> DataFrame:
-        """Make ``df`` the whole content of the given months of ``name``; other months stay."""
+        """Make ``df`` the whole content of the given slices of ``name``; other slices stay."""
         known = self._ensure_mark(name)
-        wanted = set(months)
+        wanted = set(slices)
         paths = self.warehouse._write(name, df)
-        stray = {leaf_month(p) for p in paths} - wanted
+        stray = {slice_of(p) for p in paths} - wanted
         if stray:
-            raise ValueError(f"rows outside the replaced months: {sorted(stray)}")
-        kept = [p for p in self._tables.get(name, []) if leaf_month(p) not in wanted]
+            raise ValueError(f"rows outside the replaced slices: {sorted(stray)}")
+        kept = [p for p in self._tables.get(name, []) if slice_of(p) not in wanted]
         self._tables[name] = kept + paths
         self.written.setdefault(name, []).extend(paths)
         written = self.warehouse.read(name, paths)
         self._raise_mark(name, new_rows if new_rows is not None else written, known)
         return written
 
+    def paths(self, name: str) -> list[str]:
+        return list(self._tables.get(name, []))
+
     def replace(self, name: str, df: DataFrame, new_rows: DataFrame | None = None) -> DataFrame:
         """Make ``df`` the whole content of ``name``; returns it as written.
 
@@ -288,20 +307,6 @@ class Transaction:
             self._markers[f"max_id:{name}"] = str(self.tables().max_id(name))
         return True
 
-    def compact(self, name: str, files: int = 1) -> DataFrame:
-        """Rewrite ``name`` into ``files`` files per folder (per month for monthly tables).
-
-        Every append adds a folder, so a table fed by a stream gathers many
-        small ones; compaction keeps listings and the manifest short.  Rows
-        are unchanged; the old folders stay on disk but leave the manifest.
-        """
-        current = self.read(name)
-        if name in MONTHLY:
-            current = current.repartition(files, month_of(MONTHLY[name]))
-        else:
-            current = current.repartition(files)
-        return self.replace(name, current)
-
     def marker(self, name: str) -> str | None:
         return self._markers.get(name)
 

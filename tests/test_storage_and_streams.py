@@ -187,7 +187,7 @@ def test_maintained_state_equals_recomputed_state(spark, sf001):
 
 def test_rate_folds_rewrite_only_changed_months(spark):
     from spreadscope.plans import loading
-    from spreadscope.sources.warehouse import leaf_month
+    from spreadscope.sources.warehouse import slice_of
 
     folder = tempfile.mkdtemp(prefix="seed-")
     month = [dt.datetime(2026, m, 10) for m in (1, 2, 3)]
@@ -216,11 +216,11 @@ def test_rate_folds_rewrite_only_changed_months(spark):
     with wh.transaction() as tx:
         loading.scd2_apply_in(tx, first)
     sliced = wh.paths("funding_rates")
-    assert sorted(leaf_month(p) for p in sliced) == ["2026-01", "2026-02", "2026-03"]
+    assert sorted(slice_of(p) for p in sliced) == ["2026-01", "2026-02", "2026-03"]
     with wh.transaction() as tx:
         loading.scd2_apply_in(tx, second)
     after = wh.paths("funding_rates")
-    assert {leaf_month(p) for p in set(sliced) & set(after)} == {"2026-01", "2026-02"}
+    assert {slice_of(p) for p in set(sliced) & set(after)} == {"2026-01", "2026-02"}
 
     whole = Warehouse(spark, tempfile.mkdtemp(prefix="wh-"), seed=folder)
     with whole.transaction() as tx:
@@ -231,22 +231,6 @@ def test_rate_folds_rewrite_only_changed_months(spark):
     assert split == joint and sum(split.values()) == 8
 
 
-def test_compaction_keeps_rows_and_shortens_the_listing(spark):
-    wh = Warehouse(spark, tempfile.mkdtemp(prefix="wh-"))
-    for i in range(4):
-        rows = spark.createDataFrame(
-            [(i * 10 + j, 1, D("1.5"), T0 + dt.timedelta(days=40 * j)) for j in range(3)], ALL_TABLES["market_prices"]
-        )
-        with wh.transaction() as tx:
-            tx.append("market_prices", rows)
-    before = sorted(tuple(r) for r in wh.read("market_prices").collect())
-    assert len(wh.paths("market_prices")) == 4
-    with wh.transaction() as tx:
-        tx.compact("market_prices")
-    assert len(wh.paths("market_prices")) == 1
-    assert sorted(tuple(r) for r in wh.read("market_prices").collect()) == before
-
-
 def test_strict_append_is_all_or_nothing(spark):
     from spreadscope.plans import loading
 
