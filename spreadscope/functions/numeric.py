@@ -59,10 +59,23 @@ def pct_from_units(a: Column, b: Column) -> Column:
 
 
 def exact_order(numerator: Column, denominator: Column) -> Column:
-    """Sorts as numerator / denominator, down to 17 places: whole part, then further digits."""
+    """Sorts as numerator / denominator: whole part, then 51 places, 17 at a time.
+
+    Fractions of denominators below 10**20 that differ at all do so within 40 places, so the
+    order is exact.
+    """
     rest = F.pmod(numerator, denominator)
-    whole = _quotient(numerator - rest, denominator)
-    return F.struct(whole.alias("whole"), _quotient(rest * F.lit(Decimal(10**17)), denominator).alias("places"))
+    digits = [_quotient(numerator - rest, denominator).alias("whole")]
+    for name in ("places", "more_places", "last_places"):
+        digits.append(_quotient(rest * F.lit(Decimal(10**17)), denominator).alias(name))
+        rest = rest * F.lit(Decimal(10**17)) % denominator
+    return F.struct(*digits)
+
+
+def mean_of(total: Column, n: Column) -> Column:
+    """total / n of a decimal total with 6 places, exact, rounded half away from zero to 6 places."""
+    units = (total * F.lit(RATE_UNITS)).cast("decimal(37,0)")
+    return _micro(_integral(units, n.cast("decimal(20,0)")))
 
 
 def profit_units(a: Column, b: Column, g: Column) -> Column:

@@ -38,6 +38,7 @@ class RunGrid:
         end = utc(end) if end is not None else start
         if end < start:
             raise ValueError("end precedes start")
+        self.start, self.step = start, step
         self.step_us = step // dt.timedelta(microseconds=1)
         self.start_us = epoch_micros(start)
         self.count = (epoch_micros(end) - self.start_us) // self.step_us + 1
@@ -53,6 +54,14 @@ class RunGrid:
         """Index of the last run time strictly before ts (-1 when none)."""
         return self.first_run_at_or_after(ts) - F.lit(1)
 
+    def runs_within(self, start: Column, end: Column) -> tuple[Column, Column]:
+        """First and last run in the half-open period; the first is greater if there is none."""
+        newest = F.lit(self.count - 1).cast("long")
+        return self.first_run_at_or_after(start), F.when(end.isNull(), newest).otherwise(F.least(self.last_run_before(end), newest))
+
+    def time(self, index: int) -> dt.datetime:
+        return self.start + index * self.step
+
     def run_time(self, index: Column) -> Column:
         return F.timestamp_micros(F.lit(self.start_us) + index * F.lit(self.step_us))
 
@@ -66,10 +75,7 @@ def rates_over_runs(db: Tables, grid: RunGrid) -> DataFrame:
     versions = db.funding_rates.where(F.col("effective_from") <= grid.end).select(
         "funding_rate_id", "market_id", "rate_value", "effective_from", "effective_to"
     )
-    first = grid.first_run_at_or_after(F.col("effective_from"))
-    last = F.when(F.col("effective_to").isNull(), F.lit(grid.count - 1).cast("long")).otherwise(
-        F.least(grid.last_run_before(F.col("effective_to")), F.lit(grid.count - 1).cast("long"))
-    )
+    first, last = grid.runs_within(F.col("effective_from"), F.col("effective_to"))
     covered = versions.where(first <= last).withColumn(RUN, F.explode(F.sequence(first, last)))
     winners = top_per_key(
         covered,

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from spreadscope.functions.conflicts import accept_first
 from spreadscope.functions.ids import assign_ids
 from spreadscope.operators import feeds
+from spreadscope.operators.state import newest_ticks
 from spreadscope.schema import (
     ASSET_TYPES,
     EXCHANGES,
@@ -321,6 +322,19 @@ def price_candidates(db: Tables, price_feed: DataFrame) -> DataFrame:
     ).withColumn("_last_update", quote_time(price_feed)).withColumn("_price", price)
 
 
+def quoted_prices(db: Tables, price_feed: DataFrame) -> DataFrame:
+    """The newest accepted quote of each market, in the form in which price state is kept.
+
+    Quotes have no tick id.  Their negative feed id stands in for it, so that at one instant a
+    stored tick comes first and then the earliest message.
+    """
+    accepted = price_candidates(db, price_feed).where("_rule is null")
+    return newest_ticks(accepted.select(
+        "market_id", F.col("_last_update").alias("last_update"), (-F.col("feed_id")).alias("price_id"),
+        F.col("_price").cast("decimal(20,8)").alias("price"),
+    ))
+
+
 def load_prices(db: Tables, price_feed: DataFrame, start: int | None = None) -> Load:
     """Quotes as price ticks, skipping (market_id, last_update) already stored or accepted."""
     split = price_candidates(db, price_feed).checkpoint(eager=True)

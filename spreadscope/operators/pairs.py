@@ -11,11 +11,12 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spreadscope.functions.numeric import (
     exact_terms,
+    mean_of,
     price_gap_order,
     price_spread_pct,
     scored_columns,
@@ -122,6 +123,31 @@ def order_price_pairs(pairs: DataFrame) -> DataFrame:
     ).drop("_abs_ratio")
 
 
+def price_gap_history(bars: DataFrame, markets: DataFrame) -> DataFrame:
+    """Each same-token pair's latest price gap among the gaps of all hours in which both have a price.
+
+    ``bars`` are hourly price bars, ``markets`` the listed markets.  Gaps are signed percentages
+    of leg 1's price; leg 1 has the smaller id.  A pair's hours are one group, bounded by the
+    length of the history.
+    """
+    closes = bars.join(markets.select("market_id", "exchange", "token"), "market_id").withColumnRenamed("close_price", "price")
+    gaps = same_token_pairs(closes, ["price"], lambda c: c("market_id1") < c("market_id2"), ["bar_start"]).select(
+        "token", F.col("market_id1").alias("market1_id"), F.col("market_id2").alias("market2_id"),
+        F.col("bar_start"), price_spread_pct(F.col("price1"), F.col("price2")).alias("gap"),
+    )
+    pair = ["market1_id", "market2_id"]
+    latest = F.max(F.struct("bar_start", "gap")).over(Window.partitionBy(*pair))
+    found = gaps.withColumn("_latest", latest).groupBy(*pair).agg(
+        F.first("token").alias("token"), F.count(F.lit(1)).alias("hours"), F.min("gap").alias("min_gap_pct"),
+        F.max("gap").alias("max_gap_pct"), F.sum("gap").alias("_total"), F.first("_latest").alias("_latest"),
+        F.count_if(F.col("gap") <= F.col("_latest.gap")).alias("hours_not_above"),
+    )
+    return found.select(
+        "token", *pair, "hours", "min_gap_pct", "max_gap_pct", mean_of(F.col("_total"), F.col("hours")).alias("mean_gap_pct"),
+        F.col("_latest.bar_start").alias("latest_hour"), F.col("_latest.gap").alias("latest_gap_pct"), "hours_not_above",
+    )
+
+
 def scored_pairs(state: DataFrame, by: list[str] | None = None) -> DataFrame:
     """Directed same-token pairs with rate2 > rate1 (leg 1 is long), scored exactly.
 

@@ -17,7 +17,7 @@ from spreadscope.functions.conflicts import accept_first
 from spreadscope.functions.ids import assign_ids
 from spreadscope.functions.instants import instant
 from spreadscope.operators.quality import repeated_keys, table_violations
-from spreadscope.schema import ID_COLUMN, MAX_LENGTH, STORED, UNIQUE_KEYS
+from spreadscope.schema import ID_COLUMN, MAX_LENGTH, NULLABLE, STORED, UNIQUE_KEYS
 from spreadscope.sources.tables import Tables
 
 # Keys that only some rows take part in: at most one current rate per market.
@@ -36,7 +36,7 @@ class BatchRejected(ValueError):
 
 
 def apply_defaults(batch: DataFrame, table: str, now: dt.datetime) -> DataFrame:
-    """Add omitted columns that have a default; an explicit null is kept as null."""
+    """Add omitted columns with their default, or null where the table allows it; an explicit null is kept."""
     defaults: dict[str, dict[str, Column]] = {
         "funding_rates": {"is_current": F.lit(True)},
         "arbitrage_opportunities": {"calculated_at": instant(now)},
@@ -44,6 +44,9 @@ def apply_defaults(batch: DataFrame, table: str, now: dt.datetime) -> DataFrame:
     for column, value in defaults.get(table, {}).items():
         if column not in batch.columns:
             batch = batch.withColumn(column, value)
+    for field in STORED[table].fields:
+        if field.name in NULLABLE.get(table, ()) and field.name not in batch.columns:
+            batch = batch.withColumn(field.name, F.lit(None).cast(field.dataType))
     return batch
 
 

@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from spreadscope.operators import history_state, pairs, state
+from spreadscope.operators import funding, history_state, pairs, state
 from spreadscope.session import configure, scratch_dir
 from spreadscope.sources.tables import Tables, folder_tables
 
@@ -69,6 +69,7 @@ def run_ranked_opportunities(spark: SparkSession, folder: str) -> DataFrame:
 AS_OF = dt.datetime(2026, 5, 20, 12, 0, tzinfo=dt.timezone.utc)
 BACKTEST_START = dt.datetime(2026, 5, 2, 0, 0, tzinfo=dt.timezone.utc)
 BACKTEST_END = dt.datetime(2026, 5, 29, 0, 0, tzinfo=dt.timezone.utc)
+FUNDING_START = dt.datetime(2026, 5, 1, 0, 0, tzinfo=dt.timezone.utc)
 BACKTEST_STEP = dt.timedelta(hours=8)
 
 
@@ -134,6 +135,33 @@ def opportunity_episodes(
     )
 
 
+def backtest_outcomes(
+    db: Tables,
+    start: dt.datetime = BACKTEST_START,
+    end: dt.datetime = BACKTEST_END,
+    step: dt.timedelta = BACKTEST_STEP,
+) -> DataFrame:
+    """Whether the backtest's pairs would have paid: a day's funding less the widening of the price gap."""
+    return funding.outcomes_after_a_day(db, opportunity_backtest(db, start, end, step), history_state.RunGrid(start, end, step))
+
+
+def price_gap_history(db: Tables) -> DataFrame:
+    """Each same-token pair's latest price gap compared with its own hourly history."""
+    return pairs.price_gap_history(state.market_price_bars(db), state.listed_markets(db))
+
+
+def run_backtest_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    return backtest_outcomes(open_folder(spark, folder))
+
+
+def run_price_gap_history(spark: SparkSession, folder: str) -> DataFrame:
+    return price_gap_history(open_folder(spark, folder))
+
+
+def run_daily_funding_totals(spark: SparkSession, folder: str) -> DataFrame:
+    return funding.daily_funding_totals(open_folder(spark, folder), FUNDING_START, BACKTEST_END)
+
+
 def run_funding_rates_as_of(spark: SparkSession, folder: str) -> DataFrame:
     return history_state.funding_rates_as_of(open_folder(spark, folder), AS_OF)
 

@@ -17,9 +17,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spreadscope.functions.ids import assign_ids
 from spreadscope.operators import feeds, history, ingest, quality, refresh, state
 from spreadscope.operators import rows as row_loads
-from spreadscope.schema import ID_COLUMN, STORED
+from spreadscope.schema import DESCRIPTIONS, FEEDS, ID_COLUMN, STORED
 from spreadscope.session import configure, scratch_dir
 from spreadscope.sources.tables import Tables, folder_tables
 from spreadscope.sources.warehouse import Transaction, Warehouse, market_group, month_of
@@ -51,16 +52,40 @@ def keep_rejected(tx: Transaction, feed: str, rejected: DataFrame) -> None:
 # -- table creation and row loads ---------------------------------------------
 
 
-def create_tables(spark: SparkSession, root: str) -> Warehouse:
-    """A warehouse at ``root`` (a new folder) whose first version holds the six empty tables."""
+def create_tables(spark: SparkSession, root: str, feeds: str | None = None) -> Warehouse:
+    """A warehouse at ``root`` with the six tables, empty and described, in place of any earlier ones.
+
+    ``feeds`` names a folder whose three feeds the warehouse may read.
+    """
     configure(spark)
     wh = Warehouse(spark, root)
     with wh.transaction() as tx:
         for name, schema in STORED.items():
             tx.replace(name, spark.createDataFrame([], schema))
+            tx.describe(name, DESCRIPTIONS.get(name))
+        for feed in FEEDS if feeds else ():
+            tx.link(feed, f"{feeds.rstrip('/')}/{feed}.parquet")
     return wh
 
 
+def table_report(wh: Warehouse) -> DataFrame:
+    """Name, number of rows and description of each of the six tables."""
+    def line(name: str) -> DataFrame:
+        text = F.lit(wh.description(name)).cast("string").alias("description")
+        return wh.read(name).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count", text)
+
+    return reduce(DataFrame.unionByName, [line(name) for name in STORED])
+
+
+def run_create_load_and_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Start from nothing: create the tables, load all three feeds, run the first refresh, report the tables."""
+    wh = create_tables(spark, scratch_dir(spark, "from-nothing"), feeds=folder)
+    with wh.transaction() as tx:
+        market_data_load_in(tx)
+        refresh_in(tx, RUN_TIME)
+    return table_report(wh)
+
+
 def append_rows(tx: Transaction, table: str, batch: DataFrame) -> DataFrame:
     """Append a batch that already has ids, all or nothing: any broken rule raises BatchRejected."""
     violations = row_loads.batch_violations(tx.tables(), table, batch).checkpoint(eager=True)
@@ -195,6 +220,20 @@ def run_funding_rate_load(spark: SparkSession, folder: str) -> DataFrame:
     return added
 
 
+def backfill_rates_in(tx: Transaction, rate_feed: DataFrame) -> DataFrame:
+    """Append the newest observed rate of every market without a current one; other columns take their defaults."""
+    db = tx.tables()
+    found = row_loads.apply_defaults(history.missing_current_rates(db, rate_feed), "funding_rates", RUN_TIME)
+    return tx.append("funding_rates", assign_ids(found, "funding_rate_id", [F.col("market_id")], db.max_id("funding_rates")))
+
+
+def run_missing_rate_backfill(spark: SparkSession, folder: str) -> DataFrame:
+    wh = open_warehouse(spark, folder, "rate-backfill")
+    with wh.transaction() as tx:
+        added = backfill_rates_in(tx, tx.read("rate_feed"))
+    return added
+
+
 def price_load_in(tx: Transaction, quotes: DataFrame) -> DataFrame:
     load = ingest.load_prices(tx.tables(), quotes)
     added = tx.append("market_prices", load.accepted)
@@ -410,11 +449,14 @@ def scd2_apply_with_state(tx: Transaction, rate_feed: DataFrame) -> DataFrame:
 
 def ensure_market_state(tx: Transaction) -> None:
     """Build the per-market state tables from the stored tables, once."""
-    db = tx.tables()
-    if not tx.has("latest_price_state"):
-        tx.replace("latest_price_state", state.latest_price_rows(db))
+    ensure_price_state(tx)
     if not tx.has("current_rate_state"):
-        tx.replace("current_rate_state", state.current_rate_rows(db))
+        tx.replace("current_rate_state", state.current_rate_rows(tx.tables()))
+
+
+def ensure_price_state(tx: Transaction) -> None:
+    if not tx.has("latest_price_state"):
+        tx.replace("latest_price_state", state.latest_price_rows(tx.tables()))
 
 
 def maintained_state(tx_or_wh) -> DataFrame:

@@ -113,6 +113,12 @@ STORED = {
     "arbitrage_opportunities": ARBITRAGE_OPPORTUNITIES,
 }
 
+# Descriptions kept with the stored tables, as the source schema words them.
+DESCRIPTIONS = {
+    "funding_rates": "История funding rate по рынкам в формате SCD Type 2",
+    "arbitrage_opportunities": "Рассчитанные потенциальные арбитражные возможности между рынками одного токена",
+}
+
 # The three raw feeds, as the load jobs receive them.
 FEEDS = {
     "rate_feed": RATE_FEED,

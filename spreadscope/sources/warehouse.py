@@ -136,6 +136,9 @@ class Warehouse:
     def marker(self, name: str) -> str | None:
         return self._markers.get(name)
 
+    def description(self, name: str) -> str | None:
+        return self._markers.get(f"description:{name}")
+
     def paths(self, name: str) -> list[str]:
         return list(self._tables.get(name, []))
 
@@ -299,6 +302,16 @@ class Transaction:
         self._raise_mark(name, new_rows if new_rows is not None else written, known)
         return written
 
+    def link(self, name: str, path: str) -> None:
+        """Read ``name`` from a given folder, which is never written."""
+        self._tables[name] = [path]
+
+    def describe(self, name: str, text: str | None) -> None:
+        """Keep a description with a table; None removes it."""
+        self._markers.pop(f"description:{name}", None)
+        if text is not None:
+            self._markers[f"description:{name}"] = text
+
     def _ensure_mark(self, name: str) -> bool:
         """Record the current largest id once (one aggregate) before the first write."""
         if name not in ID_COLUMN or name not in self._tables:

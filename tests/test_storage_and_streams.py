@@ -29,7 +29,9 @@ def test_skipped_row_blocks_nothing(spark):
     assert [r.n for r in got] == [1, 3]
 
 
-def test_stored_keys_and_long_chains(spark):
+@pytest.mark.parametrize("at_once", [200_000, 0])
+def test_stored_keys_and_long_chains(spark, monkeypatch, at_once):
+    monkeypatch.setattr("spreadscope.functions.conflicts.ROWS_AT_ONCE", at_once)
     # Each row shares a key with the next; a sequential loop accepts every other row.
     rows = [(i, f"name{i // 2}", f"code{(i + 1) // 2}") for i in range(12)]
     batch = spark.createDataFrame(rows, "n long, name string, code string")
@@ -45,6 +47,35 @@ def test_stored_keys_and_long_chains(spark):
     assert got == want
 
 
+def test_a_long_chain_needs_few_jobs(spark):
+    """Each of 3,000 rows shares a key with the next; some rows lack one of the keys."""
+    rows = [(i, None if i % 50 == 7 else f"name{i // 2}", f"code{(i + 1) // 2}") for i in range(3000)]
+    batch = spark.createDataFrame(rows, "n long, name string, code string").repartition(4)
+    spark.sparkContext.setJobGroup("chain", "")
+    got = [r.n for r in accept_first(batch, ["n"], [["name"], ["code"]]).orderBy("n").collect()]
+    jobs = len(spark.sparkContext.statusTracker().getJobIdsForGroup("chain"))
+    spark.sparkContext.setJobGroup("", "")
+    names, codes, want = {None}, set(), []
+    for n, name, code in rows:
+        if (name is None or name not in names) and code not in codes:
+            names.add(name)
+            codes.add(code)
+            want.append(n)
+    assert got == want and jobs < 60
+
+
+def test_rows_without_a_key_are_spread(spark):
+    """Only a tenth of the rows has the second key; no task gets all the others."""
+    from spreadscope.functions.conflicts import _join
+
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    rows = spark.range(8000).selectExpr("struct(id) _order", "if(id % 10 = 0, id, null) k")
+    joined = _join(rows, rows.select("k").where("k is not null").hint("shuffle_hash"), ["k"], "left")
+    sizes = [r[1] for r in joined.groupBy(F.spark_partition_id()).count().collect()]
+    spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert sum(sizes) == 8000 and max(sizes) < 2500
+
+
 def test_ids_do_not_depend_on_partitioning(spark):
     base = spark.range(0, 5000).select(
         (F.col("id") * 7919 % 5000).alias("k"), (F.col("id") % 13).alias("g")
