@@ -28,4 +28,19 @@ LABELLED_PAGES = [
     "<body><table><tr><td><a href=1>Maps</a></td><td>§" + _LONG * 2 + "</td></tr></table><p><a href=2>Imprint</a></p>",
     "<body>§Plain words without any markup at all, which is how some old pages are written.",
     "<body><h1>§A title over text</h1><p>§" + _LONG + "</p><p>§The end.</p>",
+    # Plain pages, where only word counts and links of a block and its neighbours tell menus from text.
+    "<body><div>Home</div><div>News</div><div>Sport</div><div>Weather</div><div>§" + _LONG * 2 + "</div><div>§Nobody came.</div><div>§" + _LONG + "</div>"
+    "<div>Imprint</div><div>Terms</div><div>Top</div>",
+    "<body><table><tr><td>Start</td><td>Maps</td><td>Shop</td></tr></table><div>§" + _LONG + "</div><div>§It rained.</div><div>§" + _LONG * 2 + "</div>"
+    "<div><a href=1>Older</a></div><div>Printed in 1999</div><div>Contact</div>",
+    "<body><div>Menu</div><div>Log in</div><h1>§The ferry</h1><div>§" + _LONG * 3 + "</div><div>§It still runs.</div><div>§" + _LONG + "</div><div>Share</div><div>Print</div>",
+    # A form around the whole page, and small forms.
+    "<body><form><div><a href=1>Home</a></div><div>§" + _LONG * 2 + "</div><div>§" + _LONG + "</div><div>Search</div></form>",
+    "<body><form><article><h1>§The bridge</h1><p>§" + _LONG + "</p><p>§It held.</p></article></form><form><p>Your name</p><p>Your address</p></form>",
+    "<body><article><p>§" + _LONG + "</p><form><p>Send me the weekly letter</p><label>Address</label></form><p>§" + _LONG + "</p></article>",
+    # Articles of short paragraphs, of any length next to any other.
+    "<body><article><h2>§Notes</h2><p>§" + _LONG + "</p><p>§The gate was left open again last night.</p><p>§Why?</p><p>§Nobody on the farm could say.</p><p>§No.</p>"
+    "<p>§We closed it and went home.</p><p>§Rain.</p><p>§It was late, and the lamps were already lit by then.</p><p>§Yes.</p><p>§Two of us stayed.</p></article>",
+    "<body><main><p>§He came by boat in the first week.</p><p>§Alone.</p><p>§Then the others came too, one after another.</p><p>§Soon.</p>"
+    "<p>§" + _LONG * 2 + "</p><p>§There were six of them.</p><p>§Six.</p></main>",
 ]

@@ -2,8 +2,8 @@
 
 A page is cut into flat text blocks at its block-level tags.  A block's features are its
 word count and link density, those of the blocks before and after it, whether it is a
-heading, and whether its enclosing elements name an article or a page part such as a menu,
-footer or comment list.  A small decision tree, trained on the labelled pages of
+heading, and whether its enclosing elements name an article, a form or a page part such as a
+menu, footer or comment list.  A small decision tree, trained on the labelled pages of
 ``labelled_pages``, decides which blocks are main text.
 
 Null and empty pages have an empty text.  Unclosed and stray tags are tolerated.  A
@@ -13,6 +13,7 @@ self-closed svg element is empty, so the text after an icon is kept.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html import unescape
 
 import numpy as np
@@ -22,13 +23,15 @@ from pyspark.sql import functions as F
 
 from spreadscope.llm.labelled_pages import LABELLED_PAGES, MAIN_MARK
 
+# A tag ends before the next "<" outside quotes, so that broken markup is read once.
+_TAG_REST = r"(?:[^'\"<>]|\"[^\"]*\"|'[^']*')*+"
 _MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<svg(?![\w:-])(?:[^'\">]|\"[^\"]*\"|'[^']*')*+(?<=/)>"
-    r"|<(script|style|title|textarea|noscript|template|svg|iframe)(?![\w:-])[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-zA-Z][\w:-]*)((?:[^'\">]|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S | re.I)
+    rf"<!--.*?(?:-->|\Z)|<svg(?![\w:-]){_TAG_REST}(?<=/)>"
+    r"|<(script|style|title|textarea|noscript|template|svg|iframe)(?![\w:-])[^<>]*+>.*?(?:</\1\s*>|\Z)"
+    rf"|<(/?)([a-zA-Z][\w:-]*+)({_TAG_REST})>|<[!?][^<>]*+>", re.S | re.I)
 _INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr img".split())
 _EMPTY = set("area base br col embed hr img input link meta param source track wbr".split())
-_PAGE_PARTS = set("nav header footer aside form button select head menu dialog".split())
+_PAGE_PARTS = set("nav header footer aside button select head menu dialog".split())
 _ARTICLES = {"article", "main"}
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
 _PART_WORDS = set(
@@ -36,7 +39,10 @@ _PART_WORDS = set(
     "disclaimer footer gdpr header menu modal nav navbar navigation newsletter notice pagination popup promo promoted "
     "related replies reply search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split())
 _WORD = re.compile(r"[a-z]+")
-DEPTH = 7
+# Names such as has-sidebar or comments-open tell what a page has, not what the element is.
+_STATES = set("has with without no is not open closed enabled disabled on off".split())
+DEPTH = 9
+_OUTSIDE = ("", False, False, False)
 
 
 def extract_text(pages: DataFrame, html: str = "html", into: str = "text") -> DataFrame:
@@ -62,10 +68,11 @@ def _main_text(page: str, tree: tuple) -> str:
 def _blocks(page: str) -> tuple[list[str], list[tuple]]:
     """Text and features of each block in page order."""
     texts, own = [], []
-    stack: list[tuple[str, bool, bool]] = []  # open elements: name, in an article, in a page part
+    stack: list[tuple[str, bool, bool, bool]] = []  # open elements: name, in an article, in a page part, in a form
+    opened: Counter[str] = Counter()
     pieces: list[str] = []
     linked: list[str] = []
-    in_link = heading = False
+    in_link = heading = own_part = False  # own_part: the paragraph itself is named as a page part
 
     def close_block() -> None:
         nonlocal pieces, linked
@@ -73,9 +80,9 @@ def _blocks(page: str) -> tuple[list[str], list[tuple]]:
         if text:
             words = text.count(" ") + 1
             links = len(unescape(" ".join(linked)).split())
-            _, article, part = stack[-1] if stack else ("", False, False)
+            _, article, part, form = stack[-1] if stack else _OUTSIDE
             texts.append(text)
-            own.append((words, min(1.0, links / words), heading, article, part))
+            own.append((words, min(1.0, links / words), heading, article, part or own_part, form))
         pieces, linked = [], []
 
     at = 0
@@ -93,20 +100,22 @@ def _blocks(page: str) -> tuple[list[str], list[tuple]]:
                 in_link = not closing
             continue
         close_block()
+        own_part = name == "p" and not closing and _names_part(tag[4])
         if name[0] == "h" and name[1:].isdigit():
             heading = not closing
         elif name in _EMPTY or name == "p":
             continue
         elif closing:
-            depth = next((k for k in range(len(stack) - 1, -1, -1) if stack[k][0] == name), None)
-            if depth is not None:
-                del stack[depth:]
+            while opened[name]:
+                opened[stack[-1][0]] -= 1
+                if stack.pop()[0] == name:
+                    break
         else:
-            _, article, part = stack[-1] if stack else ("", False, False)
-            words = {w for x in _NAMES.findall(tag[4]) for w in _WORD.findall(x.lower())} if tag[4] and name not in ("html", "body") else set()
+            _, article, part, form = stack[-1] if stack else _OUTSIDE
             # A header inside an article holds its title.
-            named = name in _PAGE_PARTS and not (name == "header" and article) or bool(words & _PART_WORDS)
-            stack.append((name, article or name in _ARTICLES, part or named))
+            named = name in _PAGE_PARTS and not (name == "header" and article) or name not in ("html", "body") and _names_part(tag[4])
+            stack.append((name, article or name in _ARTICLES, part or named, form or name == "form"))
+            opened[name] += 1
     pieces.append(page[at:])
     close_block()
     edge = (0, 0.0)
@@ -114,6 +123,16 @@ def _blocks(page: str) -> tuple[list[str], list[tuple]]:
     return texts, [(*x, *sides[k], *sides[k + 2]) for k, x in enumerate(own)]
 
 
+def _names_part(attributes: str) -> bool:
+    """Whether a class, id or role names a page part."""
+    for value in _NAMES.findall(attributes) if attributes else ():
+        for name in value.lower().split():
+            words = set(_WORD.findall(name))
+            if words & _PART_WORDS and not words & _STATES:
+                return True
+    return False
+
+
 def _examples() -> tuple[np.ndarray, np.ndarray]:
     features, main = [], []
     for page in LABELLED_PAGES:
