@@ -180,7 +180,8 @@ class _Copies:
             copies.append(self.copy)
         plain = np.array([0 if i is None else i for i in ids], np.int64).view(U64)
         empty = np.array([i is None for i in ids], np.uint64)
-        return mix(mix(plain) + mix(np.array(copies, U64) * U64(2) + empty))
+        # An id and its copy number play different parts, so that they cannot be exchanged.
+        return mix(mix(plain) + np.array(copies, U64) * U64(2) + empty)
 
 
 def _store(folder: str) -> tuple[fs.FileSystem, str]:
@@ -194,6 +195,8 @@ def _store(folder: str) -> tuple[fs.FileSystem, str]:
 
 def _index(hashes: np.ndarray, counts: np.ndarray, width: type) -> bytes:
     """Build the minimal perfect hash level by level: keys alone in their slot stay, the others go on."""
+    if len(np.unique(hashes)) < len(hashes):
+        raise ValueError("two keys of a shard have the same hash")
     levels, sizes, left = [], [], hashes
     while len(left):
         size = max(64, SLOTS_PER_KEY * len(left))
