@@ -7,7 +7,10 @@ the text, and they lie on diagonals at most e apart.  Shared q-grams are therefo
 counted in overlapping diagonal bands; regions that reach the bound are kept and verified
 by aligning the item to them.
 
-Items with fewer than ``least_chars`` letters and digits, and null items, match nothing.
+Items with fewer than ``least_chars`` letters and digits share too few q-grams for that.
+They are found as whole runs of words, without edits, if they have at least ``least_words``
+words; a shorter run, such as "yes", says nothing about where it comes from.  Null items match
+nothing.
 Null and empty texts hold no passage.  The benchmark is shipped to the tasks in blocks of
 bounded size, each of which costs one pass over the documents.
 """
@@ -21,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spreadscope.llm.words import LOWER, U64, hash_sums, slices, text_bytes
+from spreadscope.llm.words import LOWER, U64, Words, find_words, hash_sums, slices, text_bytes
 
 GRAM = 8
 EDITS_PER_HUNDRED = 8
@@ -65,8 +68,52 @@ def _plain(data: np.ndarray) -> np.ndarray:
     return _FOLD[data[_KEPT[data]]]
 
 
+class _ShortItems:
+    """Items as hashes of their runs of words, by the number of words."""
+
+    def __init__(self, ids: list[int], texts: list[str]):
+        words = _plain_words(pa.array(texts, pa.string()))
+        self.by_size: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+        for size in np.unique(words.counts):
+            own = np.flatnonzero(words.counts == size)
+            hashes = words.sequences(words.borders[own], int(size))
+            order = np.argsort(hashes)
+            self.by_size[int(size)] = hashes[order], np.array(ids, np.int64)[own][order]
+
+
+def _plain_words(texts: pa.Array) -> Words:
+    """Words of folded letters and digits; everything else counts as a blank."""
+    data, borders = text_bytes(texts)
+    letters = _KEPT[data]
+    lead, after = data[:-1], data[1:]
+    general = (lead == 0xE2) & np.isin(after, (0x80, 0x81))
+    for signs, size in ((lead == 0xC2, 2), (general, 3)):  # quotation marks, dashes and the like
+        for k in range(size):
+            letters[np.flatnonzero(signs) + k] = False
+    plain = np.where(letters, _FOLD[data], 32).astype(np.uint8)
+    return find_words(pa.LargeStringArray.from_buffers(len(borders) - 1, pa.py_buffer(borders.astype(np.int64)), pa.py_buffer(plain)))
+
+
+def _search_short(texts: pa.Array, items: _ShortItems) -> list[list[dict]]:
+    raw, borders = text_bytes(texts)
+    words = _plain_words(texts)
+    found: list[dict[int, dict]] = [{} for _ in range(len(borders) - 1)]
+    for size, (hashes, ids) in items.by_size.items():
+        first, runs = words.windows(size)
+        low, high = np.searchsorted(hashes, runs), np.searchsorted(hashes, runs, "right")
+        for at in np.flatnonzero(high > low):
+            start, end = int(words.starts[first[at]]), int(words.ends[first[at] + size - 1])
+            owner = int(np.searchsorted(borders, start, "right")) - 1
+            for item in ids[low[at] : high[at]].tolist():
+                if item not in found[owner]:
+                    characters = (raw[borders[owner] : end] & 0xC0) != 0x80
+                    begin = int(characters[: start - borders[owner]].sum())
+                    found[owner][item] = {"item_id": item, "edits": 0, "begin": begin, "end": int(characters.sum())}
+    return [list(x.values()) for x in found]
+
+
 def mark_passages(
-    documents: DataFrame, benchmark: DataFrame, least_chars: int = 40,
+    documents: DataFrame, benchmark: DataFrame, least_chars: int = 40, least_words: int = 4,
     text: str = "text", item_key: str = "item_id", item_text: str = "text", into: str = "passages",
 ) -> DataFrame:
     """All columns of ``documents`` and the benchmark items found in each text.
@@ -75,32 +122,40 @@ def mark_passages(
     where it stands; an item that stands in a text several times is listed with the fewest edits.
     """
     marked = documents.withColumn(into, F.array().cast(FOUND))
-    for items in _blocks(benchmark.select(F.col(item_key).cast("long"), F.col(item_text)), least_chars):
+    for items in _blocks(benchmark.select(F.col(item_key).cast("long"), F.col(item_text)), least_chars, least_words):
         marked = marked.mapInArrow(_marker(items, text, into), marked.schema)
     return marked
 
 
-def _blocks(benchmark: DataFrame, least_chars: int) -> Iterator[_Items]:
-    ids, texts, size = [], [], 0
+def _blocks(benchmark: DataFrame, least_chars: int, least_words: int) -> Iterator[_Items | _ShortItems]:
+    kinds: dict[type, tuple[list[int], list[str]]] = {_Items: ([], []), _ShortItems: ([], [])}
+    sizes = dict.fromkeys(kinds, 0)
     for item, text in benchmark.toLocalIterator():
+        kind = _Items
         if text is None or len(_plain(np.frombuffer(text.encode(), np.uint8))) < max(least_chars, 2 * GRAM):
-            continue
+            if text is None or len(_plain_words(pa.array([text])).starts) < least_words:
+                continue
+            kind = _ShortItems
+        ids, texts = kinds[kind]
         ids.append(item)
         texts.append(text)
-        size += len(text)
-        if size > BLOCK_BYTES:
-            yield _Items(ids, texts)
-            ids, texts, size = [], [], 0
-    if ids:
-        yield _Items(ids, texts)
+        sizes[kind] += len(text)
+        if sizes[kind] > BLOCK_BYTES:
+            yield kind(ids, texts)
+            kinds[kind], sizes[kind] = ([], []), 0
+    for kind, (ids, texts) in kinds.items():
+        if ids:
+            yield kind(ids, texts)
+
 
+def _marker(items: _Items | _ShortItems, text: str, into: str):
+    search = _search if isinstance(items, _Items) else _search_short
 
-def _marker(items: _Items, text: str, into: str):
     def mark(batches):
         for batch in batches:
             found = []
             for part in slices(batch, text):
-                found += _search(part[text], items)
+                found += search(part[text], items)
             column = batch.schema.get_field_index(into)
             both = [(a or []) + b for a, b in zip(batch[into].to_pylist(), found, strict=True)] if found else []
             yield batch.set_column(column, into, pa.array(both, batch.schema.field(into).type))

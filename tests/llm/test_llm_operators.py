@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import os
 import random
+import time
 import zlib
 
 import numpy as np
@@ -225,3 +226,52 @@ def test_remembered_words_belong_to_one_tokenizer():
         plain = token_files.Tokenizer(WordLevel({"word": own_id, "?": 0}, unk_token="?"))
         encode = token_files._WordEncoder(plain.to_str(), np.uint16)
         assert encode(["word word"]) == [np.array([own_id, own_id], np.uint16).tobytes()]
+
+
+STORY = "The old boat lay on the sand all winter, and in the spring two brothers came to mend it and bring it back to the water. "
+
+
+@pytest.mark.parametrize("around", ["<div class='page has-sidebar'>{}</div>", "<div class='content has-sidebar'>{}</div>", "<form>{}</form>", "{}"])
+def test_page_text_inside_wrappers(spark, around):
+    article = f"<article class='comments-open'><h1>Boats</h1><p>{STORY}</p><p class='advert'>Buy two boats today. {STORY}</p><p>So be it.</p></article>"
+    page = f"<body><nav><a href=1>Home</a></nav>{around.format(article)}<footer>Imprint</footer></body>"
+    rows = spark.createDataFrame([(1, page), (1, page)], "page_id long, html string")
+    assert [r.text for r in page_text.extract_text(rows).collect()] == [f"Boats {STORY}So be it."] * 2
+
+
+def test_word_counts_of_neighbours_tell_text_from_menus():
+    """A made-up page without links or telling names."""
+    tree = page_text._grow(*page_text._examples())
+    page = f"<body><div>Home</div><div>Boats</div><div>{STORY * 2}</div><div>They sailed it.</div><div>{STORY}</div><div>Imprint</div><div>Top</div>"
+    assert page_text._main_text(page, tree) == f"{STORY * 2}They sailed it. {STORY}".strip()
+
+
+@pytest.mark.parametrize("broken", ["<a ", '<a href="', "<a '\"x", "<div>" * 2 + "</p></span></section>", "<script ", "<svg "])
+def test_broken_markup_is_read_in_one_pass(broken):
+    tree, times = page_text._grow(*page_text._examples()), []
+    for size in (100_000, 800_000):
+        start = time.process_time()
+        page_text._main_text(broken * (size // len(broken)), tree)
+        times.append(time.process_time() - start)
+    assert times[1] < 30 * times[0] + 1  # 64 times if it took quadratic time
+
+
+def test_token_files_with_repeated_and_missing_ids(spark):
+    rows = [(None, "a"), (None, "b"), (1, "c"), (1, "d"), (2, "e"), (0, "f"), (0, "f")]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    with open(tokenizer("word_bpe_49k.json"), encoding="utf-8") as file:
+        content = file.read()
+    folder = scratch_dir(spark, "tokens")
+    got = token_files.read_token_files(documents, folder, token_files.write_token_files(documents, folder, content, 2)).collect()
+    plain = token_files.Tokenizer.from_str(content)
+    want = sorted((str(k), plain.encode(t, add_special_tokens=False).ids + [2]) for k, t in rows)
+    assert sorted((str(r.doc_id), r.ids) for r in got) == want
+
+
+def test_short_benchmark_items_are_found_on_word_borders(spark):
+    texts = ["He asked: “What is the capital of France?” Nobody knew.", "what is  the CAPITAL, of france", "What is the capital of Frances", "Whatisthe capital of France", "yes", None, ""]
+    documents = spark.createDataFrame([(k, t) for k, t in enumerate(texts)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, "What is the capital of France?"), (2, "Yes."), (3, ""), (4, None)], "item_id long, text string")
+    found = decontaminate.mark_passages(documents, benchmark).select("doc_id", F.inline("passages")).collect()
+    assert {(r.doc_id, r.item_id, r.edits, texts[r.doc_id][r.begin : r.end].lower()) for r in found} == {
+        (0, 1, 0, "what is the capital of france"), (1, 1, 0, "what is  the capital, of france")}
