@@ -3,7 +3,8 @@
 A text is the set of its character n-grams (as UTF-8 bytes, A-Z lower-cased, blanks as
 one space).  Each n-gram is scaled by its naive Bayes log-count ratio, the log of how
 much more often toxic than other training texts hold it, and a logistic regression
-weighs the scaled features.  N-grams whose ratio says little are left out, so that a
+weighs the scaled features.  It is fitted by Spark jobs that add up the gradient over the
+training texts; the driver only holds a number for each n-gram.  N-grams whose ratio says little are left out, so that a
 single telling word is seen in a very long text too.
 
 Null and empty texts have no features and get the score of the intercept.  Every row is
@@ -16,15 +17,18 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spreadscope.llm.words import LOWER, byte_grams, distinct, slices, text_bytes
+from spreadscope.session import checkpoint_dir
 
 BITS = 22
 SIZES = (5, 6, 7, 8)
 BLOCKS = 1024
 SAMPLE_ROWS = 60_000
+FIT_TASKS = 8
 PART_BYTES = 1_000_000  # texts worked on at once; each byte starts several n-grams
 
 
@@ -97,9 +101,9 @@ def learn_toxicity(
                 own = np.split(np.searchsorted(grams, found), np.searchsorted(owner, np.arange(1, part.num_rows)))
                 yield pa.RecordBatch.from_arrays([pa.array(part["toxic"].to_numpy(), pa.int32()), pa.array([x.astype(np.int32).tobytes() for x in own], pa.binary())], ["toxic", "features"])
 
-    sample = rows.mapInArrow(present, "toxic int, features binary").toPandas()
-    features = [np.frombuffer(x, np.int32) for x in sample["features"]]
-    weights, intercept = _fit(features, sample["toxic"].to_numpy(float), ratios, intercept)
+    checkpoint_dir(labelled.sparkSession)
+    sample = rows.mapInArrow(present, "toxic int, features binary").checkpoint().coalesce(FIT_TASKS)
+    weights, intercept = _fit(sample, ratios, intercept)
     return Classifier(grams, weights * ratios, intercept)
 
 
@@ -154,17 +158,59 @@ def _grams(texts: pa.Array, known: np.ndarray | None) -> tuple[np.ndarray, np.nd
     return both >> BITS, both & ((1 << BITS) - 1)
 
 
-def _fit(features: list[np.ndarray], toxic: np.ndarray, ratios: np.ndarray, intercept: float, steps: int = 150, decay: float = 0.2) -> tuple[np.ndarray, float]:
-    """Weights of a ridge-penalised logistic regression, by adaptive gradient steps."""
-    owner = np.repeat(np.arange(len(features)), [len(x) for x in features])
-    column = np.concatenate(features) if features else np.zeros(0, np.int64)
-    value = ratios[column]
-    weights, squares = np.zeros(len(ratios)), np.full(len(ratios), 1e-3)
+def _fit(sample: DataFrame, ratios: np.ndarray, intercept: float, steps: int = 25, decay: float = 0.2) -> tuple[np.ndarray, float]:
+    """Weights of a ridge-penalised logistic regression, by a quasi-Newton method (L-BFGS).
+
+    Each trial of weights is one Spark job over the sample.
+    """
+    point = np.append(np.zeros(len(ratios)), intercept)
+    loss, slope = _loss(sample, ratios, point, decay)
+    moves: list[tuple[np.ndarray, np.ndarray]] = []  # latest steps and the changes of slope along them
     for _ in range(steps):
-        total = intercept + np.bincount(owner, weights[column] * value, minlength=len(toxic))
-        miss = 1 / (1 + np.exp(-np.clip(total, -50, 50))) - toxic
-        slope = np.bincount(column, miss[owner] * value, minlength=len(ratios)) + decay * weights
-        squares += slope * slope
-        weights -= 0.1 * slope / np.sqrt(squares)
-        intercept -= 2 * miss.mean()
-    return weights, intercept
+        step = -slope
+        shares = []
+        for move, change in reversed(moves):
+            shares.append(move @ step / (move @ change))
+            step = step - shares[-1] * change
+        step *= moves[-1][0] @ moves[-1][1] / (moves[-1][1] @ moves[-1][1]) if moves else 1 / max(1.0, np.linalg.norm(slope))
+        for (move, change), share in zip(moves, reversed(shares), strict=True):
+            step = step + (share - change @ step / (move @ change)) * move
+        size = 1.0
+        while size > 1e-4:
+            new_loss, new_slope = _loss(sample, ratios, point + size * step, decay)
+            if new_loss <= loss + 1e-4 * size * (slope @ step):
+                break
+            size /= 4
+        else:
+            break
+        move, change = size * step, new_slope - slope
+        gain, loss, slope, point = loss - new_loss, new_loss, new_slope, point + move
+        if move @ change > 1e-12:
+            moves = [*moves[-7:], (move, change)]
+        if gain < 1e-4 * loss:
+            break
+    return point[:-1], float(point[-1])
+
+
+def _loss(sample: DataFrame, ratios: np.ndarray, point: np.ndarray, decay: float) -> tuple[float, np.ndarray]:
+    """Loss and its slope at ``point``, the weights followed by the intercept."""
+    weights, intercept = point[:-1] * ratios, point[-1]
+
+    def add_up(batches):
+        loss, slope = 0.0, np.zeros(len(point))
+        for batch in batches:
+            for part in slices(batch, "features"):
+                column = np.frombuffer(b"".join(part["features"].to_pylist()), np.int32)
+                owner = np.repeat(np.arange(part.num_rows), pc.binary_length(part["features"]).to_numpy() // 4)
+                total = intercept + np.bincount(owner, weights[column], minlength=part.num_rows)
+                toxic = part["toxic"].to_numpy()
+                loss += float((np.logaddexp(0, total) - toxic * total).sum())
+                miss = 1 / (1 + np.exp(-np.clip(total, -50, 50))) - toxic
+                slope[:-1] += np.bincount(column, miss[owner], minlength=len(ratios))
+                slope[-1] += miss.sum()
+        yield pa.RecordBatch.from_pydict({"loss": [loss], "slope": [slope.tobytes()]})
+
+    parts = sample.mapInArrow(add_up, "loss double, slope binary").collect()  # a row for each of FIT_TASKS tasks
+    slope = sum(np.frombuffer(r.slope) for r in parts) * np.append(ratios, 1.0)
+    slope[:-1] += decay * point[:-1]
+    return sum(r.loss for r in parts) + decay / 2 * float(point[:-1] @ point[:-1]), slope
