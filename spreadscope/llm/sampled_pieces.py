@@ -24,7 +24,7 @@ from spreadscope.llm.words import U64, hash_sums, mix, slices, span_hashes, text
 
 MARK = "▁"
 BITS = 19
-PART_BYTES = 1_000_000  # texts worked on at once; the lattice takes many times their size
+PART_BYTES = 600_000  # texts worked on at once; the lattice takes many times their size
 
 
 @dataclass
