@@ -18,25 +18,22 @@ documents of their own.
 
 from __future__ import annotations
 
-import json
+import re
 from bisect import bisect_left, insort
 from collections import defaultdict
-from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
+from spreadscope.llm.token_files import WordEncoder
 from spreadscope.llm.words import slices
 from spreadscope.session import scratch_dir
 
-# The words that byte-level tokenizers of this family encode one by one.
-WORDS = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
+BORDER = re.compile(r"(?<=\S)(?= )")  # byte-level tokenizers always split a text before the blanks that follow a word
 _PIECES = "doc_id long, piece int, start long, length int, ids binary, task int, place long"
 
 
@@ -164,13 +161,14 @@ def plan_sequences(counts: dict[int, int], capacity: int) -> list[Step]:
 
 def _cut(batches, tokenizer: str, end_id: int, capacity: int):
     """Encode texts and cut them into pieces, each with its rank among the task's pieces of its length."""
-    encode, task, ranks = _encoder(tokenizer), TaskContext.get().partitionId(), [0] * (capacity + 1)
+    encode, task, ranks = ByteLevelEncoder(tokenizer, np.uint32), TaskContext.get().partitionId(), [0] * (capacity + 1)
     end = np.array([end_id], "<u4").tobytes()
     for batch in batches:
         for part in slices(batch, "text"):
             out = []
-            for doc_id, text in zip(part["doc_id"].to_pylist(), part["text"].to_pylist(), strict=True):
-                ids = encode(text or "") + end
+            encoded = encode([x or "" for x in part["text"].to_pylist()])
+            for doc_id, ids in zip(part["doc_id"].to_pylist(), encoded, strict=True):
+                ids += end
                 total, start, piece = len(ids) // 4, 0, 0
                 stop = total % capacity or capacity
                 while start < total:
@@ -183,32 +181,8 @@ def _cut(batches, tokenizer: str, end_id: int, capacity: int):
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "piece", "start", "length", "ids", "task", "place"])
 
 
-class ByteLevelEncoder:
-    """Ids of a text as bytes, for a byte-level tokenizer given as the tokenizers library's JSON.
+class ByteLevelEncoder(WordEncoder):
+    """Ids of texts for a byte-level tokenizer, whose tokens may begin with blanks but never hold one after a letter."""
 
-    Its vocabulary is handed to tiktoken, which gives the same ids in a third of the time.
-    The tokenizers library itself encodes texts that hold special tokens, very long blanks,
-    and everything if the vocabulary is not in the order of the merges.
-    """
-
-    def __init__(self, tokenizer: str):
-        self.plain, self.quick = Tokenizer.from_str(tokenizer), None
-        self.special = [x.content for x in self.plain.get_added_tokens_decoder().values()]
-        model = json.loads(tokenizer)["model"]
-        merged = [model["vocab"]["".join(x.split(" ") if isinstance(x, str) else x)] for x in model["merges"]]
-        if merged == list(range(256, 256 + len(merged))):
-            shown = [b for b in range(256) if chr(b).isprintable() and b not in (32, 173)]  # bytes written as their own character
-            letters = {chr(b): b for b in shown} | {chr(256 + k): b for k, b in enumerate(sorted(set(range(256)) - set(shown)))}
-            ranks = {bytes(letters[c] for c in token): rank for token, rank in model["vocab"].items() if token not in self.special}
-            self.quick = tiktoken.Encoding("byte_level", pat_str=WORDS, mergeable_ranks=ranks, special_tokens={})
-
-    def __call__(self, text: str) -> bytes:
-        if self.quick and not any(x in text for x in self.special):
-            try:
-                return self.quick.encode_to_numpy(text, disallowed_special=()).astype("<u4").tobytes()
-            except ValueError:  # a run of blanks too long for its pattern
-                pass
-        return np.array(self.plain.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-
-
-_encoder = lru_cache(maxsize=1)(ByteLevelEncoder)  # a Python process keeps it from task to task
+    def split(self, text: str) -> list[bytes]:
+        return [x.encode() for x in BORDER.split(text)]

@@ -15,6 +15,7 @@ from __future__ import annotations
 import io
 import uuid
 import zlib
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,7 @@ from spreadscope.llm.words import U64, mix, slices
 
 SHARD_BYTES = 16_000_000
 CACHED_WORDS = 400_000
+KEPT_BYTES = 64  # longer words, such as whole sentences without blanks, are not remembered
 LISTED_WORDS = 1000  # words encoded in one call
 SLOTS_PER_KEY = 2
 
@@ -49,7 +51,7 @@ def write_token_files(
     width = np.uint16 if max(Tokenizer.from_str(tokenizer).get_vocab_size(), end_id + 1) <= 65_536 else np.uint32
 
     def write(batches):
-        encode = _WordEncoder(tokenizer, width) if blanks_split else _TextEncoder(tokenizer, width)
+        encode = WordEncoder(tokenizer, width) if blanks_split else _TextEncoder(tokenizer, width)
         store, path = _store(folder)
         name = f"shard-{TaskContext.get().partitionId():06d}-{uuid.uuid4().hex[:8]}"
         copies, hashes, counts, first = _Copies(), [], [], None
@@ -121,17 +123,20 @@ def read_token_files(keys: DataFrame, folder: str, shards: DataFrame, key: str =
     return ordered.mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long, ids array<int>")
 
 
+_tokenizer = lru_cache(maxsize=1)(Tokenizer.from_str)  # a Python process keeps it from task to task
+
+
 class _TextEncoder:
     """Ids of each text as bytes."""
 
     def __init__(self, tokenizer: str, width: type):
-        self.tokenizer, self.width = Tokenizer.from_str(tokenizer), width
+        self.tokenizer, self.width = _tokenizer(tokenizer), width
 
     def __call__(self, texts: list[str]) -> list[bytes]:
         return [np.array(x.ids, self.width).tobytes() for x in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
 
 
-class _WordEncoder(_TextEncoder):
+class WordEncoder(_TextEncoder):
     """The same, encoding each distinct word once while it is remembered.
 
     A Python process remembers the words of one tokenizer from task to task.
@@ -142,11 +147,11 @@ class _WordEncoder(_TextEncoder):
 
     def __init__(self, tokenizer: str, width: type):
         super().__init__(tokenizer, width)
-        if _WordEncoder.owner != (tokenizer, width):
-            _WordEncoder.owner, _WordEncoder.known = (tokenizer, width), {}
+        if WordEncoder.owner != (tokenizer, width):
+            WordEncoder.owner, WordEncoder.known = (tokenizer, width), {}
 
     def __call__(self, texts: list[str]) -> list[bytes]:
-        words = [x.encode().split() for x in texts]
+        words = [self.split(x) for x in texts]
         wanted = set().union(*words)
         fresh = list(wanted - self.known.keys())
         if len(self.known) + len(fresh) > CACHED_WORDS:
@@ -156,7 +161,15 @@ class _WordEncoder(_TextEncoder):
         for at in range(0, len(fresh), LISTED_WORDS):
             part = fresh[at : at + LISTED_WORDS]
             self.known.update(zip(part, self.ids_of([x.decode() for x in part]), strict=True))
-        return [b"".join(map(self.known.__getitem__, x)) for x in words]
+        encoded = [b"".join(map(self.known.__getitem__, x)) for x in words]
+        for x in fresh:
+            if len(x) > KEPT_BYTES:
+                del self.known[x]
+        return encoded
+
+    def split(self, text: str) -> list[bytes]:
+        """Parts of a text whose ids do not depend on each other."""
+        return text.encode().split()
 
     def ids_of(self, words: list[str]) -> list[bytes]:
         """Ids of each word, from one call for the whole list."""

@@ -224,7 +224,7 @@ def test_remembered_words_belong_to_one_tokenizer():
     """Two made-up tokenizers that give the same word different ids."""
     for own_id in (3, 4):
         plain = token_files.Tokenizer(WordLevel({"word": own_id, "?": 0}, unk_token="?"))
-        encode = token_files._WordEncoder(plain.to_str(), np.uint16)
+        encode = token_files.WordEncoder(plain.to_str(), np.uint16)
         assert encode(["word word"]) == [np.array([own_id, own_id], np.uint16).tobytes()]
 
 

@@ -138,12 +138,13 @@ def tokenizer():
 
 
 def test_ids_are_those_of_the_tokenizers_library(tokenizer):
-    plain, encode, draw = Tokenizer.from_str(tokenizer), ByteLevelEncoder(tokenizer), random.Random(1)
-    parts = [" ", "  ", "\n", "\t", "a", "B", "é", "1", "'s", "'", ".", "!!", " ", "　", "\x1c", "漢", "🙂", "<|endoftext|>", "<|", "\r\n", "​", "\x00"]
-    texts = ["".join(draw.choices(parts, k=draw.randint(0, 9))) for _ in range(5000)] + [" " * 400_000 + "x", "x" * 50_000]
-    assert encode.quick
-    for text in texts:
-        assert encode(text) == np.array(plain.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+    plain, encode, draw = Tokenizer.from_str(tokenizer), ByteLevelEncoder(tokenizer, np.uint32), random.Random(1)
+    parts = [" ", " ", "  ", "\n", "\t", "a", "B", "é", "1", "'s", "'", ".", "!!", " ", "　", "\x1c", "漢", "🙂", "<|endoftext|>", "<|", "\r\n", "​", "\x00"]
+    texts = ["".join(draw.choices(parts, k=draw.randint(0, 14))) for _ in range(5000)] + [" " * 400_000 + "x", "x" * 50_000]
+    for _ in range(2):  # the second time from memory
+        for text, ids in zip(texts, encode(texts), strict=True):
+            assert ids == np.array(plain.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+    assert max(map(len, encode.known)) <= 64
 
 
 def test_packed_documents_hold_all_ids(spark, tokenizer):
