@@ -29,7 +29,8 @@ SIZES = (5, 6, 7, 8)
 BLOCKS = 1024
 SAMPLE_ROWS = 60_000
 FIT_TASKS = 8
-PART_BYTES = 1_000_000  # texts worked on at once; each byte starts several n-grams
+PART_BYTES = 200_000  # texts worked on at once; each byte starts several n-grams
+SENT_BLOCKS = 64  # blocks of counts that leave a task at once
 
 
 @dataclass
@@ -78,7 +79,8 @@ def learn_toxicity(
                     np.add.at(counts[k], grams[toxic == k], 1)
         if counts.any():
             blocks = counts.reshape(2, BLOCKS, -1).transpose(1, 0, 2)
-            yield pa.RecordBatch.from_pydict({"block": np.arange(BLOCKS), "counts": pa.array([_planes(x) for x in blocks], pa.binary())})
+            for own in np.split(np.arange(BLOCKS), BLOCKS // SENT_BLOCKS):
+                yield pa.RecordBatch.from_pydict({"block": own, "counts": pa.array([_planes(blocks[k]) for k in own], pa.binary())})
 
     def gather(table: pa.Table) -> pa.Table:
         other, toxic = sum(_from_planes(x.as_py()).astype(np.int64) for x in table["counts"]).reshape(2, -1)
