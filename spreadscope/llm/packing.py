@@ -18,7 +18,6 @@ documents of their own.
 
 from __future__ import annotations
 
-import re
 from bisect import bisect_left, insort
 from collections import defaultdict
 from typing import NamedTuple
@@ -29,11 +28,10 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spreadscope.llm.token_files import WordEncoder
+from spreadscope.llm.token_files import LETTER, PUNCTUATION, WordEncoder, letters
 from spreadscope.llm.words import slices
 from spreadscope.session import scratch_dir
 
-BORDER = re.compile(r"(?<=\S)(?= )")  # byte-level tokenizers always split a text before the blanks that follow a word
 _PIECES = "doc_id long, piece int, start long, length int, ids binary, task int, place long"
 
 
@@ -184,5 +182,19 @@ def _cut(batches, tokenizer: str, end_id: int, capacity: int):
 class ByteLevelEncoder(WordEncoder):
     """Ids of texts for a byte-level tokenizer, whose tokens may begin with blanks but never hold one after a letter."""
 
-    def split(self, text: str) -> list[bytes]:
-        return [x.encode() for x in BORDER.split(text)]
+    def kept(self, data: np.ndarray) -> None:
+        return None
+
+    def cuts(self, data: np.ndarray, whole: bool) -> np.ndarray:
+        """Such tokenizers split a text before the white space that follows a word, and after a single line feed before a letter."""
+        # Characters that begin with these bytes may be white space too.
+        wide = np.isin(data, [0xE1, 0xE2, 0xE3])
+        solid = data > 32
+        solid[1:] &= data[:-1] != 0xC2
+        solid[2:] &= ~wide[:-2]
+        letter, cuts = letters(data), np.zeros(len(data), bool)
+        cuts[1:] = (data[1:] == 32) & solid[:-1]
+        if not whole:
+            cuts[1:] |= (PUNCTUATION[data[1:]] | (data[1:] == 10)) & letter[:-1]
+            cuts[2:] |= LETTER[data[2:]] & (data[1:-1] == 10) & solid[:-2]
+        return cuts

@@ -16,6 +16,7 @@ import io
 import uuid
 import zlib
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -26,12 +27,15 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from spreadscope.llm.lookup import text_volume
-from spreadscope.llm.words import U64, mix, slices
+from spreadscope.llm.words import BLANK, U64, mix, slices
 
 SHARD_BYTES = 16_000_000
 CACHED_WORDS = 400_000
 KEPT_BYTES = 64  # longer words, such as whole sentences without blanks, are not remembered
 LISTED_WORDS = 1000  # words encoded in one call
+LETTER, PUNCTUATION = np.zeros(256, bool), np.zeros(256, bool)
+LETTER[[*range(65, 91), *range(97, 123)]] = True
+PUNCTUATION[list(b".,;:!?*&%$#\"()")] = True
 SLOTS_PER_KEY = 2
 
 
@@ -137,9 +141,10 @@ class _TextEncoder:
 
 
 class WordEncoder(_TextEncoder):
-    """The same, encoding each distinct word once while it is remembered.
+    """The same, encoding each distinct part of a text once while it is remembered.
 
-    A Python process remembers the words of one tokenizer from task to task.
+    Parts are words without the punctuation after them, and that punctuation.  A Python
+    process remembers the parts of one tokenizer from task to task.
     """
 
     owner: tuple[str, type] | None = None
@@ -147,29 +152,58 @@ class WordEncoder(_TextEncoder):
 
     def __init__(self, tokenizer: str, width: type):
         super().__init__(tokenizer, width)
+        self.added = [x.content.encode() for x in self.tokenizer.get_added_tokens_decoder().values()]
         if WordEncoder.owner != (tokenizer, width):
             WordEncoder.owner, WordEncoder.known = (tokenizer, width), {}
 
     def __call__(self, texts: list[str]) -> list[bytes]:
-        words = [self.split(x) for x in texts]
-        wanted = set().union(*words)
-        fresh = list(wanted - self.known.keys())
-        if len(self.known) + len(fresh) > CACHED_WORDS:
-            met_again = {x: self.known[x] for x in wanted & self.known.keys()}
-            self.known.clear()
-            self.known.update(met_again)
+        texts = [x.encode() for x in texts]
+        joined = b"".join(texts)
+        data, borders = np.frombuffer(joined, np.uint8), np.cumsum([0, *map(len, texts)])
+        whole = any(x in joined for x in self.added)  # such tokens may hold letters and punctuation
+        cuts = np.zeros(len(data) + 1, bool)
+        cuts[:-1] = self.cuts(data, whole)
+        cuts[borders] = True
+        kept = self.kept(data)
+        starts = np.flatnonzero(cuts)
+        if kept is not None:
+            before = np.concatenate(([0], np.cumsum(kept)))
+            data, starts, borders = data[kept], before[starts], before[borders]
+        starts = starts[np.diff(starts, prepend=-1) > 0]
+        parts = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(starts) - 1, [None, pa.py_buffer(starts), pa.py_buffer(data)]).dictionary_encode()
+
+        ids = self.remembered(parts.dictionary.to_pylist())
+        which, sizes = parts.indices.to_numpy(), np.array([len(x) for x in ids], np.int64) // self.width().itemsize
+        first, each = np.cumsum(sizes) - sizes, sizes[which]
+        ends = np.concatenate(([0], np.cumsum(each)))
+        found = np.frombuffer(b"".join(ids), self.width)[np.repeat(first[which] - ends[:-1], each) + np.arange(ends[-1])]
+        places = ends[np.searchsorted(starts, borders)].tolist()
+        return [found[a:b].tobytes() for a, b in zip(places[:-1], places[1:], strict=True)]
+
+    def remembered(self, parts: list[bytes]) -> list[bytes]:
+        """Ids of each of the distinct parts."""
+        ids = list(map(self.known.get, parts))
+        fresh = [k for k, x in enumerate(ids) if x is None]
         for at in range(0, len(fresh), LISTED_WORDS):
-            part = fresh[at : at + LISTED_WORDS]
-            self.known.update(zip(part, self.ids_of([x.decode() for x in part]), strict=True))
-        encoded = [b"".join(map(self.known.__getitem__, x)) for x in words]
-        for x in fresh:
-            if len(x) > KEPT_BYTES:
+            own = fresh[at : at + LISTED_WORDS]
+            for k, x in zip(own, self.ids_of([parts[k].decode() for k in own]), strict=True):
+                ids[k] = x
+        self.known.update((parts[k], ids[k]) for k in fresh if len(parts[k]) <= KEPT_BYTES)
+        if len(self.known) > CACHED_WORDS:  # the oldest go
+            for x in list(islice(self.known, len(self.known) - CACHED_WORDS * 3 // 4)):
                 del self.known[x]
-        return encoded
+        return ids
 
-    def split(self, text: str) -> list[bytes]:
-        """Parts of a text whose ids do not depend on each other."""
-        return text.encode().split()
+    def kept(self, data: np.ndarray) -> np.ndarray | None:
+        """The bytes that matter, or None for all."""
+        return ~BLANK[data]
+
+    def cuts(self, data: np.ndarray, whole: bool) -> np.ndarray:
+        """Where parts begin whose ids do not depend on what stands before; ``whole`` words stay so."""
+        cuts = BLANK[data]
+        if not whole:
+            cuts[1:] |= PUNCTUATION[data[1:]] & letters(data)[:-1]
+        return cuts
 
     def ids_of(self, words: list[str]) -> list[bytes]:
         """Ids of each word, from one call for the whole list."""
@@ -179,6 +213,13 @@ class WordEncoder(_TextEncoder):
         return [ids[a:b].tobytes() for a, b in zip(borders[:-1], borders[1:], strict=True)]
 
 
+def letters(data: np.ndarray) -> np.ndarray:
+    """Bytes that end a Latin letter, with or without an accent; tokenizers split a text between one and punctuation."""
+    found = LETTER[data]
+    found[1:] |= (data[:-1] == 0xC3) & (data[1:] != 0x97) & (data[1:] != 0xB7)  # but for the signs of multiplication and division
+    return found
+
+
 class _Copies:
     """Key hashes that tell the copies of a repeated id apart; ids must come in order."""
 

@@ -1,8 +1,8 @@
 """Words and rolling hashes of whole Arrow text columns, computed with numpy.
 
 A word is a run of bytes other than blank, tab, line feed, vertical tab, form
-feed and carriage return.  Texts are worked through in slices of a few
-megabytes, so memory depends on the longest text and not on the table.
+feed and carriage return.  Texts are worked through in slices of a
+megabyte, so memory depends on the longest text and not on the table.
 """
 
 from __future__ import annotations
@@ -15,15 +15,15 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 U64 = np.uint64
-SLICE_BYTES = 4_000_000
+SLICE_BYTES = 1_000_000
 
 _rng = np.random.Generator(np.random.PCG64(20_240_229))
 _BYTE_CODE = _rng.integers(0, 2**64, 256, dtype=U64)
 _BYTE_BASE = 0x9E3779B97F4A7C13
 _WORD_BASE = 0xC2B2AE3D27D4EB4B
 
-_BLANK = np.zeros(256, bool)
-_BLANK[[32, 9, 10, 11, 12, 13]] = True
+BLANK = np.zeros(256, bool)
+BLANK[[32, 9, 10, 11, 12, 13]] = True
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
@@ -119,7 +119,7 @@ def find_words(texts: pa.Array, lower: bool = False) -> Words:
     data, offsets = text_bytes(texts)
     if lower:
         data = LOWER[data]
-    inside = ~_BLANK[data]
+    inside = ~BLANK[data]
     fresh = np.zeros(len(data) + 1, bool)
     fresh[offsets] = True
     begins, finishes = inside.copy(), inside.copy()

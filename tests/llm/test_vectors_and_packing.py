@@ -147,6 +147,14 @@ def test_ids_are_those_of_the_tokenizers_library(tokenizer):
     assert max(map(len, encode.known)) <= 64
 
 
+def test_known_words_before_punctuation_are_not_encoded_again(tokenizer):
+    encode, asked = ByteLevelEncoder(tokenizer, np.uint32), []
+    encode([" zebra crossing"])
+    ids_of, encode.ids_of = encode.ids_of, lambda words: asked.extend(words) or ids_of(words)
+    encode([" zebra, crossing!?\n zebra"])
+    assert asked and not any("zebra" in x or "crossing" in x for x in asked)
+
+
 def test_packed_documents_hold_all_ids(spark, tokenizer):
     plain = Tokenizer.from_str(tokenizer)
     texts = {1: "one two three", 2: None, 3: "", 4: "word " * 100, 5: "a b c d e f g h", 6: "one two three"}
