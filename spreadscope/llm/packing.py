@@ -182,8 +182,8 @@ def _cut(batches, tokenizer: str, end_id: int, capacity: int):
 class ByteLevelEncoder(WordEncoder):
     """Ids of texts for a byte-level tokenizer, whose tokens may begin with blanks but never hold one after a letter."""
 
-    def kept(self, data: np.ndarray) -> None:
-        return None
+    def word(self, part: bytes) -> str:
+        return part.decode()
 
     def cuts(self, data: np.ndarray, whole: bool) -> np.ndarray:
         """Such tokenizers split a text before the white space that follows a word, and after a single line feed before a letter."""

@@ -30,9 +30,9 @@ from spreadscope.llm.lookup import text_volume
 from spreadscope.llm.words import BLANK, U64, mix, slices
 
 SHARD_BYTES = 16_000_000
-CACHED_WORDS = 400_000
+CACHED_WORDS = 800_000
 KEPT_BYTES = 64  # longer words, such as whole sentences without blanks, are not remembered
-LISTED_WORDS = 1000  # words encoded in one call
+LISTED_WORDS = 100  # words encoded in one call
 LETTER, PUNCTUATION = np.zeros(256, bool), np.zeros(256, bool)
 LETTER[[*range(65, 91), *range(97, 123)]] = True
 PUNCTUATION[list(b".,;:!?*&%$#\"()")] = True
@@ -164,12 +164,7 @@ class WordEncoder(_TextEncoder):
         cuts = np.zeros(len(data) + 1, bool)
         cuts[:-1] = self.cuts(data, whole)
         cuts[borders] = True
-        kept = self.kept(data)
         starts = np.flatnonzero(cuts)
-        if kept is not None:
-            before = np.concatenate(([0], np.cumsum(kept)))
-            data, starts, borders = data[kept], before[starts], before[borders]
-        starts = starts[np.diff(starts, prepend=-1) > 0]
         parts = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(starts) - 1, [None, pa.py_buffer(starts), pa.py_buffer(data)]).dictionary_encode()
 
         ids = self.remembered(parts.dictionary.to_pylist())
@@ -186,7 +181,7 @@ class WordEncoder(_TextEncoder):
         fresh = [k for k, x in enumerate(ids) if x is None]
         for at in range(0, len(fresh), LISTED_WORDS):
             own = fresh[at : at + LISTED_WORDS]
-            for k, x in zip(own, self.ids_of([parts[k].decode() for k in own]), strict=True):
+            for k, x in zip(own, self.ids_of([self.word(parts[k]) for k in own]), strict=True):
                 ids[k] = x
         self.known.update((parts[k], ids[k]) for k in fresh if len(parts[k]) <= KEPT_BYTES)
         if len(self.known) > CACHED_WORDS:  # the oldest go
@@ -194,9 +189,9 @@ class WordEncoder(_TextEncoder):
                 del self.known[x]
         return ids
 
-    def kept(self, data: np.ndarray) -> np.ndarray | None:
-        """The bytes that matter, or None for all."""
-        return ~BLANK[data]
+    def word(self, part: bytes) -> str:
+        """What the tokenizer gets of a part."""
+        return part.strip().decode()
 
     def cuts(self, data: np.ndarray, whole: bool) -> np.ndarray:
         """Where parts begin whose ids do not depend on what stands before; ``whole`` words stay so."""

@@ -18,6 +18,7 @@ from tokenizers.models import WordLevel
 
 from spreadscope.llm import decontaminate, language_model, near_documents, near_vectors, page_text
 from spreadscope.llm import personal_data, queries, repeated_passages, sampled_pieces, token_files, toxicity
+from spreadscope.llm.components import connected_components
 from spreadscope.session import scratch_dir
 
 SCHEMA = "doc_id long, text string, chunk string"
@@ -228,6 +229,27 @@ def test_remembered_words_belong_to_one_tokenizer():
         assert encode(["word word"]) == [np.array([own_id, own_id], np.uint16).tobytes()]
 
 
+def test_few_links_are_stored_by_one_task(spark):
+    name = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "false")
+    try:
+        groups = connected_components(spark.range(1, 40).selectExpr("id as a", "id + 1 as b"))
+        assert groups.rdd.getNumPartitions() == 1
+        assert {tuple(r) for r in groups.collect()} == {(k, 1) for k in range(2, 41)}
+    finally:
+        spark.conf.set(name, before)
+
+
+def test_token_files_encode_known_words_before_punctuation_once():
+    plain = token_files.Tokenizer.from_file(tokenizer("word_bpe_49k.json"))
+    encode, asked = token_files.WordEncoder(plain.to_str(), np.uint16), []
+    encode(["a zebra crossing"])
+    ids_of, encode.ids_of = encode.ids_of, lambda words: asked.extend(words) or ids_of(words)
+    encode(["a zebra, a crossing!?"])
+    assert asked and not any("zebra" in x or "crossing" in x for x in asked)
+
+
 STORY = "The old boat lay on the sand all winter, and in the spring two brothers came to mend it and bring it back to the water. "
 
 

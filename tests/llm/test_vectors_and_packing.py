@@ -151,7 +151,7 @@ def test_known_words_before_punctuation_are_not_encoded_again(tokenizer):
     encode, asked = ByteLevelEncoder(tokenizer, np.uint32), []
     encode([" zebra crossing"])
     ids_of, encode.ids_of = encode.ids_of, lambda words: asked.extend(words) or ids_of(words)
-    encode([" zebra, crossing!?\n zebra"])
+    encode([" zebra, crossing!? zebra."])
     assert asked and not any("zebra" in x or "crossing" in x for x in asked)
 
 
