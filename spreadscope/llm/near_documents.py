@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spreadscope.llm.components import connected_components
+from spreadscope.llm.components import connected_components, tasks_for
 from spreadscope.llm.lookup import ask_and_answer, by_hash, chunks_for, text_volume
 from spreadscope.llm.words import U64, find_words, slices
 from spreadscope.session import scratch_dir
@@ -56,7 +56,7 @@ def near_duplicate_groups(
     copies = open_sets.select("doc_id", "digest").join(classes, "digest").select("doc_id", "first")
     heads = open_sets.join(copies.where("doc_id = first").select("doc_id").distinct(), "doc_id", "left_semi")
 
-    links = _links(heads, percent)
+    links = _links(heads, percent, tasks_for(profiles))
     groups = connected_components(copies.select(F.col("doc_id").alias("a"), F.col("first").alias("b")).union(links))
     return (
         profiles.join(groups, F.col("doc_id") == F.col("node"), "left")
@@ -133,17 +133,17 @@ def _profile(shingles: np.ndarray, spread: np.ndarray, percent: int) -> tuple:
     return n, digest.tobytes(), rare.view(np.int64).tolist(), bits.tolist(), shingles.tobytes()
 
 
-def _links(heads: DataFrame, percent: int) -> DataFrame:
-    """All links between different sets, but for those inside an already linked group."""
+def _links(heads: DataFrame, percent: int, tasks: int) -> DataFrame:
+    """All links between different sets, but for those inside an already linked group, stored by so many tasks."""
     places = heads.select("doc_id", "n", F.explode("rare").alias("shingle"))
     found = None
     for _ in range(HUB_ROUNDS):
         placed = _with_component(places, found)
         pairs = _hub_pairs(placed, percent)
-        linked = _verified(pairs, heads, percent)
+        linked = _verified(pairs, heads, percent, tasks)
         found = linked if found is None else found.union(linked)
     rest = _tile_pairs(_with_component(places, found), heads.select("doc_id", "bits"), percent)
-    return found.union(_verified(rest, heads, percent))
+    return found.union(_verified(rest, heads, percent, tasks))
 
 
 def _with_component(places: DataFrame, links: DataFrame | None) -> DataFrame:
@@ -196,7 +196,7 @@ def _tile_pairs(places: DataFrame, bitmaps: DataFrame, percent: int) -> DataFram
     )
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _verified(pairs: DataFrame, sets: DataFrame, percent: int, tasks: int) -> DataFrame:
     """The pairs whose exact similarity reaches the threshold, checkpointed."""
     sets = sets.select("doc_id", "shingles")
     both = (
@@ -213,7 +213,7 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                 keep.append(100 * common >= percent * (len(x) + len(y) - common))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    return both.mapInArrow(check, "a long, b long").checkpoint()
+    return both.mapInArrow(check, "a long, b long").repartition(tasks).checkpoint()
 
 
 def _comparable(x: int, y: int, percent: int) -> bool:
