@@ -55,7 +55,7 @@ def write_token_files(
     width = np.uint16 if max(Tokenizer.from_str(tokenizer).get_vocab_size(), end_id + 1) <= 65_536 else np.uint32
 
     def write(batches):
-        encode = WordEncoder(tokenizer, width) if blanks_split else _TextEncoder(tokenizer, width)
+        encode = BlankSplitEncoder(tokenizer, width) if blanks_split else _TextEncoder(tokenizer, width)
         store, path = _store(folder)
         name = f"shard-{TaskContext.get().partitionId():06d}-{uuid.uuid4().hex[:8]}"
         copies, hashes, counts, first = _Copies(), [], [], None
@@ -167,13 +167,12 @@ class WordEncoder(_TextEncoder):
         starts = np.flatnonzero(cuts)
         parts = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(starts) - 1, [None, pa.py_buffer(starts), pa.py_buffer(data)]).dictionary_encode()
 
-        ids = self.remembered(parts.dictionary.to_pylist())
-        which, sizes = parts.indices.to_numpy(), np.array([len(x) for x in ids], np.int64) // self.width().itemsize
-        first, each = np.cumsum(sizes) - sizes, sizes[which]
-        ends = np.concatenate(([0], np.cumsum(each)))
-        found = np.frombuffer(b"".join(ids), self.width)[np.repeat(first[which] - ends[:-1], each) + np.arange(ends[-1])]
-        places = ends[np.searchsorted(starts, borders)].tolist()
-        return [found[a:b].tobytes() for a, b in zip(places[:-1], places[1:], strict=True)]
+        # Arrow makes bytes of all keys in one call, and puts the ids in their places.
+        ids = self.remembered(parts.dictionary.to_numpy(zero_copy_only=False).tolist())
+        _, ends, found = pa.array(ids, pa.large_binary()).take(parts.indices).buffers()
+        places = np.frombuffer(ends, np.int64)[np.searchsorted(starts, borders)].tolist() if len(parts) else [0] * len(borders)
+        found = found.to_pybytes() if found else b""
+        return [found[a:b] for a, b in zip(places[:-1], places[1:], strict=True)]
 
     def remembered(self, parts: list[bytes]) -> list[bytes]:
         """Ids of each of the distinct parts."""
@@ -208,6 +207,17 @@ class WordEncoder(_TextEncoder):
         return [ids[a:b].tobytes() for a, b in zip(borders[:-1], borders[1:], strict=True)]
 
 
+class BlankSplitEncoder(WordEncoder):
+    """The same for a tokenizer that itself splits texts at blanks, which then takes many words as one text."""
+
+    def ids_of(self, words: list[str]) -> list[bytes]:
+        """Ids of each word, from one text of the whole list."""
+        found = self.tokenizer.encode(" ".join(words), add_special_tokens=False)
+        ids, places = np.array(found.ids, self.width), np.array([start for start, _ in found.offsets], np.int64)
+        borders = np.searchsorted(places, np.cumsum([0, *(len(x) + 1 for x in words)])).tolist()
+        return [ids[a:b].tobytes() for a, b in zip(borders[:-1], borders[1:], strict=True)]
+
+
 def letters(data: np.ndarray) -> np.ndarray:
     """Bytes that end a Latin letter, with or without an accent; tokenizers split a text between one and punctuation."""
     found = LETTER[data]

@@ -250,6 +250,30 @@ def test_token_files_encode_known_words_before_punctuation_once():
     assert asked and not any("zebra" in x or "crossing" in x for x in asked)
 
 
+def test_token_files_encode_new_words_as_one_text():
+    """Made-up words with accents, loose accents, signs, wide blanks and reserved tokens."""
+    plain = token_files.Tokenizer.from_file(tokenizer("word_bpe_49k.json"))
+    encode, asked = token_files.BlankSplitEncoder(plain.to_str(), np.uint16), []
+    ids_of, encode.ids_of = encode.ids_of, lambda words: asked.extend(words) or ids_of(words)
+    draw, signs = random.Random(3), ["a", "B", "é", "e\u0301", "\u0301", "'s", "7", ".", "!?", "\u00a0", "\u3000", "İ", "ﬁ", "𝄞", "\x00", "中", " ", " ", "\n", "<|endoftext|>"]
+    for most in (len(signs) - 1, len(signs)):
+        texts = ["", " ", *("".join(draw.choices(signs[:most], k=60)) for _ in range(300))]
+        want = [np.array(plain.encode(x, add_special_tokens=False).ids, np.uint16).tobytes() for x in texts]
+        assert encode(texts) == want and asked
+    assert encode([]) == [] and encode(["", ""]) == [b"", b""]
+
+    calls = []
+
+    class Counted:
+        def encode(self, text, **options):
+            calls.append(text)
+            return plain.encode(text, **options)
+
+    encode.tokenizer = Counted()
+    assert ids_of(["zebra", "", "crossing"]) == [np.array(plain.encode(x).ids, np.uint16).tobytes() for x in ("zebra", "", "crossing")]
+    assert calls == ["zebra  crossing"]
+
+
 STORY = "The old boat lay on the sand all winter, and in the spring two brothers came to mend it and bring it back to the water. "
 
 
